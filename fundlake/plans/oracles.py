@@ -1,16 +1,9 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
-
-Each ``<query>.sql`` file in ``fundlake/plans/sql`` is a self-contained
-statement over the raw tables, registered as views under their own names.
-Tests run it with DuckDB and compare its rows with the Spark job's.
-"""
+"""Access to the reference SQL statements by query name."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from fundlake.plans.reference_sql import reference_queries
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return reference_queries()
