@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space at either end, including Unicode separators such as U+00A0.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space trimmed from both ends of text: the ASCII controls \t \n \v \f
+# \r and every Unicode space, line and paragraph separator (category Z).
+WHITESPACE = (
+    "\t\n\u000b\f\r "
+    "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent. No thousands separators, currency or percent signs.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -22,13 +27,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove white space, Unicode spaces included, from both ends."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_iso_date(c: Column | str, trim: bool = True) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``, else NULL."""
     s = strip_text(c) if trim else _col(c)
-    return F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(ISO_DATE), s.try_cast("date"))
 
 
 def parse_iso_date_or_datetime(c: Column | str) -> Column:
@@ -37,26 +42,21 @@ def parse_iso_date_or_datetime(c: Column | str) -> Column:
     The whole text must be valid; the date part is returned.
     """
     s = strip_text(c)
-    day = F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd")
-    with_time = F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(
-        s.rlike(ISO_DATE_TIME),
-        F.when(F.length(s) == 10, day).when(with_time.isNotNull(), day),
-    )
+    # The guard fixes the layout; the cast rejects impossible dates and times.
+    return F.when(s.rlike(ISO_DATE_TIME), s.try_cast("timestamp_ntz").cast("date"))
 
 
 def parse_day_month_year(c: Column | str) -> Column:
     """A real date written exactly ``dd-MM-yyyy`` (feed layout), else NULL."""
     s = _col(c)
-    return F.when(s.rlike(DAY_MONTH_YEAR), F.try_to_date(s, "dd-MM-yyyy"))
+    iso = F.concat(F.substring(s, 7, 4), F.lit("-"), F.substring(s, 4, 2), F.lit("-"), F.substring(s, 1, 2))
+    return F.when(s.rlike(DAY_MONTH_YEAR), iso.try_cast("date"))
 
 
 def parse_month(c: Column | str) -> Column:
     """``yyyy-MM`` text as the first day of that month, else NULL."""
     s = _col(c)
-    return F.when(
-        s.rlike(YEAR_MONTH), F.try_to_date(F.concat(s, F.lit("-01")), "yyyy-MM-dd")
-    )
+    return F.when(s.rlike(YEAR_MONTH), F.concat(s, F.lit("-01")).try_cast("date"))
 
 
 def parse_plain_number(c: Column | str, trim: bool = True) -> Column:

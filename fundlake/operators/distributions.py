@@ -57,7 +57,12 @@ def return_histogram(returns: DataFrame, bins: int = 100) -> DataFrame:
 
     raw_bin = F.when(width > 0, F.floor((r - lo) / width) + 1).otherwise(F.lit(1))
     b0 = F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins))
-    b1 = F.when(r < edge(b0), b0 - 1).when((b0 < bins) & (r >= edge(b0 + 1)), b0 + 1).otherwise(b0)
+    b1 = (
+        F.when(width <= 0, b0)
+        .when(r < edge(b0), b0 - 1)
+        .when((b0 < bins) & (r >= edge(b0 + 1)), b0 + 1)
+        .otherwise(b0)
+    )
     counts = returns.where(r.isNotNull()).groupBy(b1.cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("_count")
     )
@@ -120,7 +125,7 @@ def return_density(
         axis.join(F.broadcast(contrib), "point", "left")
         .select(
             "point",
-            (lo + F.col("point") * step).alias("x"),
+            (lo + F.col("point") * (hi - lo) / (points - 1)).alias("x"),
             (F.coalesce(F.col("_k"), F.lit(0.0)) / norm).alias("density"),
         )
         .orderBy("point")

@@ -204,13 +204,21 @@ def dimension_values(master: DataFrame, attributes: tuple[str, ...] = ("fund_hou
     return stacked.distinct().orderBy("attribute", "value")
 
 
-def approx_monthly_investors(tx: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct investors per calendar month (HyperLogLog++ sketch)."""
-    return (
-        tx.groupBy(F.trunc("transaction_date", "month").alias("month"))
-        .agg(F.approx_count_distinct("investor_id", rsd).cast("long").alias("investors"))
-        .orderBy("month")
-    )
+def approx_monthly_investors(tx: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct investors per calendar month.
+
+    By default the count is exact: Spark plans it as two aggregations
+    (distinct month-investor pairs, combined map-side, then a count), which
+    scales with the number of pairs. With ``rsd`` set, a HyperLogLog++ sketch
+    of that relative standard deviation is used instead; its fixed-size
+    buffers win when a month holds very many distinct investors.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    if rsd is None:
+        investors = F.count_distinct("investor_id")
+    else:
+        investors = F.approx_count_distinct("investor_id", rsd)
+    return tx.groupBy(month).agg(investors.cast("long").alias("investors")).orderBy("month")
 
 
 def category_inflow_matrix(flows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import cleaning, scoring, warehouse
 from fundlake.operators.timeseries import daily_returns
+from fundlake.runtime import materialize
 from fundlake.sources import read_table
 
 
@@ -67,4 +68,14 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_five(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.top_funds(scorecard(spark, data_dir), 5).select("amfi_code", "scheme_name")
+    """The five best-scored funds, checkpointed: later steps use this short
+    list several times (as scalar subqueries and broadcast joins), and the
+    scorecard behind it should run once."""
+    top = scoring.top_funds(scorecard(spark, data_dir), 5).select("amfi_code", "scheme_name")
+    return materialize(top)
+
+
+def stored_clean_nav(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned NAV written once to the shared folder, for jobs that read it
+    from several branches (growth, risk and regression)."""
+    return materialize(clean_nav(spark, data_dir))

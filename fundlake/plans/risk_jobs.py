@@ -101,7 +101,7 @@ def _master_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _priced_funds(spark: SparkSession, data_dir: str):
-    nav = common.clean_nav(spark, data_dir)
+    nav = common.stored_clean_nav(spark, data_dir)
     funds = _master_funds(spark, data_dir).join(
         nav.select("amfi_code").distinct(), "amfi_code", "left_semi"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import benchmark, correlation, scoring, timeseries
 from fundlake.plans import common
-from fundlake.runtime import table_path
+from fundlake.runtime import materialize, table_path
 
 SCORECARD_COLUMNS = [
     "amfi_code", "scheme_name", "fund_house", "category",
@@ -32,7 +32,8 @@ def top_fund_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = top_fund_history(spark, data_dir).select("amfi_code", "nav_date", "nav")
+    # The five funds' history is small and read by several subqueries.
+    history = materialize(top_fund_history(spark, data_dir).select("amfi_code", "nav_date", "nav"))
     return timeseries.align_panel(history)
 
 
@@ -45,7 +46,7 @@ def _index_closes(indices: DataFrame, pattern: str, label: str) -> DataFrame:
 
 def growth_of_100(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of 100 for the top five funds and the Nifty 50 and Nifty 100."""
-    panel = align_panel(spark, data_dir)
+    panel = materialize(align_panel(spark, data_dir))
     indices = common.raw(spark, data_dir, "index_levels")
     closes = _index_closes(indices, "Nifty 50$", "Nifty 50").unionByName(
         _index_closes(indices, "Nifty 100", "Nifty 100")
