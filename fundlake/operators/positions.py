@@ -33,15 +33,24 @@ def with_global_position(
     order_by: Sequence[Column | str],
     position_col: str = "_pos",
     num_partitions: int | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Add the 0-based position of each row in the order ``order_by``."""
+    """Add the 0-based position of each row in the order ``order_by``.
+
+    With ``keep``, every row is still counted but only rows where ``keep``
+    holds are returned; the others are stored as NULL, so numbering a small
+    subset of a large table writes little more than the row ids.
+    """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = df.columns
     staged = (
         df.repartitionByRange(parts, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_MID, F.monotonically_increasing_id())
     )
+    if keep is not None:
+        staged = staged.select(_MID, F.when(keep, F.struct(*columns)).alias("_fl_row"))
     staged = materialize(staged)
     counts = staged.groupBy(F.shiftright(F.col(_MID), _LOCAL_BITS).alias(_PART)).agg(
         F.count(F.lit(1)).alias("_fl_n")
@@ -51,6 +60,12 @@ def with_global_position(
         _PART, F.coalesce(F.sum("_fl_n").over(before), F.lit(0)).alias(_OFFSET)
     )
     local = F.col(_MID).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    if keep is not None:
+        kept = staged.where(F.col("_fl_row").isNotNull())
+        return (
+            kept.join(F.broadcast(offsets), F.shiftright(kept[_MID], _LOCAL_BITS) == offsets[_PART])
+            .select(*[F.col("_fl_row")[c].alias(c) for c in columns], (F.col(_OFFSET) + local).cast("long").alias(position_col))
+        )
     return (
         staged.join(
             F.broadcast(offsets),
@@ -62,15 +77,16 @@ def with_global_position(
 
 
 def dense_ids(
-    df: DataFrame, order_by: Sequence[Column | str], id_col: str
+    df: DataFrame, order_by: Sequence[Column | str], id_col: str, keep: Column | None = None
 ) -> DataFrame:
     """Number rows 1..n without gaps in ``order_by`` order.
 
     The numbering is repeatable for the same input as long as ``order_by``
-    only ties on rows that are identical in every output column.
+    only ties on rows that are identical in every output column. ``keep``
+    returns only the matching rows, numbered among all rows.
     """
     return (
-        with_global_position(df, order_by, "_fl_pos")
+        with_global_position(df, order_by, "_fl_pos", keep=keep)
         .withColumn(id_col, F.col("_fl_pos") + 1)
         .drop("_fl_pos")
     )

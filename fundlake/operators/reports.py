@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.joins import join_small
 
 INVESTMENT_TYPES = ("SIP", "Lumpsum")
+HIGH_VALUE_MIN = 5_000_000
 PENDING_KYC = ("N", "P")
 
 
@@ -87,7 +88,7 @@ def kyc_distribution(tx: DataFrame) -> DataFrame:
 
 
 def high_value_transactions(
-    fact_tx: DataFrame, dim: DataFrame, min_amount: int = 5_000_000
+    fact_tx: DataFrame, dim: DataFrame, min_amount: int = HIGH_VALUE_MIN
 ) -> DataFrame:
     """Report 6: SIP and lump-sum transactions of at least ``min_amount``, largest first."""
     big = fact_tx.where(
@@ -148,8 +149,13 @@ def efficient_funds(
 
 def latest_nav_snapshot(nav: DataFrame, dim: DataFrame) -> DataFrame:
     """Report 10: NAV of every fund priced on the table-wide latest date."""
-    latest = nav.agg(F.max("nav_date").alias("_d"))
-    on_day = nav.join(F.broadcast(latest), F.col("nav_date") == F.col("_d")).select(
+    # One row per fund (its last price), then the global latest date: the
+    # date filter runs on the small per-fund table.
+    last = nav.groupBy("amfi_code").agg(F.max(F.struct("nav_date", "nav")).alias("_l")).select(
+        "amfi_code", F.col("_l.nav_date").alias("nav_date"), F.col("_l.nav").alias("nav")
+    )
+    latest = last.agg(F.max("nav_date").alias("_d"))
+    on_day = last.join(F.broadcast(latest), F.col("nav_date") == F.col("_d")).select(
         "amfi_code", "nav_date", "nav"
     )
     return (

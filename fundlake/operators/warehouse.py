@@ -83,14 +83,15 @@ FACT_TRANSACTION_COLUMNS = [
 ]
 
 
-def build_fact_transactions(clean_tx: DataFrame) -> DataFrame:
+def build_fact_transactions(clean_tx: DataFrame, keep=None) -> DataFrame:
     """``transaction_id`` 1..n in load order (``ingested_at``, then ``txn_ref``).
 
     Repeated deliveries of one transaction are identical rows, so they take
-    consecutive numbers in any order.
+    consecutive numbers in any order. ``keep`` (a condition on the fact
+    columns) returns only matching rows, still numbered among all rows.
     """
     rows = clean_tx.select("ingested_at", "txn_ref", *FACT_TRANSACTION_COLUMNS)
-    return dense_ids(rows, ["ingested_at", "txn_ref"], "transaction_id").select(
+    return dense_ids(rows, ["ingested_at", "txn_ref"], "transaction_id", keep=keep).select(
         "transaction_id", *FACT_TRANSACTION_COLUMNS
     )
 

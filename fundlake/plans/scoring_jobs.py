@@ -60,5 +60,6 @@ def top_funds_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     returns = common.fund_returns(spark, data_dir)
-    funds = correlation.top_funds_by_coverage(returns)
+    # The ten-fund list feeds a semi-join and the pair grid; compute it once.
+    funds = materialize(correlation.top_funds_by_coverage(returns))
     return correlation.return_correlation(returns, funds)

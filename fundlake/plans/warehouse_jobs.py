@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.operators import reports, warehouse
 from fundlake.plans import common
@@ -23,7 +24,8 @@ def build_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the four warehouse tables and report rows written per table."""
-    wh = common.warehouse_tables(spark, data_dir)
+    # load_warehouse checks the dimension itself before writing.
+    wh = common.warehouse_tables(spark, data_dir, validate=False)
     return warehouse.load_warehouse(spark, wh, table_path(spark, "warehouse"))
 
 
@@ -52,7 +54,11 @@ def kyc_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = warehouse.build_fact_transactions(common.clean_transactions(spark, data_dir))
+    # Only the few qualifying rows are carried through the numbering pass.
+    wanted = F.col("transaction_type").isin(*reports.INVESTMENT_TYPES) & (
+        F.col("amount_inr") >= reports.HIGH_VALUE_MIN
+    )
+    fact = warehouse.build_fact_transactions(common.clean_transactions(spark, data_dir), keep=wanted)
     return reports.high_value_transactions(fact, common.dim_fund(spark, data_dir))
 
 

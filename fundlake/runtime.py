@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,13 +105,20 @@ def source_scoped_path(spark: SparkSession, name: str, source: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint ``df`` to the shared folder and cut its lineage.
-
-    Used where a plan reads the same intermediate twice and both reads must
-    see identical rows and partitions (for example, global row positions).
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage: later reads (possibly several, possibly after an
+    executor is lost) see exactly the rows written, without recomputing the
+    plan. Used where a plan reads an intermediate more than once and both
+    reads must agree, for example rows numbered by their partition. Each
+    call writes a new folder, named by a random id, under
+    ``<checkpoint folder>/fundlake-tables/<application id>``.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    path = f"{root}/fundlake-tables/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def input_path(data_dir: str, table: str) -> str:
