@@ -619,6 +619,169 @@ UNION ALL SELECT 'fact_performance', (SELECT count(*) FROM fact_perf)
 """
 
 
+APPROX_MONTHLY_INVESTORS_SQL = _with(CLEAN_TX_CTES) + """
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(DISTINCT investor_id) AS investors
+FROM clean_tx GROUP BY 1 ORDER BY 1
+"""
+
+SECTOR_TOP_WITH_OTHERS_SQL = f"""
+WITH h AS (SELECT *, {_iso_date(_strip('portfolio_date'))} AS d FROM portfolio_holdings),
+sa AS (
+  SELECT sector, sum(coalesce({_plain_number(_strip('weight_pct'))}, 0.0)) AS total_weight_pct
+  FROM h WHERE d = (SELECT max(d) FROM h) AND sector IS NOT NULL GROUP BY sector),
+ranked AS (
+  SELECT sector, total_weight_pct, row_number() OVER (ORDER BY total_weight_pct DESC, sector) AS rk,
+         count(*) OVER () AS g
+  FROM sa),
+lab AS (SELECT CASE WHEN g <= 7 OR rk <= 6 THEN sector ELSE 'Others' END AS label, total_weight_pct FROM ranked),
+agg AS (SELECT label, sum(total_weight_pct) AS total_weight_pct FROM lab GROUP BY label)
+SELECT label, total_weight_pct, 100 * total_weight_pct / sum(total_weight_pct) OVER () AS pct FROM agg
+"""
+
+RETURN_HISTOGRAM_SQL = _with(RETURNS_CTES) + """,
+b AS (SELECT min(daily_return) AS lo, max(daily_return) AS hi, (max(daily_return) - min(daily_return)) / 100 AS w
+      FROM fund_returns),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * w AS bin_start, lo + i * w AS bin_end, w, hi
+         FROM b, range(1, 101) t(i)),
+v AS (SELECT daily_return AS x FROM fund_returns WHERE daily_return IS NOT NULL),
+hits AS (
+  SELECT bins.bin, count(v.x) AS c FROM bins LEFT JOIN v
+    ON (bins.w > 0 AND v.x >= bins.bin_start AND (v.x < bins.bin_end OR (bins.bin = 100 AND v.x = bins.hi)))
+    OR (bins.w = 0 AND bins.bin = 1)
+  GROUP BY bins.bin)
+SELECT bins.bin, bins.bin_start, bins.bin_end, hits.c AS count FROM bins JOIN hits USING (bin)
+"""
+
+_TOP_PANEL_CTES = """
+hist AS (SELECT n.amfi_code, n.nav_date, n.nav FROM clean_nav n JOIN top5 USING (amfi_code)),
+pdates AS (SELECT DISTINCT nav_date FROM hist),
+kept0 AS (SELECT nav_date FROM pdates
+          WHERE nav_date >= CAST((SELECT max(nav_date) FROM pdates) - INTERVAL 3 YEAR AS DATE)),
+kept AS (
+  SELECT nav_date FROM kept0 WHERE (SELECT count(*) FROM kept0) >= 2
+  UNION ALL SELECT nav_date FROM pdates WHERE (SELECT count(*) FROM kept0) < 2),
+grid AS (SELECT f.amfi_code, k.nav_date AS panel_date
+         FROM (SELECT DISTINCT amfi_code FROM hist) f CROSS JOIN kept k),
+joined AS (
+  SELECT g.amfi_code, g.panel_date, h.nav FROM grid g
+  LEFT JOIN hist h ON h.amfi_code = g.amfi_code AND h.nav_date = g.panel_date),
+fwd AS (
+  SELECT *, last_value(nav IGNORE NULLS) OVER (PARTITION BY amfi_code ORDER BY panel_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f1
+  FROM joined),
+panel AS (
+  SELECT amfi_code, panel_date,
+         coalesce(f1, first_value(nav IGNORE NULLS) OVER (PARTITION BY amfi_code ORDER BY panel_date
+                  ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS nav
+  FROM fwd)
+"""
+
+ALIGN_PANEL_SQL = _with(SCORECARD_CTES, CLEAN_NAV_CTES, _TOP_PANEL_CTES) + "\nSELECT * FROM panel"
+
+
+def _index_growth(pattern: str, label: str) -> str:
+    return f"""
+  SELECT '{label}' AS series, value_date,
+         value / nullif(first_value(value) OVER (ORDER BY value_date), 0) * 100 AS growth
+  FROM (
+    SELECT value_date,
+           coalesce(last_value(v IGNORE NULLS) OVER (ORDER BY value_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    first_value(v IGNORE NULLS) OVER (ORDER BY value_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS value
+    FROM (
+      SELECT {_iso_date('index_date')} AS value_date,
+             max({_plain_number(_strip("replace(close_value, ',', '')"))}) AS v
+      FROM index_levels WHERE regexp_matches(index_name, '{pattern}', 'i')
+      GROUP BY 1) d
+    WHERE value_date BETWEEN (SELECT min(panel_date) FROM panel) AND (SELECT max(panel_date) FROM panel))
+"""
+
+
+GROWTH_OF_100_SQL = _with(SCORECARD_CTES, CLEAN_NAV_CTES, _TOP_PANEL_CTES) + f"""
+SELECT CAST(amfi_code AS VARCHAR) AS series, panel_date AS value_date,
+       nav / nullif(first_value(nav) OVER (PARTITION BY amfi_code ORDER BY panel_date), 0) * 100 AS growth
+FROM panel
+UNION ALL {_index_growth('Nifty 50$', 'Nifty 50')}
+UNION ALL {_index_growth('Nifty 100', 'Nifty 100')}
+"""
+
+_FUND_METRIC_CTES = f"""
+priced AS (
+  SELECT DISTINCT amfi_code, fund_house, sub_category, benchmark, expense_ratio_pct FROM fund_master
+  WHERE amfi_code IN (SELECT amfi_code FROM clean_nav)),
+ends AS (SELECT amfi_code, max(nav_date) AS e FROM clean_nav GROUP BY amfi_code),
+horizons AS (SELECT unnest([1, 3, 5]) AS y),
+windows AS (
+  SELECT n.amfi_code, h.y, count(*) AS cnt, arg_min(n.nav, n.nav_date) AS first_nav,
+         arg_max(n.nav, n.nav_date) AS last_nav
+  FROM clean_nav n JOIN ends USING (amfi_code), horizons h
+  WHERE n.nav_date >= CAST(ends.e - h.y * INTERVAL 1 YEAR AS DATE)
+  GROUP BY n.amfi_code, h.y),
+cagr AS (
+  SELECT amfi_code,
+         max(CASE WHEN cnt >= 2 THEN (pow(last_nav / first_nav, 1.0 / y) - 1) * 100 END) FILTER (WHERE y = 1) AS cagr_1yr_pct,
+         max(CASE WHEN cnt >= 2 THEN (pow(last_nav / first_nav, 1.0 / y) - 1) * 100 END) FILTER (WHERE y = 3) AS cagr_3yr_pct,
+         max(CASE WHEN cnt >= 2 THEN (pow(last_nav / first_nav, 1.0 / y) - 1) * 100 END) FILTER (WHERE y = 5) AS cagr_5yr_pct
+  FROM windows GROUP BY amfi_code),
+dd AS (
+  SELECT *, nav / max(nav) OVER (PARTITION BY amfi_code ORDER BY nav_date ROWS UNBOUNDED PRECEDING) - 1 AS drawdown
+  FROM fund_returns),
+riskm AS (SELECT amfi_code, {_RATIOS}, min(drawdown) * 100 AS max_drawdown_pct FROM dd GROUP BY amfi_code)
+"""
+
+FUND_RISK_REPORT_SQL = _with(RETURNS_CTES, _FUND_METRIC_CTES) + f""",
+nidx_parsed AS (
+  SELECT lower({_strip('index_name')}) AS nm, {_iso_date('index_date')} AS index_date,
+         {_plain_number(_strip("replace(close_value, ',', '')"))} AS close
+  FROM index_levels),
+nidx_day AS (
+  SELECT nm, index_date, max(close) AS close FROM nidx_parsed
+  WHERE nm IS NOT NULL AND index_date IS NOT NULL GROUP BY 1, 2),
+nidx_filled AS (
+  SELECT nm, index_date, last_value(close IGNORE NULLS) OVER (PARTITION BY nm ORDER BY index_date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close FROM nidx_day),
+nidx_obs AS (
+  SELECT nm, index_date, row_number() OVER (PARTITION BY nm ORDER BY index_date) AS rn,
+         close / lag(close) OVER (PARTITION BY nm ORDER BY index_date) - 1 AS x
+  FROM nidx_filled WHERE close IS NOT NULL),
+pairs AS (
+  SELECT p.amfi_code, r.daily_return AS y, i.x
+  FROM priced p JOIN fund_returns r USING (amfi_code)
+  JOIN nidx_obs i ON i.rn > 1 AND i.nm = lower({_strip('p.benchmark')}) AND i.index_date = r.nav_date),
+fit AS (
+  SELECT amfi_code, count(*) AS n, var_samp(x) AS vx, regr_slope(y, x) AS slope,
+         regr_intercept(y, x) AS intercept FROM pairs GROUP BY amfi_code)
+SELECT p.amfi_code, p.fund_house, p.sub_category, p.benchmark,
+       c.cagr_1yr_pct, c.cagr_3yr_pct, c.cagr_5yr_pct, m.sharpe_ratio, m.sortino_ratio, m.max_drawdown_pct,
+       CASE WHEN f.n >= 30 AND f.vx > 0 THEN round(f.intercept * 252 * 100, 4) END AS alpha_pct,
+       CASE WHEN f.n >= 30 AND f.vx > 0 THEN round(f.slope, 4) END AS beta
+FROM priced p LEFT JOIN cagr c USING (amfi_code) LEFT JOIN riskm m USING (amfi_code)
+LEFT JOIN fit f USING (amfi_code)
+"""
+
+COMPUTED_FUND_SCORECARD_SQL = _with(RETURNS_CTES, _FUND_METRIC_CTES, NIFTY100_CTES) + f""",
+fit AS (
+  SELECT r.amfi_code, count(*) AS n, var_samp(i.r) AS vx, regr_intercept(r.daily_return, i.r) AS intercept
+  FROM fund_returns r JOIN n100_returns i ON i.index_date = r.nav_date GROUP BY r.amfi_code),
+metrics AS (
+  SELECT p.amfi_code, c.cagr_3yr_pct AS return_3yr_pct, m.sharpe_ratio,
+         CASE WHEN f.n >= 30 AND f.vx > 0 THEN round(f.intercept * 252 * 100, 4) END AS alpha,
+         CASE WHEN p.expense_ratio_pct < 0.1 THEN 0.1 WHEN p.expense_ratio_pct > 2.5 THEN 2.5
+              ELSE p.expense_ratio_pct END AS expense_ratio_pct,
+         m.max_drawdown_pct
+  FROM priced p LEFT JOIN cagr c USING (amfi_code) LEFT JOIN riskm m USING (amfi_code)
+  LEFT JOIN fit f USING (amfi_code)),
+ranked AS (
+  SELECT *, {_pct_rank('return_3yr_pct')} AS r1, {_pct_rank('sharpe_ratio')} AS r2,
+         {_pct_rank('alpha')} AS r3, {_pct_rank('expense_ratio_pct', descending=True)} AS r4,
+         {_pct_rank('max_drawdown_pct')} AS r5
+  FROM metrics)
+SELECT amfi_code, return_3yr_pct, sharpe_ratio, alpha, expense_ratio_pct, max_drawdown_pct,
+       100 * (0.30 * coalesce(r1, 0.5) + 0.25 * coalesce(r2, 0.5) + 0.20 * coalesce(r3, 0.5)
+              + 0.15 * coalesce(r4, 0.5) + 0.10 * coalesce(r5, 0.5)) AS fund_score
+FROM ranked ORDER BY round(fund_score, 6) DESC, amfi_code
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to its reference SQL."""
     out = {}
