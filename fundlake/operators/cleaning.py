@@ -150,22 +150,35 @@ def nav_rejects(raw: DataFrame) -> DataFrame:
         & (F.col("nav_date_text") == F.col("_w.nav_date_text"))
     )
     rejected_copies = F.when(is_winner, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    superseded = (
-        judged.where(rejected_copies > 0)
-        .select(
-            "amfi_code",
-            "nav_date_text",
-            "nav",
-            "ingested_at",
-            F.explode(F.sequence(F.lit(1), rejected_copies.cast("int"))).alias("_copy"),
-        )
-        .select(
-            "amfi_code", "nav_date_text", "nav", "ingested_at", F.lit("superseded").alias("reason")
-        )
-    )
+    superseded = replicate_rows(
+        judged.where(rejected_copies > 0).select(
+            "amfi_code", "nav_date_text", "nav", "ingested_at", rejected_copies.alias("_n")
+        ),
+        "_n",
+    ).withColumn("reason", F.lit("superseded"))
     return invalid.unionByName(superseded)
 
 
+def replicate_rows(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
+    """Emit each row ``count_col`` times, without one task generating a huge count.
+
+    Each row first becomes one descriptor per chunk of at most ``chunk``
+    copies; descriptors are spread round-robin over the shuffle partitions
+    and only then expanded, so a row repeated billions of times is generated
+    by many tasks.
+    """
+    n = F.col(count_col).cast("long")
+    chunks = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1))
+    ).withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        chunks.repartition(parts)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
+        .drop(count_col, "_chunk", "_size", "_copy")
+    )
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Validate transactions and standardise type and KYC status.
 

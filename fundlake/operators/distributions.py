@@ -47,9 +47,9 @@ def return_histogram(returns: DataFrame, bins: int = 100) -> DataFrame:
     rounding cannot move a value across a stated bound.
     """
     r = F.col("daily_return")
-    stats = returns.agg(F.min(r).alias("_lo"), F.max(r).alias("_hi"))
-    lo = stats.select("_lo").scalar()
-    hi = stats.select("_hi").scalar()
+    # One scalar subquery for both bounds, so the returns are scanned once for them.
+    bounds = returns.agg(F.struct(F.min(r).alias("lo"), F.max(r).alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / bins
 
     def edge(i):
@@ -91,12 +91,11 @@ def return_density(
     """
     r = F.col("daily_return")
     stats = returns.agg(
-        F.count(r).alias("_n"), F.stddev_samp(r).alias("_sd"), F.min(r).alias("_lo"), F.max(r).alias("_hi")
-    )
-    n = stats.select("_n").scalar()
-    sd = stats.select("_sd").scalar()
-    lo = stats.select("_lo").scalar()
-    hi = stats.select("_hi").scalar()
+        F.struct(
+            F.count(r).alias("n"), F.stddev_samp(r).alias("sd"), F.min(r).alias("lo"), F.max(r).alias("hi")
+        )
+    ).scalar()
+    n, sd, lo, hi = stats["n"], stats["sd"], stats["lo"], stats["hi"]
     h = sd * F.pow(n.cast("double"), F.lit(-0.2))
     step = (hi - lo) / (points - 1)
     delta = h / bins_per_bandwidth

@@ -323,3 +323,11 @@ def test_folio_milestones_end_is_last(spark):
     df = spark.createDataFrame([("2024-01", 5.0), ("2024-03", 4.0), ("2024-03", 4.5), ("bad", 9.0), ("2023-12", 3.0)], "month string, total_folios_crore double")
     m = market.folio_milestones(df).first()
     assert (m.first_month, m.start_value, m.last_month, m.end_value) == (D(2023, 12, 1), 3.0, D(2024, 3, 1), 4.5)
+
+
+def test_replicate_rows_spreads_large_counts(spark):
+    df = spark.createDataFrame([("a", 250_001), ("b", 3), ("c", 1)], "k string, n long")
+    out = cleaning.replicate_rows(df, "n", chunk=100_000)
+    counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"a": 250_001, "b": 3, "c": 1}
+    assert out.columns == ["k"]
