@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions import (
+    canonical_code,
     clamp,
     parse_iso_date,
     parse_iso_date_or_datetime,
     parse_plain_number,
+    parse_thousands_number,
     repair_return,
     standardize_kyc,
     standardize_transaction_type,
@@ -29,6 +31,33 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
+def coerce_dates(df: DataFrame, cols: list[str], formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> DataFrame:
+    """Text columns to dates: the first declared format that parses wins, else NULL."""
+    out = df
+    for c in cols:
+        text = F.col(c).cast("string")
+        out = out.withColumn(c, F.coalesce(*[F.try_to_date(text, f) for f in formats]))
+    return out
+
+
+def coerce_numeric(df: DataFrame, cols: list[str], thousands: list[str] = ()) -> DataFrame:
+    """Text columns to doubles (plain numbers only; NaN and other text become NULL).
+
+    Columns in ``thousands`` may carry comma thousands separators.
+    """
+    out = df
+    for c in cols:
+        text = F.col(c).cast("string")
+        parsed = parse_thousands_number(text) if c in thousands else parse_plain_number(text)
+        out = out.withColumn(c, parsed)
+    return out
+
+
+def canonicalize_codes(df: DataFrame, col: str = "amfi_code") -> DataFrame:
+    """Scheme codes written as text or floats (``" 119551.0"``) as longs."""
+    return df.withColumn(col, canonical_code(col))
+
+
 def filter_valid(df: DataFrame, required: list[str], positive: list[str] = ()) -> DataFrame:
     """Drop rows missing a required value or with a measure not above 0."""
     cond = F.lit(True)

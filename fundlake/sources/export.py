@@ -25,3 +25,29 @@ def export_by_key(df: DataFrame, path: str, key: str, mode: str = "errorifexists
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an export back with a declared schema (key column included)."""
     return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def export_table(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: list[str] | None = None,
+    mode: str = "errorifexists",
+) -> None:
+    """Write a table as Parquet or headered CSV, optionally partitioned.
+
+    With ``partition_by`` rows are first hash-partitioned on those columns,
+    so each output folder is written by one task.
+    """
+    out = df
+    if partition_by:
+        out = out.repartition(*partition_by)
+    writer = out.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")

@@ -26,6 +26,7 @@ from fundlake.operators import (
     timeseries,
 )
 from fundlake.operators.positions import dense_ids, exact_quantiles, percentile_ranks
+from fundlake.sources import read_csv_dataset
 
 D = dt.date
 NAV_RAW = "amfi_code bigint, nav_date string, nav double, ingested_at timestamp"
@@ -331,3 +332,30 @@ def test_replicate_rows_spreads_large_counts(spark):
     counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"a": 250_001, "b": 3, "c": 1}
     assert out.columns == ["k"]
+
+
+def test_csv_dataset_is_conformed_by_name(spark, tmp_path):
+    # Made-up registry rows with untidy headers, an alias and an extra column.
+    path = tmp_path / "master.csv"
+    path.write_text(" Scheme_Code ,Fund_House,extra,Category\n 119551.0,Alpha,x,Equity\nabc,Beta,y,Debt\n")
+    df = read_csv_dataset(spark, str(path), "amfi_code string, fund_house string, category string, sub_category string",
+                          aliases={"scheme_code": "amfi_code"})
+    df = cleaning.canonicalize_codes(df)
+    rows = sorted(df.collect(), key=lambda r: r.fund_house)
+    assert df.columns == ["amfi_code", "fund_house", "category", "sub_category"]
+    assert [(r.amfi_code, r.fund_house, r.sub_category) for r in rows] == [(119551, "Alpha", None), (None, "Beta", None)]
+
+
+def test_coerce_dates_and_numbers(spark):
+    df = spark.createDataFrame([("2024-01-05", "31/12/2023", "1,200.5", "NaN")], "a string, b string, c string, d string")
+    out = cleaning.coerce_numeric(cleaning.coerce_dates(df, ["a", "b"], ("yyyy-MM-dd", "dd/MM/yyyy")), ["c", "d"], thousands=["c"]).first()
+    assert (out.a, out.b, out.c, out.d) == (D(2024, 1, 5), D(2023, 12, 31), 1200.5, None)
+
+
+def test_export_table_round_trip(spark, tmp_path):
+    from fundlake.sources.export import export_table
+
+    df = spark.createDataFrame([(1, "x"), (2, "y")], "k bigint, v string")
+    export_table(df, str(tmp_path / "out"), fmt="parquet", partition_by=["k"])
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted((r.k, r.v) for r in back.collect()) == [(1, "x"), (2, "y")]
