@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import join_small
 from fundlake.runtime import materialize
 
 _LOCAL_BITS = 33
@@ -145,43 +146,85 @@ def exact_quantiles(
     quantiles: dict[str, float],
     group_cols: Sequence[str] = (),
     tiebreak_cols: Sequence[str] = (),
+    accuracy: int = 100_000,
 ) -> DataFrame:
-    """Linearly interpolated quantiles, per group, from a distributed sort.
-
-    Quantile q of n sorted values is interpolated between the order
-    statistics at 0-based positions floor((n-1)q) and ceil((n-1)q). Only the
-    needed order statistics are fetched (by equi-join on position), so no
-    group's values are ever held together in one task.
+    """Linearly interpolated quantiles, per group, without sorting all values.
+
+    Quantile q of n values is interpolated between the order statistics at
+    0-based ranks floor((n-1)q) and ceil((n-1)q). Mergeable quantile
+    sketches (rank error at most n/accuracy) bracket each target rank; one
+    aggregation then counts the values below each bracket and the copies of
+    each distinct value inside it, and only those few distinct values are
+    ranked. Every step is a partial aggregate, so a dominant group or a
+    heavily repeated value costs no more than any other. ``tiebreak_cols``
+    is accepted for interface compatibility; ties need no order here.
     """
     groups = list(group_cols)
-    base = df.select(
-        *groups, *tiebreak_cols, F.col(value_col).cast("double").alias("_v")
-    ).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    positioned = with_global_position(base, [*groups, "_v", *tiebreak_cols])
-    stats = positioned.groupBy(*groups).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n")
+    base = df.select(*groups, F.col(value_col).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
+    )
+    items = list(quantiles.items())
+    margin = 4.0 / accuracy
+    probes = []
+    for _, q in items:
+        probes += [max(0.0, q - margin), min(1.0, q + margin)]
+    sketch = base.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+        F.percentile_approx("_v", probes, accuracy).alias("_p"),
     )
-    qs = F.array(
-        *[F.struct(F.lit(k).alias("name"), F.lit(float(q)).alias("q")) for k, q in quantiles.items()]
+    # The sketch's rank error (n/accuracy) plus one rank of rounding is
+    # covered by the 4/accuracy margin once n exceeds 2 * accuracy; smaller
+    # groups are bracketed by their whole range, at most 2 * accuracy values.
+    small = F.col("_n") <= 2 * accuracy
+    brackets = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("name"),
+                F.lit(float(q)).alias("q"),
+                F.when(small, F.col("_min")).otherwise(F.col("_p")[2 * i]).alias("lo"),
+                F.when(small, F.col("_max")).otherwise(F.col("_p")[2 * i + 1]).alias("hi"),
+            )
+            for i, (name, q) in enumerate(items)
+        ]
     )
-    k = (F.col("_n") - 1) * F.col("_q.q")
-    targets = stats.select(*groups, "_start", "_n", F.explode(qs).alias("_q")).select(
-        *groups,
-        F.col("_q.name").alias("_name"),
-        (F.col("_start") + F.floor(k)).cast("long").alias("_p_lo"),
-        (F.col("_start") + F.ceil(k)).cast("long").alias("_p_hi"),
-        (k - F.floor(k)).alias("_frac"),
+
+    def flatten(frame: DataFrame) -> DataFrame:
+        return frame.select(
+            *groups, "_v", "_n", F.col("_b.name").alias("_name"), F.col("_b.q").alias("_q"),
+            F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi"),
+        )
+
+    if groups:
+        # One row per group and quantile, joined on the group keys.
+        targets = sketch.select(*groups, "_n", F.explode(brackets).alias("_b"))
+        joined = flatten(join_small(base, targets, groups))
+        keys = groups
+    else:
+        # A single sketch: its brackets arrive as one scalar subquery.
+        one = sketch.select(F.struct(F.col("_n").alias("n"), brackets.alias("b"))).scalar()
+        joined = flatten(base.select("_v", one["n"].alias("_n"), F.explode(one["b"]).alias("_b")))
+        keys = []
+    in_band = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    cells = joined.groupBy(*keys, "_name", "_q", "_n", F.when(in_band, F.col("_v")).alias("_bv")).agg(
+        F.count(F.lit(1)).alias("_c"), F.count_if(F.col("_v") < F.col("_lo")).alias("_below")
     )
-    wanted = targets.select(F.explode(F.array("_p_lo", "_p_hi")).alias("_pos")).distinct()
-    picked = positioned.join(wanted, "_pos").select("_pos", "_v")
-    lo = picked.select(F.col("_pos").alias("_p_lo"), F.col("_v").alias("_v_lo"))
-    hi = picked.select(F.col("_pos").alias("_p_hi"), F.col("_v").alias("_v_hi"))
-    values = (
-        targets.join(lo, "_p_lo")
-        .join(hi, "_p_hi")
-        .withColumn("_qv", F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac"))
+    below = cells.groupBy(*keys, "_name").agg(F.sum("_below").alias("_below_total"))
+    band = cells.where(F.col("_bv").isNotNull()).join(below, [*keys, "_name"])
+    w = Window.partitionBy(*keys, "_name").orderBy("_bv")
+    ranked = band.withColumn(
+        "_first_rank", F.col("_below_total") + F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("_last_rank", F.col("_first_rank") + F.col("_c") - 1)
+    k = (F.col("_n") - 1) * F.col("_q")
+    k_lo, k_hi = F.floor(k), F.ceil(k)
+    picked = ranked.groupBy(*keys, "_name").agg(
+        F.max(F.when((F.col("_first_rank") <= k_lo) & (k_lo <= F.col("_last_rank")), F.col("_bv"))).alias("_v_lo"),
+        F.max(F.when((F.col("_first_rank") <= k_hi) & (k_hi <= F.col("_last_rank")), F.col("_bv"))).alias("_v_hi"),
+        F.first(k - k_lo).alias("_frac"),
     )
-    out = values.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_name") == name, F.col("_qv"))).alias(name) for name in quantiles]
+    value = F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac")
+    out = picked.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_name") == name, value)).alias(name) for name in quantiles]
     )
     return out

@@ -359,3 +359,21 @@ def test_export_table_round_trip(spark, tmp_path):
     export_table(df, str(tmp_path / "out"), fmt="parquet", partition_by=["k"])
     back = spark.read.parquet(str(tmp_path / "out"))
     assert sorted((r.k, r.v) for r in back.collect()) == [(1, "x"), (2, "y")]
+
+
+@pytest.mark.parametrize("accuracy", [10, 100_000])
+def test_exact_quantiles_match_numpy_interpolation(spark, accuracy):
+    import numpy as np
+
+    rows = [("a", float(v)) for v in np.random.default_rng(7).normal(size=3000).round(3)]
+    rows += [("b", 1.0), ("b", 5.0)] + [("c", 0.0)] * 40 + [("c", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+    got = {r.g: r for r in exact_quantiles(df, "v", qs, group_cols=["g"], accuracy=accuracy).collect()}
+    for g in ("a", "b", "c"):
+        values = np.array([v for k, v in rows if k == g])
+        for name, q in qs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
+    whole = exact_quantiles(df, "v", qs, accuracy=accuracy).first()
+    allv = np.array([v for _, v in rows])
+    assert whole.p50 == pytest.approx(float(np.quantile(allv, 0.5)), abs=1e-12)
