@@ -146,7 +146,7 @@ def exact_quantiles(
     quantiles: dict[str, float],
     group_cols: Sequence[str] = (),
     tiebreak_cols: Sequence[str] = (),
-    accuracy: int = 100_000,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Linearly interpolated quantiles, per group, without sorting all values.
 

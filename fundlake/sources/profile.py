@@ -22,9 +22,15 @@ def _unreadable(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([(name, None, None, None, None, None, None)], PROFILE_SCHEMA)
 
 
-def profile_table(spark: SparkSession, name: str, path: str, samples: int = 3) -> DataFrame:
+def profile_table(
+    spark: SparkSession, name: str, path: str, samples: int = 3, fmt: str = "parquet"
+) -> DataFrame:
+    """Profile one table; ``fmt="csv"`` reads a headered CSV with inferred types."""
     try:
-        df = spark.read.parquet(path)
+        if fmt == "csv":
+            df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+        else:
+            df = spark.read.parquet(path)
         fields = df.schema.fields
     except Exception:
         return _unreadable(spark, name)
@@ -57,10 +63,13 @@ def profile_table(spark: SparkSession, name: str, path: str, samples: int = 3) -
     )
 
 
-def profile_tables(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> DataFrame:
+def profile_tables(
+    spark: SparkSession, data_dir: str, tables: tuple[str, ...], fmt: str = "parquet"
+) -> DataFrame:
     """One row per table and column; unreadable tables give a row of NULLs."""
     out = None
     for name in tables:
-        part = profile_table(spark, name, input_path(data_dir, name))
+        path = input_path(data_dir, name) if fmt == "parquet" else f"{data_dir}/{name}.csv"
+        part = profile_table(spark, name, path, fmt=fmt)
         out = part if out is None else out.unionByName(part)
     return out

@@ -128,3 +128,15 @@ def test_plans_stay_in_the_jvm_and_partitioned(spark, small, build):
     plan = _plan(build(spark, small))
     assert not any(node in plan for node in PY_NODES)
     assert "SinglePartition" not in plan
+
+
+def test_profile_csv_tables(spark, tmp_path):
+    # Made-up CSV inputs: one readable, one with a broken path.
+    (tmp_path / "flows.csv").write_text("category,net_inflow_crore\nLarge Cap,12.5\nLiquid,-3\n")
+    rows = profile.profile_tables(spark, str(tmp_path), ("flows", "absent"), fmt="csv").collect()
+    flows = sorted((r for r in rows if r.table_name == "flows"), key=lambda r: r.position)
+    assert [(r.column_name, r.data_type, r.row_count) for r in flows] == [
+        ("category", "string", 2),
+        ("net_inflow_crore", "double", 2),
+    ]
+    assert [r.column_name for r in rows if r.table_name == "absent"] == [None]
