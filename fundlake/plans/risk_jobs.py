@@ -11,7 +11,6 @@ from fundlake.operators.joins import join_small
 from fundlake.plans import common
 from fundlake.runtime import table_path
 
-RISK_FREE = risk.RISK_FREE_RATE
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

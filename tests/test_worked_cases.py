@@ -5,7 +5,6 @@ import math
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundlake.functions import (
     clamp,
