@@ -16,9 +16,24 @@ from fundlake.runtime import input_path
 from fundlake.schemas import RAW_SCHEMAS, struct_type
 
 
+SPREAD_CONF = "fundlake.read.spreadSmallScans"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    A file written as a single row group is one input split, so everything
+    before the first shuffle would run in one task. When a scan has fewer
+    splits than the session's parallelism, its rows are spread round-robin
+    first (``fundlake.read.spreadSmallScans``, on by default). Large inputs
+    have many splits and are read as they are.
+    """
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    if spark.conf.get(SPREAD_CONF, "true") == "true":
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df
 
 
 def conform_schema(
