@@ -30,8 +30,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(input_path(data_dir, name))
     if spark.conf.get(SPREAD_CONF, "true") == "true":
-        parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
+        try:
+            parallelism = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (Spark Connect) read as they are.
+            return df
+        if splits < parallelism:
             df = df.repartition(parallelism)
     return df
 
