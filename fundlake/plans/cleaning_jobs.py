@@ -45,19 +45,23 @@ def export_nav_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("amfi_code", "nav_date", "nav")
 
 
-DEFAULT_CUT = "2025-07-01 00:00:00"
+DEFAULT_CUT = "2025-07-01T00:00:00Z"
 
 
 def upsert_nav_corrections(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """Store NAV cleaned from rows loaded before ``cut`` (UTC), then merge the
-    rows loaded at or after it; returns the stored table after the merge."""
+    """Store NAV cleaned from rows loaded before ``cut``, then merge the rows
+    loaded at or after it; returns the stored table after the merge.
+
+    ``cut`` is an ISO-8601 instant; give its zone (``Z`` for UTC) so the
+    split does not depend on the session time zone.
+    """
     from pyspark.sql import functions as F
 
     from fundlake.operators import incremental
     from fundlake.runtime import materialize
 
     raw_nav = common.raw(spark, data_dir, "nav_history")
-    t = F.to_timestamp(F.lit(cut))
+    t = F.lit(cut).cast("timestamp")
     path = table_path(spark, "nav_store")
     incremental.nav_state(raw_nav.where(F.col("ingested_at") < t)).write.mode("overwrite").partitionBy(
         "bucket"

@@ -75,7 +75,7 @@ def test_latest_nav_stream_restart_matches_batch(spark, small):
     assert_same_rows(spark_rows(got.select("amfi_code", "nav_date", "nav")), spark_rows(expected.select("amfi_code", "nav_date", "nav")))
 
 
-@pytest.mark.parametrize("cut", ["2021-06-01 00:00:00", "2025-07-01 00:00:00", "2025-12-20 00:00:00"])
+@pytest.mark.parametrize("cut", ["2021-06-01T00:00:00Z", "2025-07-01T00:00:00Z", "2025-12-20T00:00:00+05:30"])
 def test_upsert_equals_full_rebuild(spark, small, cut):
     got = cleaning_jobs.upsert_nav_corrections(spark, small, cut=cut)
     assert_same_rows(spark_rows(got), spark_rows(common.clean_nav(spark, small)))
