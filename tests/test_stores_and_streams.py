@@ -69,7 +69,7 @@ def test_latest_nav_stream_restart_matches_batch(spark, small):
     ingest.run_latest_nav_stream(spark, source, sink, ckpt, files_per_batch=1)
     _land(files[2:], source)
     ingest.run_latest_nav_stream(spark, source, sink, ckpt, files_per_batch=1)
-    got = spark.read.parquet(sink)
+    got = ingest.latest_nav_table(spark.read.parquet(sink))
     winners = cleaning.nav_winners(read_table(spark, small, "nav_history"))
     expected = winners.groupBy("amfi_code").agg(F.max_by("nav", "nav_date").alias("nav"), F.max("nav_date").alias("nav_date"))
     assert_same_rows(spark_rows(got.select("amfi_code", "nav_date", "nav")), spark_rows(expected.select("amfi_code", "nav_date", "nav")))
