@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions import parse_iso_date, parse_month, parse_plain_number
+from fundlake.operators.joins import join_small
 from fundlake.operators.positions import exact_quantiles
 
 
@@ -65,8 +66,8 @@ def amount_box_stats(tx: DataFrame, by: str = "age_group", whisker: float = 1.5)
     ).withColumn("_iqr", F.col("q3") - F.col("q1"))
     low = F.col("q1") - whisker * F.col("_iqr")
     high = F.col("q3") + whisker * F.col("_iqr")
-    # One row per group, a bound set by the grouping column's distinct values.
-    judged = rows.join(F.broadcast(quart), by)
+    # One row per group: broadcast when the group count passes the size check.
+    judged = join_small(rows, quart, by)
     return (
         judged.groupBy(by, "q1", "median", "q3")
         .agg(

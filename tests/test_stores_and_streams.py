@@ -140,3 +140,35 @@ def test_profile_csv_tables(spark, tmp_path):
         ("net_inflow_crore", "double", 2),
     ]
     assert [r.column_name for r in rows if r.table_name == "absent"] == [None]
+
+
+def test_category_inflow_matrix_matches_brute_force_pivot(spark, small):
+    from fundlake.plans import market_jobs
+
+    got = market_jobs.category_inflow_matrix(spark, small)
+    raw = read_table(spark, small, "category_flows").collect()
+    cells = {}
+    for r in raw:
+        if r.month and len(r.month) == 7 and r.month[4] == "-":
+            cells[(r.category, r.month)] = r.net_inflow_crore
+    months = sorted({m for _, m in cells})
+    assert got.columns == ["category", *months]
+    for row in got.collect():
+        for m in months:
+            assert row[m] == cells.get((row.category, m))
+
+
+def test_approx_return_quantiles_within_rank_bound(spark, small):
+    from fundlake.plans import risk_jobs
+
+    returns = {}
+    for r in common.fund_returns(spark, small).collect():
+        returns.setdefault(r.amfi_code, []).append(r.daily_return)
+    got = risk_jobs.approx_return_quantiles(spark, small).collect()
+    assert {r.amfi_code for r in got} == set(returns)
+    for r in got:
+        values = sorted(returns[r.amfi_code])
+        n = len(values)
+        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n
