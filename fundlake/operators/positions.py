@@ -4,8 +4,8 @@ A global ``row_number()`` window puts every row in a single partition. Here
 rows are range-partitioned on the order key and sorted within partitions,
 each row's index in its partition is fixed with
 ``monotonically_increasing_id`` (partition id in the upper bits), and the
-result is reliably checkpointed. A second, tiny aggregate counts rows per
-partition; its running totals (one row per partition, so the broadcast is
+result is written once to the shared folder, so every later read sees the
+same ids. A second, tiny aggregate counts rows per partition; its running totals (one row per partition, so the broadcast is
 bounded by the partition count) turn local indexes into global positions.
 
 Callers include enough columns in the order key to make it (nearly) unique,
@@ -102,9 +102,9 @@ def percentile_ranks(
 
     ``metrics`` maps an output column to ``(input column, ascending)``. A
     value's rank is the mean 1-based position of its ties divided by the
-    number of non-NULL values of that metric; NULL stays NULL. With
-    ``ascending=True`` the largest value gets rank 1; with
-    ``ascending=False`` the smallest value does.
+    number of non-NULL values of that metric, so ranks lie in (0, 1]; NULL
+    stays NULL. With ``ascending=True`` the largest value gets the top rank
+    1.0; with ``ascending=False`` the smallest value does.
 
     All metrics are stacked into one long table and positioned in a single
     pass; ties occupy consecutive positions, so the average position of a

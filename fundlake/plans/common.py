@@ -68,7 +68,7 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_five(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-scored funds, checkpointed: later steps use this short
+    """The five best-scored funds, written once: later steps use this short
     list several times (as scalar subqueries and broadcast joins), and the
     scorecard behind it should run once."""
     top = scoring.top_funds(scorecard(spark, data_dir), 5).select("amfi_code", "scheme_name")
