@@ -12,7 +12,6 @@ from fundlake.plans import common
 from fundlake.runtime import table_path
 
 
-
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.fund_returns(spark, data_dir)
 
