@@ -21,8 +21,10 @@ def join_small(
     """Join, broadcasting ``small`` only if it holds at most ``max_rows`` rows.
 
     The count is a cheap job on a side expected to be small (a dimension, an
-    index calendar, a top-k list). Above the bound the join is left to the
-    planner (sort-merge with adaptive skew splitting).
+    index calendar, a top-k list); a small side that is expensive to compute
+    should be written once first (``runtime.materialize``), or it is
+    computed for the count and again for the join. Above the bound the join
+    is left to the planner (sort-merge with adaptive skew splitting).
     """
     if max_rows is None:
         max_rows = int(small.sparkSession.conf.get(MAX_ROWS_CONF, str(BROADCAST_MAX_ROWS)))

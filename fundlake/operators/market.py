@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fundlake.functions import parse_iso_date, parse_month, parse_plain_number
 from fundlake.operators.joins import join_small
 from fundlake.operators.positions import exact_quantiles
+from fundlake.runtime import materialize
 
 
 def aum_by_house_year(aum: DataFrame, start_year: int = 2022, end_year: int = 2025) -> DataFrame:
@@ -61,9 +62,11 @@ def amount_box_stats(tx: DataFrame, by: str = "age_group", whisker: float = 1.5)
     ``whisker`` interquartile ranges of the box.
     """
     rows = tx.where(F.col(by).isNotNull()).select(by, F.col("amount_inr").cast("double").alias("amount"), "txn_ref")
-    quart = exact_quantiles(
-        rows, "amount", {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols=[by], tiebreak_cols=["txn_ref"]
-    ).withColumn("_iqr", F.col("q3") - F.col("q1"))
+    quart = materialize(
+        exact_quantiles(
+            rows, "amount", {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols=[by], tiebreak_cols=["txn_ref"]
+        ).withColumn("_iqr", F.col("q3") - F.col("q1"))
+    )
     low = F.col("q1") - whisker * F.col("_iqr")
     high = F.col("q3") + whisker * F.col("_iqr")
     # One row per group: broadcast when the group count passes the size check.

@@ -198,7 +198,8 @@ def exact_quantiles(
 
     if groups:
         # One row per group and quantile, joined on the group keys.
-        targets = sketch.select(*groups, "_n", F.explode(brackets).alias("_b"))
+        # Written once: the size check and the join both read it.
+        targets = materialize(sketch.select(*groups, "_n", F.explode(brackets).alias("_b")))
         joined = flatten(join_small(base, targets, groups))
         keys = groups
     else:
