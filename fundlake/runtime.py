@@ -48,8 +48,26 @@ def build_session(
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None on sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    sc = _context(spark)
+    return sc is not None and sc.master.startswith("local")
+
+
+_RUN_ID = uuid.uuid4().hex[:12]
+
+
+def application_id(spark: SparkSession) -> str:
+    """Spark's application id, or an id for this process when unavailable."""
+    sc = _context(spark)
+    return sc.applicationId if sc is not None else f"run-{_RUN_ID}"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -59,7 +77,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     as the checkpoint folder; on a cluster an unset value is an error,
     because executor-local folders do not survive executor loss.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
+        return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         if sc.getCheckpointDir() is None:
@@ -87,7 +110,7 @@ def output_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    return f"{checkpoint_root(spark)}/fundlake/{spark.sparkContext.applicationId}"
+    return f"{checkpoint_root(spark)}/fundlake/{application_id(spark)}"
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -116,7 +139,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
-    path = f"{root}/fundlake-tables/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    path = f"{root}/fundlake-tables/{application_id(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
