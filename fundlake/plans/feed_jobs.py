@@ -13,10 +13,12 @@ from fundlake.sources import feeds, profile
 
 
 def flatten_nav_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per price point of every landed feed document."""
     return feeds.flatten_nav_feeds(common.raw(spark, data_dir, "nav_feeds"))
 
 
 def feed_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed document: ok, empty or failed, element count and code mismatch."""
     return feeds.feed_fetch_report(common.raw(spark, data_dir, "nav_feeds"))
 
 
@@ -47,18 +49,22 @@ def clean_feed_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_feed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requested codes whose feeds delivered prices."""
     return quality.delivered_feed_codes(common.raw(spark, data_dir, "nav_feeds"))
 
 
 def reconcile_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry codes without a delivered feed and delivered codes not in the registry."""
     codes = quality.delivered_feed_codes(common.raw(spark, data_dir, "nav_feeds"))
     return quality.reconcile_codes(common.raw(spark, data_dir, "fund_master"), codes)
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry-to-feed code coverage counts with a PASS or FAIL verdict."""
     codes = quality.delivered_feed_codes(common.raw(spark, data_dir, "nav_feeds"))
     return quality.coverage_report(common.raw(spark, data_dir, "fund_master"), codes)
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count, column types and sample values of every input table."""
     return profile.profile_tables(spark, data_dir, RAW_TABLES)

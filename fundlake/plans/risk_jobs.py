@@ -13,58 +13,72 @@ from fundlake.runtime import table_path
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily return of every fund from its cleaned, calendar-filled NAV."""
     return common.fund_returns(spark, data_dir)
 
 
 def trailing_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 1-, 3- and 5-year CAGR of every fund, ending at its own last price."""
     return risk.trailing_cagr(common.clean_nav(spark, data_dir))
 
 
 def sharpe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised Sharpe ratio of every fund against a 6.5 percent risk-free rate."""
     return risk.sharpe_ratio(common.fund_returns(spark, data_dir))
 
 
 def sortino_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised Sortino ratio of every fund (spread of its negative returns)."""
     return risk.sortino_ratio(common.fund_returns(spark, data_dir))
 
 
 def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sharpe, Sortino and maximum drawdown per fund from daily prices."""
     return risk.risk_metrics(common.clean_nav(spark, data_dir))
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running peak and drawdown of every fund on every day after its first."""
     return timeseries.drawdown_series(common.clean_nav(spark, data_dir))
 
 
 def worst_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth, peak date and trough date of each fund's worst fall."""
     return timeseries.worst_drawdown(common.clean_nav(spark, data_dir))
 
 
 def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sd, min, interpolated quartiles and max of all daily returns."""
     return distributions.return_summary(common.fund_returns(spark, data_dir))
 
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All daily returns in 100 equal-width bins, empty bins included."""
     return distributions.return_histogram(common.fund_returns(spark, data_dir))
 
 
 def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of all daily returns on a 200-point grid."""
     return distributions.return_density(common.fund_returns(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of each fund's daily returns (quantile sketches)."""
     return distributions.approx_return_quantiles(common.fund_returns(spark, data_dir))
 
 
 def select_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index rows whose name matches 'Nifty 50$', case ignored."""
     return benchmark.select_benchmark(common.raw(spark, data_dir, "index_levels"))
 
 
 def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index's return between consecutive observations, closes parsed and filled."""
     return benchmark.benchmark_returns(common.raw(spark, data_dir, "index_levels"))
 
 
 def align_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund and index daily returns paired on common dates."""
     idx = benchmark.benchmark_returns(common.raw(spark, data_dir, "index_levels"))
     return benchmark.align_returns(common.fund_returns(spark, data_dir), idx)
 

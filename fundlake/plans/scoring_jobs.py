@@ -32,6 +32,7 @@ def top_fund_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-scored funds on one date axis over the last three years, filled both ways."""
     # The five funds' history is small and read by several subqueries.
     history = materialize(top_fund_history(spark, data_dir).select("amfi_code", "nav_date", "nav"))
     return timeseries.align_panel(history)
@@ -55,10 +56,12 @@ def growth_of_100(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_funds_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten funds with the most daily returns."""
     return correlation.top_funds_by_coverage(common.fund_returns(spark, data_dir))
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise return correlation among the ten funds with the longest history."""
     returns = common.fund_returns(spark, data_dir)
     # The ten-fund list feeds a semi-join and the pair grid; compute it once.
     funds = materialize(correlation.top_funds_by_coverage(returns))
