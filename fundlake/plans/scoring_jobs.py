@@ -62,7 +62,8 @@ def top_funds_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise return correlation among the ten funds with the longest history."""
-    returns = common.fund_returns(spark, data_dir)
-    # The ten-fund list feeds a semi-join and the pair grid; compute it once.
+    # All returns feed both the choice of funds and the pair join, and the
+    # ten-fund list feeds a semi-join and the pair grid: write each once.
+    returns = materialize(common.fund_returns(spark, data_dir))
     funds = materialize(correlation.top_funds_by_coverage(returns))
     return correlation.return_correlation(returns, funds)
