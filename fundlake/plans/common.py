@@ -75,6 +75,12 @@ def top_five(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(top)
 
 
+def stored_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily returns written once, for jobs that pass over them several times
+    (bounds or moments first, then bins, grid or quantile brackets)."""
+    return materialize(fund_returns(spark, data_dir))
+
+
 def stored_clean_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned NAV written once to the shared folder, for jobs that read it
     from several branches (growth, risk and regression)."""

@@ -49,17 +49,17 @@ def worst_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sd, min, interpolated quartiles and max of all daily returns."""
-    return distributions.return_summary(common.fund_returns(spark, data_dir))
+    return distributions.return_summary(common.stored_fund_returns(spark, data_dir))
 
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily returns in 100 equal-width bins, empty bins included."""
-    return distributions.return_histogram(common.fund_returns(spark, data_dir))
+    return distributions.return_histogram(common.stored_fund_returns(spark, data_dir))
 
 
 def return_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of all daily returns on a 200-point grid."""
-    return distributions.return_density(common.fund_returns(spark, data_dir))
+    return distributions.return_density(common.stored_fund_returns(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
