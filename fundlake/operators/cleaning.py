@@ -84,6 +84,20 @@ def parse_nav_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def dedup_keep_last(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """One row per ``keys``: the last row in ``order_by`` order.
+
+    Remaining ties are broken by the other columns' values, so the result
+    does not depend on file or partition order. An aggregate (``max`` of a
+    struct) rather than a ranking window, so rows sharing a hot key are
+    combined map-side.
+    """
+    others = [c for c in df.columns if c not in keys and c not in order_by]
+    best = F.max(F.struct(*[F.col(c) for c in [*order_by, *others]]))
+    picked = df.groupBy(*keys).agg(best.alias("_w"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in df.columns])
+
+
 def latest_per_day(
     valid: DataFrame, key: str, day: str, value: str, loaded_at: str
 ) -> DataFrame:

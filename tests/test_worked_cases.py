@@ -376,3 +376,13 @@ def test_exact_quantiles_match_numpy_interpolation(spark, accuracy):
     whole = exact_quantiles(df, "v", qs, accuracy=accuracy).first()
     allv = np.array([v for _, v in rows])
     assert whole.p50 == pytest.approx(float(np.quantile(allv, 0.5)), abs=1e-12)
+
+
+def test_dedup_keep_last(spark):
+    df = spark.createDataFrame(
+        [(1, "a", 1, 5.0), (1, "a", 3, 4.0), (1, "a", 3, 6.0), (1, "b", 2, 1.0), (2, "a", None, 9.0)],
+        "k bigint, d string, seq int, v double",
+    )
+    got = {(r.k, r.d): (r.seq, r.v) for r in cleaning.dedup_keep_last(df, ["k", "d"], ["seq"]).collect()}
+    assert got == {(1, "a"): (3, 6.0), (1, "b"): (2, 1.0), (2, "a"): (None, 9.0)}
+    assert cleaning.dedup_keep_last(df, ["k", "d"], ["seq"]).columns == ["k", "d", "seq", "v"]
