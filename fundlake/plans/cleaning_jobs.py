@@ -63,10 +63,12 @@ def upsert_nav_corrections(spark: SparkSession, data_dir: str, cut: str = DEFAUL
     raw_nav = common.raw(spark, data_dir, "nav_history")
     t = F.lit(cut).cast("timestamp")
     path = table_path(spark, "nav_store")
-    incremental.nav_state(raw_nav.where(F.col("ingested_at") < t)).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(path)
+    # Rows are clustered by bucket first, so each bucket folder gets one file.
+    base = incremental.nav_state(raw_nav.where(F.col("ingested_at") < t))
+    base.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
     stored = spark.read.parquet(path)
     merged = materialize(incremental.merge_nav_batch(stored, raw_nav.where(F.col("ingested_at") >= t)))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(path)
     return spark.read.parquet(path).select("amfi_code", "nav_date", "nav")
