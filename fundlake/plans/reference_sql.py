@@ -782,6 +782,15 @@ FROM ranked ORDER BY round(fund_score, 6) DESC, amfi_code
 """
 
 
+CATEGORY_INFLOW_MATRIX_SQL = f"""
+PIVOT (
+  SELECT category, strftime(m, '%Y-%m') AS month_label, net_inflow_crore
+  FROM (SELECT category, {_month('month')} AS m, net_inflow_crore FROM category_flows)
+  WHERE m IS NOT NULL)
+ON month_label USING max(net_inflow_crore) GROUP BY category ORDER BY category
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to its reference SQL."""
     out = {}
