@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import byte_bpe, exact_duplicates, mixing, quality, secrets, toxicity
+from fundlake.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, quality, secrets, toxicity
 from fundlake.llm.tables import held_out, read, training_sample
 
 
@@ -68,3 +68,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 80% of their word pairs; the smallest id of a group stays."""
+    groups = near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=2)
+    return groups.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
