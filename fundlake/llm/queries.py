@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, quality, secrets, toxicity
+from fundlake.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, quality, secrets, toxicity, vector_search
 from fundlake.llm.tables import held_out, read, training_sample
 
 
@@ -74,3 +74,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 80% of their word pairs; the smallest id of a group stays."""
     groups = near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=2)
     return groups.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest vectors of every vector whose id is divisible by 50."""
+    found = vector_search.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id")
