@@ -25,6 +25,11 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def source_key(source: str) -> Column:
+    """A text that is never null and sorts a null source after every name."""
+    return F.when(F.col(source).isNull(), "1").otherwise(F.concat(F.lit("0"), F.col(source).cast("string")))
+
+
 def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Words to take from each source: (source_key, source_size, target).
 
@@ -71,17 +76,15 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how often each document enters the mix.
 
-    Returns ``(<id_col>, size, source_size, target, copies)``, one row per
+    Returns ``(<id_col>, source_key, size, source_size, target, copies)``, one row per
     input row. Every document of a source is taken ``floor(rate)`` times; the
     rest of its target is filled by one more copy of documents in an order
     fixed by a hash of the id, then of the largest two that still fit. Reruns
     agree. Null is a source of its own; empty texts have size 0 and are taken
     ``floor(rate)`` times. An empty table gives no rows.
     """
-    # The prefix sorts null after every name and keeps it apart from the empty name.
-    key = F.when(F.col(source_col).isNull(), "1").otherwise(F.concat(F.lit("0"), F.col(source_col).cast("string")))
     sizes = materialize(
-        docs.select(F.col(id_col).alias("id"), key.alias("source_key"), word_count(text_col).alias("size")).withColumn(
+        docs.select(F.col(id_col).alias("id"), source_key(source_col).alias("source_key"), word_count(text_col).alias("size")).withColumn(
             "draw", F.xxhash64(F.col("id"), F.lit("mix"))
         )
     )
@@ -108,7 +111,7 @@ def mix_sources(
             "extra", F.coalesce(F.col("fits"), F.col("extra"))
         ).drop("fits")
     return drawn.select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies")
+        F.col("id").alias(id_col), "source_key", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies")
     )
 
 
@@ -118,3 +121,19 @@ def _largest_fitting(drawn: DataFrame) -> DataFrame:
     fitting = drawn.where("extra = 0 and size > 0").join(left, "source_key").where("size <= left")
     best = fitting.groupBy("source_key").agg(F.max(F.struct("size", "draw", "id")).alias("best"))
     return best.select("source_key", "best.id", "best.size", F.lit(1).alias("fits"))
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix itself: every row of ``docs`` repeated as often as it is taken, with all its columns."""
+    mix = mix_sources(docs, id_col, text_col, source_col).where("copies > 0")
+    # Rows that share id, source and size get the same number of copies.
+    mix = mix.groupBy(F.col(id_col).alias("_id"), F.col("source_key").alias("_key"), F.col("size").alias("_size")).agg(
+        F.max("copies").alias("_copies")
+    )
+    same = (
+        F.col(id_col).eqNullSafe(F.col("_id"))
+        & (source_key(source_col) == F.col("_key"))
+        & (word_count(text_col) == F.col("_size"))
+    )
+    taken = docs.join(mix, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return taken.select(*[docs[c] for c in docs.columns])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, quality, secrets, toxicity, vector_search
+from fundlake.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, pii, quality, secrets, sharding, toxicity, vector_search
 from fundlake.llm.tables import held_out, read, training_sample
 
 
@@ -80,3 +80,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five nearest vectors of every vector whose id is divisible by 50."""
     found = vector_search.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document into one of 16 shards of near-equal bytes, equal texts together."""
+    placed = sharding.shard_documents(read(spark, data_dir, "documents"), shards=16)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace personal data in every document by keyed surrogates.
+
+    The key comes from the session setting ``fundlake.pii.key``.
+    """
+    key = spark.conf.get("fundlake.pii.key", "fundlake")
+    docs = read(spark, data_dir, "documents").select("doc_id", pii.replace_pii("text", key).alias("r"))
+    return docs.select("doc_id", "r.text", "r.n_replaced")
