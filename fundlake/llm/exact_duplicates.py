@@ -64,8 +64,10 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Of rows that repeat both id and text, one stays.
     """
     groups = duplicate_groups(docs, id_col, text_col).where(F.col("keep_id").eqNullSafe(F.col(id_col)))
-    kept = groups.select(F.col(id_col).alias("_id"), F.col("digest").alias("_digest")).distinct()
-    rows = docs.withColumn("_digest", sha256(normalized(text_col)))
-    rows = rows.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (rows["_digest"] == kept["_digest"]), "left_semi")
-    one = Window.partitionBy(id_col, "_digest").orderBy(id_col)
-    return rows.withColumn("_copy", F.row_number().over(one)).where("_copy = 1").drop("_copy", "_digest")
+    kept = groups.select(F.col(id_col).alias("kept_id"), F.col("digest").alias("kept_digest")).distinct()
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).alias("id"), sha256(normalized(text_col)).alias("digest")
+    )
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    one = F.row_number().over(Window.partitionBy("id", "digest").orderBy("id"))
+    return rows.join(kept, same, "left_semi").withColumn("copy", one).where("copy = 1").select("row.*")

@@ -127,13 +127,17 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The mix itself: every row of ``docs`` repeated as often as it is taken, with all its columns."""
     mix = mix_sources(docs, id_col, text_col, source_col).where("copies > 0")
     # Rows that share id, source and size get the same number of copies.
-    mix = mix.groupBy(F.col(id_col).alias("_id"), F.col("source_key").alias("_key"), F.col("size").alias("_size")).agg(
-        F.max("copies").alias("_copies")
+    mix = mix.groupBy(F.col(id_col).alias("taken_id"), "source_key", "size").agg(F.max("copies").alias("copies"))
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.col(id_col).alias("id"),
+        source_key(source_col).alias("own_key"),
+        word_count(text_col).alias("own_size"),
     )
     same = (
-        F.col(id_col).eqNullSafe(F.col("_id"))
-        & (source_key(source_col) == F.col("_key"))
-        & (word_count(text_col) == F.col("_size"))
+        F.col("id").eqNullSafe(F.col("taken_id"))
+        & (F.col("own_key") == F.col("source_key"))
+        & (F.col("own_size") == F.col("size"))
     )
-    taken = docs.join(mix, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.select(*[docs[c] for c in docs.columns])
+    taken = rows.join(mix, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select("row.*")

@@ -16,7 +16,7 @@ from fundlake.llm.tables import held_out, read, training_sample
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier fitted on at most 1,500 labelled texts a class."""
     docs = read(spark, data_dir, "documents")
-    sample = training_sample(docs, read(spark, data_dir, "labels"), "quality", per_class=1500)
+    sample = training_sample(docs, read(spark, data_dir, "labels"), "quality", {0: 1500, 1: 1500})
     score = quality.quality_score("text", quality.train(sample))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
@@ -24,9 +24,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a network fitted on at most 600 labelled texts a class."""
+    """Score every document with a network fitted on a bounded sample of labelled texts."""
     docs = read(spark, data_dir, "documents")
-    sample = training_sample(docs, read(spark, data_dir, "labels"), "toxic", per_class=600)
+    sample = training_sample(docs, read(spark, data_dir, "labels"), "toxic", toxicity.SAMPLE)
     score = toxicity.toxicity_score("text", toxicity.train(sample))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int")

@@ -15,16 +15,17 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` labelled training texts of each class: (text, label).
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[int, int]) -> DataFrame:
+    """Labelled training texts, (text, label), at most ``most[value]`` for each label value.
 
     Documents are drawn by a hash of their id, so reruns agree. Only ids are
     sorted; texts are fetched for the drawn ids, whose number is bounded.
+    Held-out documents and null labels are never drawn.
     """
-    rows = labels.select(F.col("doc_id"), F.col(label).cast("int").alias("label"))
+    rows = labels.select(F.col("doc_id"), F.col(label).cast("int").alias("label")).distinct()
     rows = rows.where(~held_out(F.col("doc_id")))
     drawn = None
-    for value in (0, 1):
-        part = rows.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+    for value, bound in most.items():
+        part = rows.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
         drawn = part if drawn is None else drawn.union(part)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")

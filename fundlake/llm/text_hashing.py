@@ -108,10 +108,11 @@ def word_shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarra
     word = words.hashes(words.start, words.end)
     acc, whole = mix(word), np.ones(n, dtype=bool)
     for step in range(1, width):
+        left = max(n - step, 0)
         inside = np.zeros(n, dtype=bool)
-        inside[: n - step] = words.doc[step:] == words.doc[: n - step]
+        inside[:left] = words.doc[n - left :] == words.doc[:left]
         following = np.zeros(n, dtype=np.uint64)
-        following[: n - step] = word[step:]
+        following[:left] = word[n - left :]
         acc = np.where(inside, mix(acc * np.uint64(31) + following), acc)
         whole = inside
     first = np.concatenate(([True], words.doc[1:] != words.doc[:-1]))

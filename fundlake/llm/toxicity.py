@@ -23,6 +23,8 @@ WINDOW, STRIDE = 24, 18
 BUCKETS = 1 << 17
 SIZE = 8
 NGRAMS = (4, 5, 6)
+# Most texts to train on, by label: 2,000 in all, which fit on the driver.
+SAMPLE = {1: 500, 0: 1500}
 _LETTERS = (~SPACES).astype(np.uint8)
 _LETTERS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0
 
@@ -166,12 +168,13 @@ class WindowNetwork:
         return g
 
 
-def train(sample: DataFrame, epochs: int = 4, batch: int = 1024, rate: float = 0.02) -> WindowNetwork:
+def train(sample: DataFrame, epochs: int = 6, batch: int = 1024, rate: float = 0.02) -> WindowNetwork:
     """Fit the network on a bounded sample of (text, label) rows, on the driver.
 
     Labels mark whole texts, but toxicity sits in a few of their windows. In
-    the first half of the epochs all windows carry their text's label; after
-    that, a toxic text teaches only by its most toxic windows.
+    the first two epochs all windows carry their text's label; after that, a
+    toxic text teaches only by its most toxic windows, and a clean text by
+    those that the network does not yet clear.
     """
     rows = sorted((r.text or "", r.label) for r in sample.select("text", "label").toLocalIterator())
     network = WindowNetwork()
@@ -190,11 +193,12 @@ def train(sample: DataFrame, epochs: int = 4, batch: int = 1024, rate: float = 0
     rng, step = np.random.default_rng(5), 0
     for epoch in range(epochs):
         chosen = np.arange(len(index))
-        if epoch >= epochs // 2:
+        if epoch >= 2:
             logit = _window_logits(network, owner, bucket, index, n_words)
             best = np.full(len(texts), -np.inf)
             np.maximum.at(best, text_of, logit)
-            chosen = np.flatnonzero((label == 0) | (logit >= np.maximum(best[text_of] - 1.0, 0)) | (logit == best[text_of]))
+            most_toxic = (logit >= np.maximum(best[text_of] - 1.0, 0)) | (logit == best[text_of])
+            chosen = np.flatnonzero(np.where(label == 1, most_toxic, logit > -5))
         for part in np.array_split(rng.permutation(chosen), max(1, len(chosen) // batch)):
             used, local = np.unique(index[part], return_inverse=True)
             offset = int(used[0] == -1)
