@@ -27,8 +27,8 @@ PATTERN = (
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 # Bytes of distinct pieces per query, and tokens per decoding query; they bound a task's memory.
-ENCODE_BYTES = 2 << 20
-DECODE_TOKENS = 1 << 20
+ENCODE_BYTES = 1 << 19
+DECODE_TOKENS = 1 << 18
 
 ENCODE = """
 WITH RECURSIVE step AS (
@@ -66,8 +66,25 @@ def default_vocabulary(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-class Codec:
-    """DuckDB tables of a vocabulary: ranks of mergeable pairs, and token bytes."""
+def _database(name: str, rows: dict) -> duckdb.DuckDBPyConnection:
+    """An in-memory database with one table."""
+    db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+    db.register("loading", pa.table(rows))
+    db.execute(f"CREATE TABLE {name} AS FROM loading")
+    db.unregister("loading")
+    return db
+
+
+def _query(db: duckdb.DuckDBPyConnection, sql: str, positions: dict, **parameters) -> pa.ChunkedArray:
+    """The first column of a query over token-position rows."""
+    db.register("positions", pa.table(positions))
+    found = db.execute(sql, parameters or None).to_arrow_table().column(0)
+    db.unregister("positions")
+    return found
+
+
+class Encoder:
+    """A vocabulary's merge table: the rank at which two adjacent tokens merge."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.none = max(ranks.values()) + 1
@@ -79,21 +96,7 @@ class Codec:
                 if left is not None and right is not None:
                     pairs.append(left * self.none + right)
                     merged.append(rank)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        tables = {
-            "merges": pa.table({"pair": pa.array(pairs, pa.int64()), "merged": pa.array(merged, pa.int32())}),
-            "vocabulary": pa.table(
-                {"token": pa.array(ranks.values(), pa.int32()), "bytes": [t.decode("latin-1") for t in ranks]}
-            ),
-        }
-        for name, rows in tables.items():
-            self.db.register("loading", rows)
-            self.db.execute(f"CREATE TABLE {name} AS FROM loading")
-            self.db.unregister("loading")
-
-    def _query(self, sql: str, positions: dict, **parameters) -> pa.ChunkedArray:
-        self.db.register("positions", pa.table(positions))
-        return self.db.execute(sql, parameters or None).to_arrow_table().column(0)
+        self.db = _database("merges", {"pair": pa.array(pairs, pa.int64()), "merged": pa.array(merged, pa.int32())})
 
     def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
         """Token ids of each (non-empty) piece."""
@@ -107,7 +110,7 @@ class Codec:
             pair = token.astype(np.int64) * self.none + np.append(token[1:], 0)
             pair[np.append(piece[1:] != piece[:-1], True)] = -1
             positions = {"piece": piece, "position": np.arange(len(token)), "token": token, "pair": pair}
-            done.extend(self._query(ENCODE, positions, none=self.none).chunks)
+            done.extend(_query(self.db, ENCODE, positions, none=self.none).chunks)
             first = last
         return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
@@ -121,6 +124,14 @@ class Codec:
         bounds = ends[np.concatenate(([0], np.cumsum(counts)))]
         return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), ids.flatten().cast(pa.int32()))
 
+
+class Decoder:
+    """A vocabulary's token bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = pa.array(ranks.values(), pa.int32())
+        self.db = _database("vocabulary", {"token": tokens, "bytes": [t.decode("latin-1") for t in ranks]})
+
     def decode(self, texts: pa.ListArray) -> list[bytes]:
         """Bytes of each list of token ids."""
         lengths = texts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
@@ -130,7 +141,7 @@ class Codec:
         for first in range(0, len(tokens), DECODE_TOKENS):
             part = tokens[first : first + DECODE_TOKENS]
             text = np.searchsorted(ends, np.arange(first, first + len(part)), side="right")
-            content = self._query(DECODE, {"text": text, "position": np.arange(len(part)), "token": part})
+            content = _query(self.db, DECODE, {"text": text, "position": np.arange(len(part)), "token": part})
             for i, piece in zip(np.unique(text), content.to_pylist()):
                 out[i].append(piece.encode("latin-1"))
         return [b"".join(parts) for parts in out]
@@ -146,9 +157,9 @@ def encode(text: str | Column, vocabulary: str) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(ranks)
+        encoder = Encoder(ranks)
         for texts in batches:
-            yield codec.encode(texts)
+            yield encoder.encode(texts)
 
     text = F.col(text) if isinstance(text, str) else text
     return to_ids(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), 0))
@@ -160,8 +171,8 @@ def decode(ids: str | Column, vocabulary: str) -> Column:
 
     @F.arrow_udf(T.BinaryType())
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(ranks)
+        decoder = Decoder(ranks)
         for lists in batches:
-            yield pa.array(codec.decode(lists), pa.binary())
+            yield pa.array(decoder.decode(lists), pa.binary())
 
     return to_bytes(ids)

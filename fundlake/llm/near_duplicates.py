@@ -8,8 +8,11 @@ registers, corrected for equal values by chance, estimates their similarity;
 candidates that may reach the threshold are confirmed on their full sets.
 
 Groups of copies never expand into all pairs. Equal sets are merged first.
-Candidates are then compared with one leader per document, and only documents
-that are still in different groups are compared with each other.
+Candidates are then compared with one leader per document, then with the
+leaders of their other buckets. Only documents that are still in different
+groups are compared with each other, and only if they share one of their rarest
+shingles, as every pair above the threshold does: a passage that many documents
+quote does not make them candidates.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,8 +159,7 @@ def near_duplicate_groups(
     sets = sketched.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b", "n_shingles")
     sets = materialize(sets.agg(F.min("id").alias("rep"), F.first("bands").alias("bands")))
     buckets = sets.select("rep", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    shared = buckets.groupBy("band", "key").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    buckets = materialize(buckets.join(shared.drop("n"), ["band", "key"]))
+    buckets = materialize(_with_leaders(buckets))
     involved = buckets.select(F.col("rep").alias("id")).distinct()
     # An id may stand on several rows with different texts; the sketch's identity tells which text is meant.
     texts = rows.where("id is not null").join(involved, "id", "left_semi")
@@ -179,15 +181,21 @@ def near_duplicate_groups(
             pairs = pairs.join(known.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
         return materialize(pairs.where(_similar(shingle_words, percent)("text_a", "text_b")).select("a", "b"))
 
-    led = buckets.groupBy(F.col("rep").alias("a")).agg(F.min("leader").alias("b")).where("a != b")
+    def still_mixed(keyed: DataFrame, links: DataFrame) -> DataFrame:
+        """Rows (band, key, rep, ...) of keys whose documents are in several groups, with the group."""
+        groups = connected_components(links).withColumnRenamed("id", "rep")
+        keyed = keyed.join(groups, "rep", "left")
+        keyed = keyed.withColumn("group", F.coalesce("component_id", "rep")).drop("component_id")
+        mixed = keyed.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+        return materialize(keyed.join(mixed.where("low != high").select("band", "key"), ["band", "key"]))
+
+    led = buckets.groupBy("rep").agg(F.max(F.struct("fame", "leader")).getField("leader").alias("leader"))
+    led = led.where("rep != leader").select(F.col("rep").alias("a"), F.col("leader").alias("b"))
     links = confirmed(led)
-    for pairs_left in (_other_leaders, _across_groups):
-        groups = connected_components(links)
-        grouped = buckets.join(groups.withColumnRenamed("id", "rep"), "rep", "left")
-        grouped = grouped.withColumn("group", F.coalesce("component_id", "rep")).drop("component_id")
-        mixed = grouped.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        grouped = materialize(grouped.join(mixed.where("low != high").select("band", "key"), ["band", "key"]))
-        links = links.union(confirmed(pairs_left(grouped, percent)))
+    links = links.union(confirmed(_other_leaders(still_mixed(buckets, links))))
+    open_ = still_mixed(buckets, links).select(F.col("rep").alias("id")).distinct()
+    rare = _rarest_shingles(known.join(open_, "id", "left_semi"), shingle_words, percent)
+    links = links.union(confirmed(_across_groups(still_mixed(rare, links), percent)))
     groups = connected_components(links)
 
     # From representatives back to all documents, over the identity of their sets.
@@ -199,24 +207,71 @@ def near_duplicate_groups(
     return linked.select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"))
 
 
-def _other_leaders(grouped: DataFrame, percent: int) -> DataFrame:
+def _with_leaders(buckets: DataFrame) -> DataFrame:
+    """Buckets of several documents, each row with its bucket's leader and the leader's fame.
+
+    A document's fame is the number of documents in all its buckets. The
+    original of many altered copies shares more registers with each copy than
+    the copies do with each other, so it leads most of their buckets.
+    """
+    shared = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = buckets.join(shared, ["band", "key"])
+    fame = buckets.groupBy("rep").agg(F.sum("n").alias("fame"))
+    ranked = buckets.join(fame, "rep").groupBy("band", "key").agg(F.max(F.struct("fame", "rep")).alias("first"))
+    ranked = ranked.select("band", "key", "first.fame", F.col("first.rep").alias("leader"))
+    return buckets.drop("n").join(ranked, ["band", "key"])
+
+
+def _other_leaders(grouped: DataFrame) -> DataFrame:
     """Pairs of a document with its buckets' leaders from other groups."""
     leader = grouped.where("rep = leader").select("band", "key", F.col("group").alias("led"))
     pairs = grouped.join(leader, ["band", "key"]).where("group != led")
     return pairs.select(F.col("rep").alias("a"), F.col("leader").alias("b")).distinct()
 
 
+def _rarest_shingles(known: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Rows (band, key, rep, n_shingles, n_common) for the rarest shingles of each document.
+
+    With all shingles in one order, two sets above the threshold share one of
+    the first ``n - ceil(percent% of n) + 1`` of each. ``n_common`` counts a
+    document's shingles that any other document has.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def shingles(texts: pd.Series) -> pd.Series:
+        out = []
+        for _, run in chunks(texts):
+            doc, shingle = word_shingles(run, shingle_words)
+            out += np.split(shingle.view(np.int64), np.searchsorted(doc, np.arange(1, len(run))))
+        return pd.Series(out)
+
+    rows = materialize(known.select(F.col("id").alias("rep"), "n_shingles", F.explode(shingles("text")).alias("key")))
+    common = rows.groupBy("key").count()
+    order = F.row_number().over(Window.partitionBy("rep").orderBy("count", "key"))
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    rare = rows.join(common, "key").withColumn("order", order)
+    rare = rare.withColumn("n_common", F.count_if(F.col("count") > 1).over(Window.partitionBy("rep")))
+    rare = rare.where((F.col("order") <= first) & (F.col("count") > 1))
+    rare = rare.where(100 * F.col("n_common") >= percent * F.col("n_shingles"))
+    return materialize(rare.select(F.lit(0).alias("band"), "key", "rep", "n_shingles", "n_common"))
+
+
 def _across_groups(grouped: DataFrame, percent: int) -> DataFrame:
-    """All pairs of one bucket from different groups whose set sizes allow the similarity.
+    """All pairs of one key from different groups that may reach the similarity.
 
-    A bucket's largest group is never compared with itself: only the documents
+    A key's largest group is never compared with itself: only the documents
     outside it look for partners.
     """
     sizes = grouped.groupBy("band", "key", "group").count()
     main = sizes.groupBy("band", "key").agg(F.max(F.struct("count", "group")).getField("group").alias("main"))
     outside = grouped.join(main, ["band", "key"]).where("group != main")
-    outside = outside.select("band", "key", F.col("rep").alias("a"), F.col("group").alias("group_a"), F.col("n_shingles").alias("n_a"), "main")
+    outside = outside.select(
+        "band", "key", "main", F.col("rep").alias("a"), F.col("group").alias("group_a"),
+        F.col("n_shingles").alias("n_a"), F.col("n_common").alias("common_a"),
+    )
     pairs = outside.join(grouped, ["band", "key"])
     pairs = pairs.where((F.col("group") == F.col("main")) | (F.col("group") > F.col("group_a")))
-    pairs = pairs.where(100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles"))
+    # Two sets have no more in common than either shares with anyone, nor than the smaller one holds.
+    most = F.least("common_a", "n_common")
+    pairs = pairs.where(100 * most >= percent * (F.col("n_a") + F.col("n_shingles") - most))
     return pairs.select("a", F.col("rep").alias("b")).distinct()
