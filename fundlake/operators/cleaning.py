@@ -26,11 +26,6 @@ from fundlake.functions import (
 )
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Strip and lower-case column names (CSV headers arrive untidy)."""
-    return df.toDF(*[c.strip().lower() for c in df.columns])
-
-
 def coerce_dates(df: DataFrame, cols: list[str], formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> DataFrame:
     """Text columns to dates: the first declared format that parses wins, else NULL."""
     out = df
@@ -113,19 +108,15 @@ def fill_calendar(
     key: str = "amfi_code",
     day: str = "nav_date",
     carry: tuple[str, ...] = ("nav",),
-    max_gap_days: int | None = None,
 ) -> DataFrame:
     """One row per calendar day between each key's first and last day.
 
     Each observed row is expanded to cover the days up to (not including) the
     next observation, so values carry forward without limit and no join is
-    needed. Input must hold at most one row per (key, day). ``max_gap_days``
-    optionally stops a single mistyped date from generating a huge gap.
+    needed. Input must hold at most one row per (key, day).
     """
     w = Window.partitionBy(key).orderBy(day)
     until = F.coalesce(F.date_sub(F.col("_next_day"), 1), F.col(day))
-    if max_gap_days is not None:
-        until = F.least(until, F.date_add(F.col(day), max_gap_days - 1))
     return (
         df.withColumn("_next_day", F.lead(day).over(w))
         .select(

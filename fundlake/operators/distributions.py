@@ -20,7 +20,7 @@ from fundlake.operators.positions import exact_quantiles
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def return_summary(returns: DataFrame, tiebreak: tuple[str, ...] = ("amfi_code", "nav_date")) -> DataFrame:
+def return_summary(returns: DataFrame) -> DataFrame:
     """Count, mean, sample sd, min, interpolated quartiles and max of all returns."""
     r = F.col("daily_return")
     moments = returns.agg(
@@ -30,7 +30,7 @@ def return_summary(returns: DataFrame, tiebreak: tuple[str, ...] = ("amfi_code",
         F.min(r).alias("min_return"),
         F.max(r).alias("max_return"),
     )
-    quart = exact_quantiles(returns, "daily_return", QUARTILES, tiebreak_cols=tiebreak)
+    quart = exact_quantiles(returns, "daily_return", QUARTILES)
     q = quart.select(F.struct("p25", "p50", "p75")).scalar()
     return moments.select(
         "n", "mean", "sd", "min_return",
@@ -96,7 +96,8 @@ def return_density(
         )
     ).scalar()
     n, sd, lo, hi = stats["n"], stats["sd"], stats["lo"], stats["hi"]
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    # Equal returns have no spread and so no density.
+    h = F.nullif(sd * F.pow(n.cast("double"), F.lit(-0.2)), F.lit(0.0))
     step = (hi - lo) / (points - 1)
     delta = h / bins_per_bandwidth
     binned = (

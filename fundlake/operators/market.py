@@ -64,7 +64,7 @@ def amount_box_stats(tx: DataFrame, by: str = "age_group", whisker: float = 1.5)
     rows = tx.where(F.col(by).isNotNull()).select(by, F.col("amount_inr").cast("double").alias("amount"), "txn_ref")
     quart = materialize(
         exact_quantiles(
-            rows, "amount", {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols=[by], tiebreak_cols=["txn_ref"]
+            rows, "amount", {"q1": 0.25, "median": 0.5, "q3": 0.75}, group_cols=[by]
         ).withColumn("_iqr", F.col("q3") - F.col("q1"))
     )
     low = F.col("q1") - whisker * F.col("_iqr")

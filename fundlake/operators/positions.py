@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from fundlake.operators.joins import join_small
 from fundlake.runtime import materialize
 
+# Spark keeps a row's index within its partition in the id's lower bits, so a
+# partition must stay far below 2**33 rows, whatever the shuffle setting.
 _LOCAL_BITS = 33
+ROWS_PER_PARTITION = 20_000_000
 _MID = "_fl_mid"
 _PART = "_fl_part"
 _OFFSET = "_fl_offset"
@@ -43,7 +46,9 @@ def with_global_position(
     subset of a large table writes little more than the row ids.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_PER_PARTITION + 1
+    )
     columns = df.columns
     staged = (
         df.repartitionByRange(parts, *order_by)
@@ -145,7 +150,6 @@ def exact_quantiles(
     value_col: str,
     quantiles: dict[str, float],
     group_cols: Sequence[str] = (),
-    tiebreak_cols: Sequence[str] = (),
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Linearly interpolated quantiles, per group, without sorting all values.
@@ -156,8 +160,7 @@ def exact_quantiles(
     aggregation then counts the values below each bracket and the copies of
     each distinct value inside it, and only those few distinct values are
     ranked. Every step is a partial aggregate, so a dominant group or a
-    heavily repeated value costs no more than any other. ``tiebreak_cols``
-    is accepted for interface compatibility; ties need no order here.
+    heavily repeated value costs no more than any other.
     """
     groups = list(group_cols)
     base = df.select(*groups, F.col(value_col).cast("double").alias("_v")).where(

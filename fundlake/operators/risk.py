@@ -96,13 +96,6 @@ def risk_metrics(
     )
 
 
-def max_drawdown(nav: DataFrame) -> DataFrame:
-    """Maximum drawdown (percent) per fund from :func:`drawdown_series`."""
-    return drawdown_series(nav).groupBy("amfi_code").agg(
-        (F.min("drawdown") * 100).alias("max_drawdown_pct")
-    )
-
-
 def regression_stats(
     pairs: DataFrame,
     keys: list[str],

@@ -35,13 +35,14 @@ def fund_scorecard(perf: DataFrame, weights=SCORE_WEIGHTS, key: str = "amfi_code
     """Weighted percentile-rank score (0-100) of every row, best first.
 
     A metric's rank is the average 1-based position of its ties divided by
-    the number of non-NULL values; a NULL metric counts as rank 0.5.
+    the number of non-NULL values; a NULL metric has rank 0.5.
     """
     metrics = {rank: (col, asc) for col, rank, _, asc in weights}
     ranked = percentile_ranks(perf, key, metrics)
+    ranked = ranked.withColumns({rank: F.coalesce(rank, F.lit(MISSING_RANK)) for rank in metrics})
     score = None
     for _, rank, weight, _ in weights:
-        term = F.lit(weight) * F.coalesce(F.col(rank), F.lit(MISSING_RANK))
+        term = F.lit(weight) * F.col(rank)
         score = term if score is None else score + term
     return ranked.withColumn("fund_score", score * 100)
 

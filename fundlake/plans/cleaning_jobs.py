@@ -6,40 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators import cleaning
 from fundlake.plans import common
-from fundlake.runtime import table_path
+from fundlake.runtime import source_scoped_path
 from fundlake.sources.export import export_by_key, read_export
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = table_path(spark, name)
+def _store(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFrame:
+    path = source_scoped_path(spark, name, data_dir)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def clean_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, deduplicated, calendar-filled NAV; stored as ``clean_nav``."""
-    return _store(spark, common.clean_nav(spark, data_dir), "clean_nav")
+    return _store(spark, common.clean_nav(spark, data_dir), "clean_nav", data_dir)
 
 
 def nav_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw NAV rows the cleaner set aside, with the reason; stored as ``nav_rejects``."""
     rejects = cleaning.nav_rejects(common.raw(spark, data_dir, "nav_history"))
-    return _store(spark, rejects, "nav_rejects")
+    return _store(spark, rejects, "nav_rejects", data_dir)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, standardised transactions; stored as ``clean_transactions``."""
-    return _store(spark, common.clean_transactions(spark, data_dir), "clean_transactions")
+    return _store(spark, common.clean_transactions(spark, data_dir), "clean_transactions", data_dir)
 
 
 def clean_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired scheme performance; stored as ``clean_performance``."""
-    return _store(spark, common.clean_performance(spark, data_dir), "clean_performance")
+    return _store(spark, common.clean_performance(spark, data_dir), "clean_performance", data_dir)
 
 
 def export_nav_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned NAV as headered CSV, one subfolder per scheme, read back."""
-    path = table_path(spark, "nav_by_scheme")
+    path = source_scoped_path(spark, "nav_by_scheme", data_dir)
     export_by_key(common.clean_nav(spark, data_dir), path, "amfi_code", mode="overwrite")
     back = read_export(spark, path, "nav_date date, nav double, amfi_code bigint")
     return back.select("amfi_code", "nav_date", "nav")
@@ -62,13 +62,14 @@ def upsert_nav_corrections(spark: SparkSession, data_dir: str, cut: str = DEFAUL
 
     raw_nav = common.raw(spark, data_dir, "nav_history")
     t = F.lit(cut).cast("timestamp")
-    path = table_path(spark, "nav_store")
+    path = source_scoped_path(spark, "nav_store", data_dir)
     # Rows are clustered by bucket first, so each bucket folder gets one file.
     base = incremental.nav_state(raw_nav.where(F.col("ingested_at") < t))
     base.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    stored = spark.read.parquet(path)
+    # The declared schema also reads a store without rows, when the cut precedes all loads.
+    stored = spark.read.schema(base.schema).parquet(path)
     merged = materialize(incremental.merge_nav_batch(stored, raw_nav.where(F.col("ingested_at") >= t)))
     merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket"
     ).parquet(path)
-    return spark.read.parquet(path).select("amfi_code", "nav_date", "nav")
+    return spark.read.schema(base.schema).parquet(path).select("amfi_code", "nav_date", "nav")

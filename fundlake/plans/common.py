@@ -15,8 +15,12 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def clean_nav(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_nav_history(raw(spark, data_dir, "nav_history"))
+def clean_nav(spark: SparkSession, data_dir: str, funds: DataFrame | None = None) -> DataFrame:
+    """Cleaned NAV, of a short list of ``funds`` if given, which are chosen before any cleaning."""
+    nav = raw(spark, data_dir, "nav_history")
+    if funds is not None:
+        nav = nav.join(F.broadcast(funds.select("amfi_code")), "amfi_code", "left_semi")
+    return cleaning.clean_nav_history(nav)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +31,8 @@ def clean_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_performance(raw(spark, data_dir, "scheme_performance"))
 
 
-def fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_returns(clean_nav(spark, data_dir))
+def fund_returns(spark: SparkSession, data_dir: str, funds: DataFrame | None = None) -> DataFrame:
+    return daily_returns(clean_nav(spark, data_dir, funds))
 
 
 def dim_fund(spark: SparkSession, data_dir: str) -> DataFrame:

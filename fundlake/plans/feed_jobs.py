@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import cleaning, quality
 from fundlake.plans import common
-from fundlake.runtime import table_path
+from fundlake.runtime import source_scoped_path
 from fundlake.schemas import RAW_TABLES
 from fundlake.sources import feeds, profile
 
@@ -25,7 +25,7 @@ def feed_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_nav_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed feed rows, stored as ``feed_nav``; failures are in :func:`feed_fetch_report`."""
     rows = feeds.feed_elements(common.raw(spark, data_dir, "nav_feeds"))
-    path = table_path(spark, "feed_nav")
+    path = source_scoped_path(spark, "feed_nav", data_dir)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -43,7 +43,7 @@ def clean_feed_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned feed prices, stored in the cleaned-NAV layout as ``clean_feed_nav``."""
     elements = feeds.feed_elements(common.raw(spark, data_dir, "nav_feeds"))
     cleaned = clean_feed_nav_rows(elements)
-    path = table_path(spark, "clean_feed_nav")
+    path = source_scoped_path(spark, "clean_feed_nav", data_dir)
     cleaned.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.operators import market
 from fundlake.plans import common
+from fundlake.runtime import input_path
 
 
 def aum_by_house_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def sector_top_with_others(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of the registry's descriptive attributes."""
-    return market.dimension_values(common.raw(spark, data_dir, "fund_master"))
+    # The file's own columns decide which attributes there are.
+    return market.dimension_values(spark.read.parquet(input_path(data_dir, "fund_master")))
 
 
 def approx_monthly_investors(spark: SparkSession, data_dir: str) -> DataFrame:

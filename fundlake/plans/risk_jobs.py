@@ -9,7 +9,7 @@ from fundlake.functions import clamp, strip_text
 from fundlake.operators import benchmark, distributions, risk, scoring, timeseries
 from fundlake.operators.joins import join_small
 from fundlake.plans import common
-from fundlake.runtime import table_path
+from fundlake.runtime import source_scoped_path
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,22 +87,20 @@ def alpha_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression of each fund on each index; stored as ``alpha_beta``."""
     pairs = align_returns(spark, data_dir)
     result = risk.regression_stats(pairs, ["amfi_code", "index_name"])
-    path = table_path(spark, "alpha_beta")
+    path = source_scoped_path(spark, "alpha_beta", data_dir)
     result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _pooled_pairs(spark: SparkSession, data_dir: str, pattern: str, label: str) -> DataFrame:
+def _pooled_pairs(spark: SparkSession, data_dir: str, pattern: str, label: str, funds: DataFrame | None = None) -> DataFrame:
     idx = benchmark.pooled_series_returns(common.raw(spark, data_dir, "index_levels"), pattern, label)
-    return benchmark.align_returns(common.fund_returns(spark, data_dir), idx)
+    return benchmark.align_returns(common.fund_returns(spark, data_dir, funds), idx)
 
 
 def tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracking error of the five best-scored funds against the Nifty 100."""
     top = common.top_five(spark, data_dir)
-    pairs = _pooled_pairs(spark, data_dir, "Nifty 100", "Nifty 100")
-    chosen = pairs.join(F.broadcast(top.select("amfi_code")), "amfi_code", "left_semi")
-    te = risk.tracking_error(chosen)
+    te = risk.tracking_error(_pooled_pairs(spark, data_dir, "Nifty 100", "Nifty 100", top))
     return te.join(F.broadcast(top), "amfi_code").select("amfi_code", "scheme_name", "tracking_error_pct")
 
 
@@ -149,7 +147,7 @@ def fund_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "sharpe_ratio", "sortino_ratio", "max_drawdown_pct", "alpha_pct", "beta",
         )
     )
-    path = table_path(spark, "fund_risk_report")
+    path = source_scoped_path(spark, "fund_risk_report", data_dir)
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

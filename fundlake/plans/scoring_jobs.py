@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import benchmark, correlation, scoring, timeseries
 from fundlake.plans import common
-from fundlake.runtime import materialize, table_path
+from fundlake.runtime import materialize, source_scoped_path
 
 SCORECARD_COLUMNS = [
     "amfi_code", "scheme_name", "fund_house", "category",
@@ -18,7 +18,7 @@ SCORECARD_COLUMNS = [
 def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile-rank score of every scheme, best first; stored as ``fund_scorecard``."""
     card = common.scorecard(spark, data_dir).select(*SCORECARD_COLUMNS)
-    path = table_path(spark, "fund_scorecard")
+    path = source_scoped_path(spark, "fund_scorecard", data_dir)
     card.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     return stored.orderBy(*scoring.score_order(stored))
@@ -27,7 +27,7 @@ def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_fund_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled NAV of the five best-scored funds with their scheme names."""
     top = common.top_five(spark, data_dir)
-    nav = common.clean_nav(spark, data_dir)
+    nav = common.clean_nav(spark, data_dir, top)
     return nav.join(F.broadcast(top), "amfi_code").select("amfi_code", "scheme_name", "nav_date", "nav")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import reports, warehouse
 from fundlake.plans import common
-from fundlake.runtime import table_path
+from fundlake.runtime import source_scoped_path
 
 
 def build_dim_fund(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,9 @@ def build_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the four warehouse tables and report rows written per table."""
-    # load_warehouse checks the dimension itself before writing.
-    wh = common.warehouse_tables(spark, data_dir, validate=False)
-    return warehouse.load_warehouse(spark, wh, table_path(spark, "warehouse"))
+    # The dimension is checked before the facts, as numbering them writes to storage.
+    wh = common.warehouse_tables(spark, data_dir, validate=True)
+    return warehouse.load_warehouse(spark, wh, source_scoped_path(spark, "warehouse", data_dir))
 
 
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

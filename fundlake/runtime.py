@@ -113,15 +113,12 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/fundlake/{application_id(spark)}"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
-
-
 def source_scoped_path(spark: SparkSession, name: str, source: str) -> str:
     """A table path private to one input location.
 
-    Streams keep progress next to their sink; scoping both by the source
-    keeps a stream over one input from resuming another input's progress.
+    A job on another input leaves the tables of this one readable. Streams
+    keep progress next to their sink, so a stream over one input never resumes
+    another input's progress.
     """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{name}/{digest}"

@@ -70,21 +70,3 @@ RAW_SCHEMAS: dict[str, str] = {
 }
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
-
-# Output layouts of the cleaned and warehouse tables.
-CLEAN_NAV = _schema("amfi_code bigint, nav_date date, nav double")
-CLEAN_TRANSACTIONS = _schema(
-    "txn_ref bigint, amfi_code bigint, investor_id bigint, transaction_date date, "
-    "transaction_type string, amount_inr decimal(18,2), kyc_status string, state string, "
-    "city_tier string, age_group string, gender string, ingested_at timestamp"
-)
-DIM_FUND = _schema("amfi_code bigint, fund_house string, category string, sub_category string")
-FACT_NAV = _schema("nav_id bigint, amfi_code bigint, nav_date date, nav double")
-FACT_TRANSACTIONS = _schema(
-    "transaction_id bigint, amfi_code bigint, transaction_date date, transaction_type string, "
-    "amount_inr decimal(18,2), kyc_status string, state string"
-)
-FACT_PERFORMANCE = _schema(
-    "performance_id bigint, amfi_code bigint, return_1yr_pct double, return_3yr_pct double, "
-    "return_5yr_pct double, aum_crore double, expense_ratio double"
-)

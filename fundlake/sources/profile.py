@@ -32,35 +32,22 @@ def profile_table(
         else:
             df = spark.read.parquet(path)
         fields = df.schema.fields
+        # A part that cannot be read shows only when its rows are.
+        row_count, picked = df.count(), df.limit(samples).select(F.array(*_as_text(fields)).alias("v")).collect()
     except Exception:
         return _unreadable(spark, name)
-    meta = spark.createDataFrame(
-        [(name, f.name, i + 1, f.dataType.simpleString(), len(fields)) for i, f in enumerate(fields)],
-        "table_name string, column_name string, position int, data_type string, column_count int",
-    )
-    picked = df.limit(samples).select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i + 1).alias("position"), F.col(f"`{f.name}`").cast("string").alias("v"))
-                    for i, f in enumerate(fields)
-                ]
-            )
-        ).alias("s")
-    )
-    sampled = picked.groupBy(F.col("s.position").alias("position")).agg(
-        F.collect_list("s.v").alias("sample_values")
-    )
-    rows = df.agg(F.count(F.lit(1)).alias("_rows")).select("_rows").scalar()
-    return meta.join(sampled, "position", "left").select(
-        "table_name",
-        "column_name",
-        "position",
-        "data_type",
-        rows.alias("row_count"),
-        "column_count",
-        F.coalesce("sample_values", F.array().cast("array<string>")).alias("sample_values"),
-    )
+    return spark.createDataFrame(
+        [
+            (name, f.name, i + 1, f.dataType.simpleString(), row_count, len(fields),
+             [row.v[i] for row in picked if row.v[i] is not None])
+            for i, f in enumerate(fields)
+        ],
+        PROFILE_SCHEMA,
+    )
+
+
+def _as_text(fields) -> list:
+    return [F.col(f"`{f.name}`").cast("string") for f in fields]
 
 
 def profile_tables(

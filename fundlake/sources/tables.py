@@ -1,7 +1,7 @@
 """Typed scans of the input tables.
 
 Parquet inputs are read with the declared schema, so column pruning and
-filter pushdown reach the scan and a changed file layout fails loudly. CSV
+filter pushdown reach the scan; a missing column is an error. CSV
 inputs are read as text, their headers normalised, and then conformed to a
 declared schema by name with non-throwing casts.
 """
@@ -16,29 +16,18 @@ from fundlake.runtime import input_path
 from fundlake.schemas import RAW_SCHEMAS, struct_type
 
 
-SPREAD_CONF = "fundlake.read.spreadSmallScans"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
 
-    A file written as a single row group is one input split, so everything
-    before the first shuffle would run in one task. When a scan has fewer
-    splits than the session's parallelism, its rows are spread round-robin
-    first (``fundlake.read.spreadSmallScans``, on by default). Large inputs
-    have many splits and are read as they are.
+    A declared column that the files lack is an error that names it; Spark
+    alone would read it as NULL. Other columns of the files are left out.
     """
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(input_path(data_dir, name))
-    if spark.conf.get(SPREAD_CONF, "true") == "true":
-        try:
-            parallelism = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without RDD access (Spark Connect) read as they are.
-            return df
-        if splits < parallelism:
-            df = df.repartition(parallelism)
-    return df
+    path = input_path(data_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    missing = [c for c in struct_type(RAW_SCHEMAS[name]).fieldNames() if c not in present]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}: {path}")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 def conform_schema(

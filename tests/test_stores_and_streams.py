@@ -75,7 +75,7 @@ def test_latest_nav_stream_restart_matches_batch(spark, small):
     assert_same_rows(spark_rows(got.select("amfi_code", "nav_date", "nav")), spark_rows(expected.select("amfi_code", "nav_date", "nav")))
 
 
-@pytest.mark.parametrize("cut", ["2021-06-01T00:00:00Z", "2025-07-01T00:00:00Z", "2025-12-20T00:00:00+05:30"])
+@pytest.mark.parametrize("cut", ["2001-01-01T00:00:00Z", "2021-06-01T00:00:00Z", "2025-07-01T00:00:00Z", "2025-12-20T00:00:00+05:30"])
 def test_upsert_equals_full_rebuild(spark, small, cut):
     got = cleaning_jobs.upsert_nav_corrections(spark, small, cut=cut)
     assert_same_rows(spark_rows(got), spark_rows(common.clean_nav(spark, small)))
@@ -84,9 +84,9 @@ def test_upsert_equals_full_rebuild(spark, small, cut):
 def test_export_round_trip(spark, small):
     back = cleaning_jobs.export_nav_by_scheme(spark, small)
     assert_same_rows(spark_rows(back), spark_rows(common.clean_nav(spark, small)))
-    from fundlake.runtime import table_path
+    from fundlake.runtime import source_scoped_path
 
-    folders = glob.glob(os.path.join(table_path(spark, "nav_by_scheme"), "amfi_code=*"))
+    folders = glob.glob(os.path.join(source_scoped_path(spark, "nav_by_scheme", small), "amfi_code=*"))
     codes = common.clean_nav(spark, small).select("amfi_code").distinct().count()
     assert len(folders) == codes
     first_file = sorted(glob.glob(os.path.join(folders[0], "*.csv")))[0]

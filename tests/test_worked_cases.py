@@ -196,7 +196,7 @@ def test_panel_and_growth(spark):
 
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(float(x), i) for i, x in enumerate([1, 2, 3, 4])], "v double, i int")
-    q = exact_quantiles(df, "v", {"a": 0.25, "b": 0.5, "c": 0.75}, tiebreak_cols=["i"]).first()
+    q = exact_quantiles(df, "v", {"a": 0.25, "b": 0.5, "c": 0.75}).first()
     assert (q.a, q.b, q.c) == (1.75, 2.5, 3.25)
 
 
