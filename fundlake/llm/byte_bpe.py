@@ -27,8 +27,8 @@ PATTERN = (
     r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 )
 # Bytes of distinct pieces per query, and tokens per decoding query; they bound a task's memory.
-ENCODE_BYTES = 1 << 19
-DECODE_TOKENS = 1 << 18
+ENCODE_BYTES = 1 << 18
+DECODE_TOKENS = 1 << 17
 
 ENCODE = """
 WITH RECURSIVE step AS (
@@ -68,7 +68,7 @@ def default_vocabulary(folder: str | None = None) -> str:
 
 def _database(name: str, rows: dict) -> duckdb.DuckDBPyConnection:
     """An in-memory database with one table."""
-    db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+    db = duckdb.connect(config={"threads": 1, "memory_limit": "128MB"})
     db.register("loading", pa.table(rows))
     db.execute(f"CREATE TABLE {name} AS FROM loading")
     db.unregister("loading")
@@ -78,7 +78,7 @@ def _database(name: str, rows: dict) -> duckdb.DuckDBPyConnection:
 def _query(db: duckdb.DuckDBPyConnection, sql: str, positions: dict, **parameters) -> pa.ChunkedArray:
     """The first column of a query over token-position rows."""
     db.register("positions", pa.table(positions))
-    found = db.execute(sql, parameters or None).to_arrow_table().column(0)
+    found = db.sql(sql, params=parameters or None).to_arrow_table().column(0)
     db.unregister("positions")
     return found
 
@@ -118,11 +118,16 @@ class Encoder:
         """Token ids of texts given as lists of pieces; equal pieces are encoded once."""
         pieces = texts.flatten().dictionary_encode()
         encoded = self.encode_pieces(pieces.dictionary.cast(pa.string()))
-        ids = encoded.take(pieces.indices)
-        ends = np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
         counts = texts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        bounds = ends[np.concatenate(([0], np.cumsum(counts)))]
-        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), ids.flatten().cast(pa.int32()))
+        bounds, done = np.concatenate(([0], np.cumsum(counts))), []
+        # Few texts at a time: ids of all pieces of a batch would take several times its size.
+        for first in range(0, len(texts), 256):
+            own = bounds[first : first + 257]
+            ids = encoded.take(pieces.indices.slice(own[0], own[-1] - own[0]))
+            ends = np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))))
+            offsets = pa.array(ends[own - own[0]].astype(np.int32))
+            done.append(pa.ListArray.from_arrays(offsets, ids.flatten().cast(pa.int32())))
+        return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
 
 class Decoder:
