@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.cleaning import parse_nav_rows, valid_price
+
 
 def delivered_feed_codes(feeds: DataFrame) -> DataFrame:
     """Distinct requested codes of successful (HTTP 200) documents with data."""
@@ -45,3 +47,15 @@ def coverage_report(master: DataFrame, feed_codes: DataFrame) -> DataFrame:
         F.count_if(in_f & ~in_m).cast("long").alias("orphan"),
     )
     return counts.withColumn("verdict", F.when(F.col("missing") > 0, "FAIL").otherwise("PASS"))
+
+
+def nav_gap_report(raw: DataFrame, max_days: int = 3) -> DataFrame:
+    """Gaps of more than ``max_days`` days between a fund's consecutive valid price dates.
+
+    ``fill_days`` is the number of rows the calendar fill will add in the gap.
+    """
+    priced = parse_nav_rows(raw).where(F.col("nav_day").isNotNull() & valid_price("nav"))
+    days = priced.select("amfi_code", F.col("nav_day").alias("gap_start")).distinct()
+    following = F.lead("gap_start").over(Window.partitionBy("amfi_code").orderBy("gap_start"))
+    gaps = days.withColumn("gap_end", following).withColumn("gap_days", F.date_diff("gap_end", "gap_start"))
+    return gaps.where(F.col("gap_days") > max_days).withColumn("fill_days", F.col("gap_days") - 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.operators import cleaning
+from fundlake.operators import cleaning, quality
 from fundlake.plans import common
 from fundlake.runtime import source_scoped_path
 from fundlake.sources.export import export_by_key, read_export
@@ -27,6 +27,11 @@ def nav_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, rejects, "nav_rejects", data_dir)
 
 
+def nav_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than three days between a fund's prices, to size the calendar fill."""
+    return quality.nav_gap_report(common.raw(spark, data_dir, "nav_history"))
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, standardised transactions; stored as ``clean_transactions``."""
     return _store(spark, common.clean_transactions(spark, data_dir), "clean_transactions", data_dir)

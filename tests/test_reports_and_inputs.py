@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from fundlake.operators import reports
+from fundlake.operators import cleaning, quality, reports
 from fundlake.operators.distributions import return_density
 from fundlake.operators.warehouse import ConstraintViolation
 from fundlake.plans import cleaning_jobs, market_jobs, warehouse_jobs
@@ -131,3 +131,13 @@ def test_a_second_input_leaves_the_first_result_readable(spark):
 def test_equal_returns_have_no_density(spark):
     returns = spark.createDataFrame([(1, 0.5), (1, 0.5)], "amfi_code long, daily_return double")
     assert {r[-1] for r in rows(return_density(returns))} <= {None, 0.0}
+
+
+def test_gap_report_sizes_the_calendar_fill(spark):
+    raw = read_table(spark, os.path.join(data_root(), "odd"), "nav_history")
+    gaps = quality.nav_gap_report(raw, max_days=1).agg({"fill_days": "sum"}).first()[0]
+    assert gaps + cleaning.nav_winners(raw).count() == cleaning.clean_nav_history(raw).count()
+    march = spark.createDataFrame(
+        [(1, f"2025-03-0{d}", 1.0, None) for d in (1, 2, 2, 8)], "amfi_code long, nav_date string, nav double, ingested_at timestamp"
+    )
+    assert rows(quality.nav_gap_report(march)) == [(1, dt.date(2025, 3, 2), dt.date(2025, 3, 8), 6, 5)]
