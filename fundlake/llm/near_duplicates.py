@@ -107,7 +107,7 @@ def _may_match(threshold: float):
         if len(a) == 0:
             return pd.Series([], dtype=bool)
         shift = np.arange(ROWS) * REGISTER_BITS
-        unpack = lambda x: (np.stack(x.to_numpy())[:, :, None] >> shift) & (2**REGISTER_BITS - 1)
+        unpack = lambda x: (np.stack(x.to_numpy())[:, :, None] >> shift) & (2**REGISTER_BITS - 1)
         equal = (unpack(a) == unpack(b)).mean(axis=(1, 2))
         estimate = (equal - COLLISION) / (1 - COLLISION)
         # A set with fewer shingles than registers gives fewer independent ones.
@@ -268,7 +268,7 @@ def _across_groups(grouped: DataFrame, percent: int) -> DataFrame:
     outside = outside.select(
         "band", "key", "main", F.col("rep").alias("a"), F.col("group").alias("group_a"),
         F.col("n_shingles").alias("n_a"), F.col("n_common").alias("common_a"),
-    )
+    )
     pairs = outside.join(grouped, ["band", "key"])
     pairs = pairs.where((F.col("group") == F.col("main")) | (F.col("group") > F.col("group_a")))
     # Two sets have no more in common than either shares with anyone, nor than the smaller one holds.

@@ -135,7 +135,7 @@ class Surrogates:
     def card(self, value: str) -> str:
         """Keeps grouping, the issuer's first digit, and whether the check digit is valid."""
         valid = _luhn(re.sub(r"\D", "", value))
-        check = lambda rest: _luhn(re.sub(r"\D", "", value[0] + rest)) == valid
+        check = lambda rest: _luhn(re.sub(r"\D", "", value[0] + rest)) == valid
         return value[0] + permute_text(self.key, "card" + value[0], value[1:], check)
 
     def phone(self, value: str) -> str:

@@ -88,7 +88,7 @@ class WindowNetwork:
             return (rng.standard_normal(shape) * scale).astype(np.float32)
 
         self.p = {"embed": normal(BUCKETS, SIZE, scale=0.01), "attend": normal(2 * SIZE, scale=0.1),
-                  "out": normal(2 * SIZE, scale=0.3), "bias": np.zeros(1, np.float32)}
+                  "out": normal(2 * SIZE, scale=0.3), "bias": np.zeros(1, np.float32)}
         for way in ("ahead", "back"):
             self.p[f"{way}_in"] = normal(SIZE, 3 * SIZE, scale=SIZE**-0.5)
             self.p[f"{way}_state"] = normal(SIZE, 3 * SIZE, scale=SIZE**-0.5)

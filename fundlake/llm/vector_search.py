@@ -192,6 +192,6 @@ def nearest_neighbours(
         .cogroup(spread(asked, "asked", "stored").groupBy(*keys))
         .applyInPandas(rank, "query_id long, id long, score double")
         .groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    )
+    )
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return near.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -22,7 +22,7 @@ def table(spark, rows):
 ODD_TEXTS = [
     (5, "a  b"), (3, "a\tb"), (9, "a b"), (9, "a b"), (4, None), (6, ""), (7, " "), (8, "A b"),
     (None, "no id"), (None, "no id"), (10, "no id"), (11, "x " * 60_000), (12, "x\n" * 60_000), (13, "é b"),
-]
+]
 
 
 @pytest.mark.parametrize("digest", [exact_duplicates.sha256, lambda c: (F.length(c) % 2).cast("string")])
