@@ -43,7 +43,7 @@ def profile_table(
             for i, f in enumerate(fields)
         ],
         PROFILE_SCHEMA,
-    )
+    )
 
 
 def _as_text(fields) -> list:

@@ -33,7 +33,7 @@ def facts(spark):
     values = [
         (1, 1, "SIP", "5000000.00", "KA"), (2, 1, "Redemption", "9000000.00", "KA"), (3, 2, "Lumpsum", "7000000.00", None),
         (4, 3, "SIP", "7000000.00", "MH"), (5, 4, "SIP", "4999999.99", "MH"), (6, 9, "SIP", "8000000.00", "MH"),
-    ]
+    ]
     return spark.createDataFrame(
         [(i, c, t, Decimal(a), s) for i, c, t, a, s in values],
         "transaction_id long, amfi_code long, transaction_type string, amount_inr decimal(18,2), state string",
