@@ -230,11 +230,11 @@ def _other_leaders(grouped: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(known: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Rows (band, key, rep, n_shingles, n_common) for the rarest shingles of each document.
+    """Rows (band, key, rep, n_shingles, n_left) for the rarest shingles of each document.
 
     With all shingles in one order, two sets above the threshold share one of
-    the first ``n - ceil(percent% of n) + 1`` of each. ``n_common`` counts a
-    document's shingles that any other document has.
+    the first ``n - ceil(percent% of n) + 1`` of each. ``n_left`` counts a
+    document's shingles from this one on.
     """
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -250,10 +250,9 @@ def _rarest_shingles(known: DataFrame, shingle_words: int, percent: int) -> Data
     order = F.row_number().over(Window.partitionBy("rep").orderBy("count", "key"))
     first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
     rare = rows.join(common, "key").withColumn("order", order)
-    rare = rare.withColumn("n_common", F.count_if(F.col("count") > 1).over(Window.partitionBy("rep")))
     rare = rare.where((F.col("order") <= first) & (F.col("count") > 1))
-    rare = rare.where(100 * F.col("n_common") >= percent * F.col("n_shingles"))
-    return materialize(rare.select(F.lit(0).alias("band"), "key", "rep", "n_shingles", "n_common"))
+    left = (F.col("n_shingles") - F.col("order") + 1).alias("n_left")
+    return materialize(rare.select(F.lit(0).alias("band"), "key", "rep", "n_shingles", left))
 
 
 def _across_groups(grouped: DataFrame, percent: int) -> DataFrame:
@@ -267,11 +266,12 @@ def _across_groups(grouped: DataFrame, percent: int) -> DataFrame:
     outside = grouped.join(main, ["band", "key"]).where("group != main")
     outside = outside.select(
         "band", "key", "main", F.col("rep").alias("a"), F.col("group").alias("group_a"),
-        F.col("n_shingles").alias("n_a"), F.col("n_common").alias("common_a"),
+        F.col("n_shingles").alias("n_a"), F.col("n_left").alias("left_a"),
     )
     pairs = outside.join(grouped, ["band", "key"])
     pairs = pairs.where((F.col("group") == F.col("main")) | (F.col("group") > F.col("group_a")))
-    # Two sets have no more in common than either shares with anyone, nor than the smaller one holds.
-    most = F.least("common_a", "n_common")
+    # The rarest shingle that two sets share has all others that they share after it. Where
+    # too few are left, either a rarer one makes the pair or the sets are not similar.
+    most = F.least("left_a", "n_left")
     pairs = pairs.where(100 * most >= percent * (F.col("n_a") + F.col("n_shingles") - most))
     return pairs.select("a", F.col("rep").alias("b")).distinct()
