@@ -44,10 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
     vocabulary = byte_bpe.default_vocabulary()
-    tokens = docs.select("doc_id", "source", "text", byte_bpe.encode("text", vocabulary).alias("ids"))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    intact = byte_bpe.decode("ids", vocabulary) == text
-    return tokens.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", intact.alias("intact"))
+    tokens = docs.select("doc_id", "source", "text", byte_bpe.round_trip("text", vocabulary).alias("t"))
+    intact = F.col("t.content") == F.coalesce("text", F.lit("")).cast("binary")
+    return tokens.select("doc_id", "source", F.size("t.ids").alias("n_tokens"), "t.ids", intact.alias("intact"))
 
 
 STAGES = [

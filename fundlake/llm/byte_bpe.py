@@ -29,6 +29,8 @@ PATTERN = (
 # Bytes of distinct pieces per query, and tokens per decoding query; they bound a task's memory.
 ENCODE_BYTES = 1 << 18
 DECODE_TOKENS = 1 << 17
+# Texts whose ids are put together, and handed back to Spark, at a time.
+TEXTS_AT_ONCE = 256
 
 ENCODE = """
 WITH RECURSIVE step AS (
@@ -89,14 +91,15 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.none = max(ranks.values()) + 1
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs, merged = [], []
+        merges = np.fromiter(self._merges(ranks), [("pair", np.int64), ("merged", np.int32)])
+        self.db = _database("merges", {name: np.ascontiguousarray(merges[name]) for name in merges.dtype.names})
+
+    def _merges(self, ranks: dict[bytes, int]) -> Iterator[tuple[int, int]]:
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    pairs.append(left * self.none + right)
-                    merged.append(rank)
-        self.db = _database("merges", {"pair": pa.array(pairs, pa.int64()), "merged": pa.array(merged, pa.int32())})
+                    yield left * self.none + right, rank
 
     def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
         """Token ids of each (non-empty) piece."""
@@ -114,20 +117,18 @@ class Encoder:
             first = last
         return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.ListArray) -> pa.ListArray:
-        """Token ids of texts given as lists of pieces; equal pieces are encoded once."""
+    def encode(self, texts: pa.ListArray) -> Iterator[pa.ListArray]:
+        """Token ids of texts given as lists of pieces, few texts at a time; equal pieces are encoded once."""
         pieces = texts.flatten().dictionary_encode()
         encoded = self.encode_pieces(pieces.dictionary.cast(pa.string()))
         counts = texts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        bounds, done = np.concatenate(([0], np.cumsum(counts))), []
-        # Few texts at a time: ids of all pieces of a batch would take several times its size.
-        for first in range(0, len(texts), 256):
-            own = bounds[first : first + 257]
+        bounds = np.concatenate(([0], np.cumsum(counts)))
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            own = bounds[first : first + TEXTS_AT_ONCE + 1]
             ids = encoded.take(pieces.indices.slice(own[0], own[-1] - own[0]))
             ends = np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))))
             offsets = pa.array(ends[own - own[0]].astype(np.int32))
-            done.append(pa.ListArray.from_arrays(offsets, ids.flatten().cast(pa.int32())))
-        return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+            yield pa.ListArray.from_arrays(offsets, ids.flatten().cast(pa.int32()))
 
 
 class Decoder:
@@ -164,10 +165,14 @@ def encode(text: str | Column, vocabulary: str) -> Column:
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks)
         for texts in batches:
-            yield encoder.encode(texts)
+            yield from encoder.encode(texts)
+
+    return to_ids(_pieces(text))
 
+
+def _pieces(text: str | Column) -> Column:
     text = F.col(text) if isinstance(text, str) else text
-    return to_ids(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), 0))
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), 0)
 
 
 def decode(ids: str | Column, vocabulary: str) -> Column:
@@ -181,3 +186,23 @@ def decode(ids: str | Column, vocabulary: str) -> Column:
             yield pa.array(decoder.decode(lists), pa.binary())
 
     return to_bytes(ids)
+
+
+def round_trip(text: str | Column, vocabulary: str) -> Column:
+    """Token ids of whole texts and the bytes they decode to: a struct (ids, content).
+
+    Gives what ``encode`` and ``decode`` give, in one Python worker per task
+    instead of two.
+    """
+    ranks = read_ranks(vocabulary)
+    schema = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("content", T.BinaryType())
+
+    @F.arrow_udf(schema)
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(ranks), Decoder(ranks)
+        for texts in batches:
+            for ids in encoder.encode(texts):
+                content = pa.array(decoder.decode(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, content], ["ids", "content"])
+
+    return there_and_back(_pieces(text))

@@ -61,12 +61,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary and decode it again."""
     vocabulary = byte_bpe.default_vocabulary()
-    docs = read(spark, data_dir, "documents").select("doc_id", byte_bpe.encode("text", vocabulary).alias("ids"))
+    docs = read(spark, data_dir, "documents").select("doc_id", byte_bpe.round_trip("text", vocabulary).alias("t"))
     return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size("t.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("t.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("t.content", 256).alias("decoded_sha256"),
     )
 
 
