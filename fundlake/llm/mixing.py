@@ -9,6 +9,8 @@ sizes summed over each source. Rates are then rounded into whole copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ WEIGHTS = (5, 2, 1)
 NEWTON_STEPS = 40
 # Documents of one source whose sizes are summed in order within one task.
 DOCS_PER_BIN = 20_000
+# Documents over 1/2, 1/4 ... of what a source still needs are placed in so many turns before all others.
+LONG_TURNS = 5
 
 
 def word_count(text: str) -> Column:
@@ -79,8 +83,10 @@ def mix_sources(
     Returns ``(<id_col>, source_key, size, source_size, target, copies)``, one row per
     input row. Every document of a source is taken ``floor(rate)`` times; the
     rest of its target is filled by one more copy of documents in an order
-    fixed by a hash of the id, then of the largest two that still fit. Reruns
-    agree. Null is a source of its own; empty texts have size 0 and are taken
+    fixed by a hash of the id, passing over those that no longer fit, until
+    none fits. Documents that need much of the rest come first, by halves of
+    it, as short ones would leave them no room. Each pass over the documents
+    that still fit ends at one that does not, so passes are few. Reruns agree. Null is a source of its own; empty texts have size 0 and are taken
     ``floor(rate)`` times. An empty table gives no rows.
     """
     sizes = materialize(
@@ -94,33 +100,43 @@ def mix_sources(
     plan = materialize(plan.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
 
     bins = sizes.count() // DOCS_PER_BIN + 1
-    placed = sizes.withColumn("bin", F.pmod(F.shiftright("draw", 16), F.lit(bins)))
-    before = Window.partitionBy("source_key").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("source_key", "bin").agg(F.sum("size").alias("binned"))
-    offsets = offsets.select("source_key", "bin", F.coalesce(F.sum("binned").over(before), F.lit(0)).alias("before"))
-    running = F.sum("size").over(Window.partitionBy("source_key", "bin").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, 0))
-    drawn = (
-        placed.withColumn("running", running)
-        .join(offsets, ["source_key", "bin"])
+    halvings = F.floor(F.log2(F.col("rest") / F.col("size")))
+    waiting = (
+        sizes.withColumn("bin", F.pmod(F.shiftright("draw", 16), F.lit(bins)))
         .join(plan.select("source_key", "source_size", "target", "whole", "rest"), "source_key")
-        .withColumn("extra", ((F.col("size") > 0) & (F.col("before") + F.col("running") <= F.col("rest"))).cast("int"))
+        .withColumn("turn", F.when(fits(), F.least(halvings, F.lit(LONG_TURNS))).otherwise(LONG_TURNS).cast("int"))
     )
-    drawn = materialize(drawn.drop("running", "before", "bin"))
-    for _ in range(2):
-        drawn = drawn.join(_largest_fitting(drawn), ["source_key", "id", "size"], "left").withColumn(
-            "extra", F.coalesce(F.col("fits"), F.col("extra"))
-        ).drop("fits")
-    return drawn.select(
+    decided = []
+    while True:
+        filled = materialize(_fill(waiting))
+        taken = filled.groupBy("source_key").agg(F.sum(F.col("extra") * F.col("size")).alias("taken"))
+        filled = filled.join(materialize(taken), "source_key").withColumn("rest", F.col("rest") - F.col("taken")).drop("taken")
+        again = (F.col("extra") == 0) & fits()
+        decided.append(filled.where(~again))
+        waiting = filled.where(again)
+        if waiting.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, decided).select(
         F.col("id").alias(id_col), "source_key", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies")
     )
 
 
-def _largest_fitting(drawn: DataFrame) -> DataFrame:
-    """For each source, the largest document without an extra copy that the open rest can hold."""
-    left = drawn.groupBy("source_key").agg((F.first("rest") - F.sum(F.col("extra") * F.col("size"))).alias("left"))
-    fitting = drawn.where("extra = 0 and size > 0").join(left, "source_key").where("size <= left")
-    best = fitting.groupBy("source_key").agg(F.max(F.struct("size", "draw", "id")).alias("best"))
-    return best.select("source_key", "best.id", "best.size", F.lit(1).alias("fits"))
+def fits() -> Column:
+    """Whether the open rest of its source can hold a document."""
+    return (F.col("size") > 0) & (F.col("size") <= F.col("rest"))
+
+
+def _fill(waiting: DataFrame) -> DataFrame:
+    """Set ``extra`` to 1 for the documents, in order, up to the first that overshoots the rest of its source."""
+    waiting = waiting.withColumn("filling", F.when(fits(), F.col("size")).otherwise(0))
+    before = Window.partitionBy("source_key").orderBy("turn", "bin").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = waiting.groupBy("source_key", "turn", "bin").agg(F.sum("filling").alias("binned"))
+    offsets = offsets.select("source_key", "turn", "bin", F.coalesce(F.sum("binned").over(before), F.lit(0)).alias("before"))
+    within = Window.partitionBy("source_key", "turn", "bin").orderBy("draw", "id", "size")
+    running = F.sum("filling").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    placed = waiting.withColumn("running", running).join(offsets, ["source_key", "turn", "bin"])
+    extra = fits() & (F.col("before") + F.col("running") <= F.col("rest"))
+    return placed.withColumn("extra", extra.cast("int")).drop("filling", "running", "before")
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:

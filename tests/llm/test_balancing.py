@@ -81,6 +81,16 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_a_long_document_does_not_keep_a_source_from_its_target(spark):
+    for first in range(0, 400, 100):  # other ids, so another order
+        rows = [(first + i, "w " * (100 + 7 * i), "a") for i in range(50)] + [(first + 50, "w " * 20_000, "a")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        got = mixing.mix_sources(docs, share=0.8).collect()
+        target, taken = got[0].target, sum(r.size * r.copies for r in got)
+        assert 0.98 * target <= taken <= target
+        assert all(r.copies or r.size > target - taken for r in got)
+
+
 def test_neighbours_reach_recall_and_exact_scores(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((1500, 16)) + 2 * rng.standard_normal((12, 16))[rng.integers(0, 12, 1500)]
