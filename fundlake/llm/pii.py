@@ -7,6 +7,16 @@ stay equal across the corpus, different ones stay different without any shared
 table, and no entity maps to itself. Candidates that would break a format's
 rules, or collide with values that other rules produce, are permuted again
 until they fit, which keeps the mapping one to one.
+
+Phone numbers are found with a country code after ``+``, and in the national
+forms of North America, France, Germany, the United Kingdom and Spain. Nine
+digits without any space are no phone number, as they may be any count.
+
+Names are found after a title only, up to two words, and wherever a word found
+this way comes again in the same text. Not detected are people who are never
+mentioned with a title, third and later words of a name, what follows a hyphen
+or an apostrophe in it, and, after Dr, Prof, M., Sr and the like, names
+written in lower case.
 """
 
 from __future__ import annotations
@@ -25,12 +35,19 @@ PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "card": r"(?<![\w.+-])(?:\d{4}[ -]?){3}\d{1,7}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])",
+    r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d{2,4}){2,5}"
+    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+    # Ten digits in pairs; an area code from 0 and a number; nine digits from 6 to 9. No part of a longer row of figures.
+    r"|(?<!\d[ -])(?<!-)(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})"
+    r"|(?:0[1-9]\d{1,3}(?: ?/ ?|[ -])|\(0[1-9]\d{1,3}\) ?)(?:\d{5,8}(?:-\d{1,4})?|\d{2,4}(?:[ -]\d{2,4}){1,3})"
+    r"|[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3}|(?: \d\d){3})|9\d \d{3} \d\d \d\d)(?! \d))(?![\w-]|\.\d)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "name": r"\b(?P<title>Mrs|Mr|Ms|Miss|Herr|Frau|Mme|Monsieur|Madame|Señora|Señor|Господин|Госпожа)\b\.? "
+    "name": r"\b(?P<title>Mrs|Mr|Ms|Miss|Herr|Frau|Mme|Monsieur|Madame|Señora|Señor|Господин|Госпожа"
+    # These are also words or initials, so a capital must follow.
+    r"|(?:Dra?|Profa?|Sra?|Srta|Mlle|M(?=\.))(?=\.? [A-ZÀ-ÖØ-ÞŒŠŽА-ЯЁ]))\b\.? (?:(?:Dra?|Profa?)\b\.? )*"
     r"(?P<given>[^\W\d_]+)(?: (?P<family>[^\W\d_]+))?",
 }
-FEMALE_TITLES = {"Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Госпожа"}
+FEMALE_TITLES = {"Mrs", "Ms", "Miss", "Frau", "Mme", "Mlle", "Madame", "Señora", "Sra", "Srta", "Dra", "Profa", "Госпожа"}
 # Surrogate given names by script and gender; any list works, as long as names are distinct.
 GIVEN_NAMES = {
     ("latin", "female"): "Anna Clara Diana Elena Emma Eva Helena Ida Julia Laura Lena Maria Nina Nora Olivia Sara".split(),
@@ -124,6 +141,7 @@ class Surrogates:
     def __init__(self, key: bytes):
         self.key = hashlib.blake2b(key).digest()
         self.names = {name for names in GIVEN_NAMES.values() for name in names}
+        self.is_phone = re.compile(PATTERNS["phone"]).fullmatch
 
     def email(self, value: str) -> str:
         """New letters and digits in the local part and the domain; the top level and reserved domains stay."""
@@ -139,9 +157,9 @@ class Surrogates:
         return value[0] + permute_text(self.key, "card" + value[0], value[1:], check)
 
     def phone(self, value: str) -> str:
-        """Keeps punctuation and the country code."""
+        """Keeps punctuation and the country code, and is again a phone number."""
         code = re.match(r"\+\d{1,3}(?=\D)|", value).group()
-        return code + permute_text(self.key, "phone" + code, value[len(code) :])
+        return code + permute_text(self.key, "phone" + code, value[len(code) :], lambda rest: bool(self.is_phone(code + rest)))
 
     def ip(self, value: str) -> str:
         number = 0
@@ -151,19 +169,22 @@ class Surrogates:
         return ".".join(str(number >> shift & 255) for shift in (24, 16, 8, 0))
 
     def given(self, value: str, female: bool) -> str:
-        """A given name of the same script and gender; listed names permute among themselves."""
+        """A given name of the same script and gender; listed names permute among themselves.
+
+        Other words do not depend on the gender, which titles like Dr leave open.
+        """
         script = "cyrillic" if value[0] in ALPHABETS[3] + ALPHABETS[4] else "latin"
         gender = "female" if female else "male"
         listed = GIVEN_NAMES[script, gender]
         if value in listed:
             return listed[KeyedPermutation(self.key, f"given:{script}:{gender}", len(listed))(listed.index(value))]
-        return self.word(value, gender)
+        return self.word(value)
 
-    def word(self, value: str, kind: str = "family") -> str:
+    def word(self, value: str) -> str:
         """New letters of the same script and case, never a listed given name."""
         if value in self.names:
             return self.given(value, any(value in GIVEN_NAMES[s, "female"] for s in ("latin", "cyrillic")))
-        return permute_text(self.key, kind, value, lambda word: word not in self.names)
+        return permute_text(self.key, "family", value, lambda word: word not in self.names)
 
 
 def replace_entities(text: str, surrogates: Surrogates, finder: re.Pattern) -> tuple[str, int]:
