@@ -31,9 +31,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.drop_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -207,6 +207,24 @@ def near_duplicate_groups(
     return linked.select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"))
 
 
+def drop_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """Keep one row of each group of near duplicates, that with the smallest id, with all its columns.
+
+    Where an id stands on several rows, id and text together tell them apart,
+    so each text is kept or dropped by its own group. Rows without an id stay.
+    """
+    known = F.col(id_col).isNotNull()
+    repeated = not docs.where(known).groupBy(id_col).count().where("count > 1").isEmpty()
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+    own = F.when(known, F.struct(F.col(id_col).alias("id"), digest.alias("digest"))) if repeated else F.col(id_col)
+    rows = docs.select(F.struct("*").alias("row"), own.alias("own"), F.col(text_col).alias("text"))
+    groups = near_duplicate_groups(rows, "own", "text", shingle_words, percent)
+    dropped = groups.where("component_id < own").select("own")
+    return rows.join(dropped, "own", "left_anti").select("row.*")
+
+
 def _with_leaders(buckets: DataFrame) -> DataFrame:
     """Buckets of several documents, each row with its bucket's leader and the leader's fame.
 

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fundlake.llm import exact_duplicates, near_duplicates
 from fundlake.llm.components import connected_components
 
@@ -89,6 +90,18 @@ def test_near_groups_of_empty_and_repeated_rows(spark):
     assert near_duplicates.near_duplicate_groups(table(spark, rows).limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_dropped_each_by_its_own_group(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(100)) for name in "abc")
+    rows = [(1, one), (7, one + " more"), (7, two), (8, two + " more"), (9, three), (9, three + " more"), (None, one), (10, None)]
+    docs = table(spark, rows)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = sorted(((r.doc_id, (r.text or "-")[0]) for r in kept.collect()), key=str)
+    assert got == [(1, "a"), (10, "-"), (7, "b"), (9, "c"), (None, "a")]
+    unique = corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id IN (1, 8) OR text LIKE 'a% more'"), "")
+    assert sorted(r.doc_id for r in unique.collect()) == [1, 8]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
