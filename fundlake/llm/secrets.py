@@ -27,11 +27,16 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
-# Least entropy in bits per character of a window, by character class.
-THRESHOLDS = ((r"^[0-9]+$", 3.2), (r"^[0-9a-fA-F]+$", 2.9), (r"^[A-Z0-9]+$", 3.3), (r"", 3.5))
+# Least entropy in bits per character of a window, by character class; 99% of random windows of digits, hexadecimal digits or capitals reach it.
+THRESHOLDS = ((r"^[0-9]+$", 2.5), (r"^[0-9a-fA-F]+$", 2.9), (r"^[A-Z0-9]+$", 3.3), (r"", 3.5))
+# Words of two or more letters in camel case or between separators, without long runs of consonants.
+WORDS = (
+    r"^(?!.*(?:[b-df-hj-np-tv-xz]{6}|[B-DF-HJ-NP-TV-XZ]{7}))"
+    r"[+/_=-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[A-Za-z](?=[+/_=-]|$))[+/_=-]*+)++$"
+)
 # Strings that are no keys, or public ones: words without digits, UUIDs, documentation samples, counting sequences, URL paths.
 ALLOWED = (
-    r"^[^0-9]*$",
+    WORDS,
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"(?i)example|placeholder|changeme",
     r"(?i)0123456789|abcdefghij",
