@@ -22,6 +22,8 @@ from fundlake.runtime import materialize
 
 # Vectors (or queries) of one list that meet in one task; larger lists are split.
 BLOCK = 4096
+# A query may read one in so many lists, as near vectors of scattered data lie in ever more of them.
+PROBED_SHARE = 4
 
 
 @dataclass
@@ -111,10 +113,12 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 def _listed(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> DataFrame:
     """Repeat each (id, vector) row for every list it belongs to or searches."""
 
+    at_once = max(1, min(1024, (1 << 18) // most))  # bounds the rows made at a time
+
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first in range(0, len(batch), 1024):
-                part = batch.iloc[first : first + 1024]
+            for first in range(0, len(batch), at_once):
+                part = batch.iloc[first : first + at_once]
                 row, chosen = graph.nearest(_matrix(part["vector"]).astype(np.float32), ratio, most)
                 yield part.iloc[row].assign(list=chosen)
 
@@ -140,7 +144,7 @@ def nearest_neighbours(
     at most ``sample_size`` vectors. There is a list for every ``list_size``
     vectors, but at most ``most_lists``, as each task holds all centroids. ``replicas`` and ``probes`` hold the
     largest distance ratio and the largest number of lists for storing and for
-    searching. Vectors that are null, zero or not finite, and vectors whose
+    searching; a search may read a quarter of all lists where that is more. Vectors that are null, zero or not finite, and vectors whose
     length is not the most common one, take no part. Fewer than ``k``
     candidates give fewer rows.
     """
@@ -148,14 +152,16 @@ def nearest_neighbours(
     rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("is_query"))
     common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.where(F.size("vector") == (common["n"] if common else 0))
-    drawn = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(sample_size).toPandas()
+    # Queries come last: one that helped to place a centroid lies so close to it that the ratio keeps other lists out.
+    drawn = rows.orderBy("is_query", F.xxhash64("id"), "id").select("vector").limit(sample_size).toPandas()
     if drawn.empty:
         return rows.selectExpr("id AS query_id", "1 AS `rank`", "id", "0D AS score").limit(0)
     lists = min(most_lists, -(-common["count"] // list_size))
     graph = fit_centroids(_matrix(drawn["vector"]), lists)
 
     stored = materialize(_listed(rows.select("id", "vector"), graph, *replicas))
-    asked = materialize(_listed(rows.where("is_query").select("id", "vector"), graph, *probes))
+    most_probed = max(probes[1], lists // PROBED_SHARE)
+    asked = materialize(_listed(rows.where("is_query").select("id", "vector"), graph, probes[0], most_probed))
     # A list with many vectors or queries is split into blocks; each query block meets each vector block.
     blocks = {}
     for name, side in (("stored", stored), ("asked", asked)):
