@@ -1,16 +1,16 @@
 """Global row positions without funnelling rows through one task.
 
 A global ``row_number()`` window puts every row in a single partition. Here
-rows are range-partitioned on the order key and sorted within partitions,
-each row's index in its partition is fixed with
-``monotonically_increasing_id`` (partition id in the upper bits), and the
-result is written once to the shared folder, so every later read sees the
-same ids. A second, tiny aggregate counts rows per partition; its running totals (one row per partition, so the broadcast is
+the rows are written once to the shared folder, and from there counted,
+range-partitioned on the order key and sorted within partitions, so the plan
+behind them runs once. Each row's index in its partition is fixed with
+``monotonically_increasing_id`` (partition id in the upper bits) and written,
+so every later read sees the same ids. A second, tiny aggregate counts rows
+per partition; its running totals (one row per partition, so the broadcast is
 bounded by the partition count) turn local indexes into global positions.
 
-Callers include enough columns in the order key to make it (nearly) unique,
-so a heavily repeated value is spread over several range partitions instead
-of landing in one.
+A row number ends the order key, so a heavily repeated value is spread over
+several range partitions instead of landing in one.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ ROWS_PER_PARTITION = 20_000_000
 _MID = "_fl_mid"
 _PART = "_fl_part"
 _OFFSET = "_fl_offset"
+_TIE = "_fl_tie"
 
 
 def with_global_position(
@@ -42,22 +43,23 @@ def with_global_position(
     """Add the 0-based position of each row in the order ``order_by``.
 
     With ``keep``, every row is still counted but only rows where ``keep``
-    holds are returned; the others are stored as NULL, so numbering a small
-    subset of a large table writes little more than the row ids.
+    holds are returned; of the others only the order columns, which must then
+    be names, are written.
     """
     spark = df.sparkSession
-    parts = num_partitions or max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_PER_PARTITION + 1
-    )
     columns = df.columns
-    staged = (
-        df.repartitionByRange(parts, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn(_MID, F.monotonically_increasing_id())
+    rows = df
+    if keep is not None:
+        rows = df.select(*order_by, F.when(keep, F.struct(*columns)).alias("_fl_row"))
+    rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
+    order = [*order_by, _TIE]
+    parts = num_partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // ROWS_PER_PARTITION + 1
     )
+    staged = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).drop(_TIE)
     if keep is not None:
-        staged = staged.select(_MID, F.when(keep, F.struct(*columns)).alias("_fl_row"))
-    staged = materialize(staged)
+        staged = staged.select("_fl_row")
+    staged = materialize(staged.withColumn(_MID, F.monotonically_increasing_id()))
     counts = staged.groupBy(F.shiftright(F.col(_MID), _LOCAL_BITS).alias(_PART)).agg(
         F.count(F.lit(1)).alias("_fl_n")
     )
@@ -66,20 +68,12 @@ def with_global_position(
         _PART, F.coalesce(F.sum("_fl_n").over(before), F.lit(0)).alias(_OFFSET)
     )
     local = F.col(_MID).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    position = (F.col(_OFFSET) + local).cast("long").alias(position_col)
     if keep is not None:
-        kept = staged.where(F.col("_fl_row").isNotNull())
-        return (
-            kept.join(F.broadcast(offsets), F.shiftright(kept[_MID], _LOCAL_BITS) == offsets[_PART])
-            .select(*[F.col("_fl_row")[c].alias(c) for c in columns], (F.col(_OFFSET) + local).cast("long").alias(position_col))
-        )
-    return (
-        staged.join(
-            F.broadcast(offsets),
-            F.shiftright(staged[_MID], _LOCAL_BITS) == offsets[_PART],
-        )
-        .withColumn(position_col, (F.col(_OFFSET) + local).cast("long"))
-        .drop(_MID, _PART, _OFFSET)
-    )
+        staged = staged.where(F.col("_fl_row").isNotNull())
+        columns = [F.col("_fl_row")[c].alias(c) for c in columns]
+    of_partition = F.shiftright(staged[_MID], _LOCAL_BITS) == offsets[_PART]
+    return staged.join(F.broadcast(offsets), of_partition).select(*columns, position)
 
 
 def dense_ids(
