@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, pii, quality, secrets, sharding, toxicity, vector_search
+from fundlake.llm import (
+    byte_bpe,
+    exact_duplicates,
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    pii,
+    quality,
+    secrets,
+    sharding,
+    target_resampling,
+    toxicity,
+    vector_codes,
+    vector_search,
+)
 from fundlake.llm.tables import held_out, read, training_sample
 
 
@@ -104,3 +118,20 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get("fundlake.pii.key", "fundlake")
     docs = read(spark, data_dir, "documents").select("doc_id", pii.replace_pii("text", key).alias("r"))
     return docs.select("doc_id", "r.text", "r.n_replaced")
+
+
+def target_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the 5% of the documents that look most like the benchmark texts."""
+    return target_resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def vector_byte_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every vector to four bytes, with the error that this makes."""
+    coded, books = vector_codes.compress(read(spark, data_dir, "embeddings"))
+    return coded.withColumn("codebooks_sha256", F.lit(vector_codes.codebooks_digest(books)))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines found in five or more documents from all but one of them."""
+    kept = line_duplicates.drop_repeated_lines(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
