@@ -40,7 +40,7 @@ ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"(?i)example|placeholder|changeme",
     r"(?i)0123456789|abcdefghij",
-    r"^/?([a-z_-]+/)+[a-z0-9_-]*$",
+    r"^/?(?:[a-z_-]+/)++[a-z0-9_-]*+$",
 )
 
 
@@ -59,47 +59,64 @@ def located(between: Column, matches: Column) -> Column:
     return F.when(F.size(matches) > 0, found).otherwise(start["spans"])
 
 
-def window_entropy(value: Column) -> Column:
+def window_entropy(value: Column, enough: Column | float = float("inf")) -> Column:
     """Largest Shannon entropy, in bits per character, of any window of a string.
 
-    Characters enter and leave the window one at a time. With ``n`` characters
-    of counts ``c`` the entropy is ``log2(n) - sum(c * log2(c)) / n``, so only
-    the changed count's term is replaced. Needs at least ``WINDOW`` characters.
+    Each step takes one character into the window and one out. With ``n``
+    characters of counts ``c`` the entropy is ``log2(n) - sum(c * log2(c)) / n``,
+    so only the changed counts' terms are replaced. Counts take five bits each,
+    twelve to a number. Needs at least ``WINDOW`` characters. The scan rests
+    once a window has ``enough`` entropy.
     """
+    # A sum of terms below this means enough entropy, rounding aside.
+    goal = (F.log2(F.lit(WINDOW)) - enough) * WINDOW - 1e-9
 
-    def code(at: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), value.substr(at, F.lit(1)))
+    def place(code: Column) -> Column:
+        bit = (code % 12 * 5).cast("int")
+        unit = F.when(code > 0, F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(0)
+        return F.struct(F.floor(code / 12).cast("int").alias("word"), bit.alias("bit"), unit.alias("unit"))
 
-    # Codes of the characters entering, negated when they leave.
-    moves = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.length(value)),
-            lambda i: F.when(i > WINDOW, F.array(-code(i - WINDOW), code(i))).otherwise(F.array(code(i))),
-        )
-    )
+    def count_at(counts: Column, at: Column) -> Column:
+        return F.call_function("shiftright", F.get(counts, at["word"]), at["bit"]).bitwiseAND(F.lit(31))
 
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
 
     def step(state: Column, move: Column) -> Column:
-        change = F.signum(move).cast("int")
-        count = F.element_at(state["counts"], F.abs(move))
-        total = state["total"] - term(count) + term(count + change)
-        size = state["size"] + change
-        return F.struct(
-            F.transform(state["counts"], lambda c, k: F.when(k + 1 == F.abs(move), c + change).otherwise(c)).alias("counts"),
+        enter, leave = move["enter"], move["leave"]
+        more, less = count_at(state["counts"], enter), count_at(state["counts"], leave)
+        change = term(more + 1) - term(more) + F.when(leave["unit"] > 0, term(less - 1) - term(less)).otherwise(0.0)
+        total = F.when(enter == leave, state["total"]).otherwise(state["total"] + change)
+        size = F.least(state["size"] + 1, F.lit(WINDOW))
+
+        def counted(c: Column, k: Column) -> Column:
+            arrived = F.when(k == enter["word"], enter["unit"]).otherwise(0)
+            return c + arrived - F.when(k == leave["word"], leave["unit"]).otherwise(0)
+
+        moved = F.struct(
+            F.transform(state["counts"], counted).alias("counts"),
             total.alias("total"),
             size.alias("size"),
             F.when(size == WINDOW, F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
+            state["goal"].alias("goal"),
         )
+        return F.when(state["least"] <= state["goal"], state).otherwise(moved)
+
+    def least(places: Column) -> Column:
+        leaving = F.concat(F.array_repeat(place(F.lit(0)), WINDOW), F.slice(places, 1, F.size(places) - WINDOW))
+        moves = F.zip_with(places, leaving, lambda a, b: F.struct(a.alias("enter"), b.alias("leave")))
+        start = F.struct(
+            F.array_repeat(F.lit(0).cast("long"), len(ALPHABET) // 12 + 1).alias("counts"),
+            F.lit(0.0).alias("total"),
+            F.lit(0).alias("size"),
+            F.lit(float("inf")).alias("least"),
+            goal.alias("goal"),
+        )
+        return F.aggregate(moves, start, step, lambda s: s["least"])
 
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
-        F.lit(0.0).alias("total"),
-        F.lit(0).alias("size"),
-        F.lit(float("inf")).alias("least"),
-    )
-    return F.aggregate(moves, start, step, lambda s: F.log2(F.lit(WINDOW)) - s["least"] / WINDOW)
+    # Bound to a variable, the characters are looked up once, not once per use.
+    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    return F.log2(F.lit(WINDOW)) - F.transform(F.array(F.transform(codes, place)), least)[0] / WINDOW
 
 
 def is_random(value: Column) -> Column:
@@ -110,7 +127,7 @@ def is_random(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    return ~allowed & (window_entropy(value) >= threshold)
+    return ~allowed & (window_entropy(value, threshold) >= threshold)
 
 
 def _tagged(spans: str, kind: int) -> Column:

@@ -23,8 +23,10 @@ WINDOW, STRIDE = 24, 18
 BUCKETS = 1 << 17
 SIZE = 8
 NGRAMS = (4, 5, 6)
-# Most texts to train on, by label: 2,000 in all, which fit on the driver.
+# Most texts to train on, by label: 2,000 in all.
 SAMPLE = {1: 500, 0: 1500}
+# Bytes of the sample hashed at once, which takes about a hundred times as much memory.
+SAMPLE_RUN = 1 << 18
 _LETTERS = (~SPACES).astype(np.uint8)
 _LETTERS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0
 
@@ -168,6 +170,29 @@ class WindowNetwork:
         return g
 
 
+def _sample_inputs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the word numbers of every window, and the inputs of every word.
+
+    Texts are hashed a run at a time; a word has one number in each run.
+    """
+    text_of, index, owner, bucket, n_words = [], [], [], [], 0
+    for first, run in chunks(texts, SAMPLE_RUN):
+        doc, number, own, inputs = word_inputs(run)
+        window_of, position = windows(doc, len(run))
+        if len(window_of) == 0:
+            continue
+        text_of.append(first + window_of)
+        index.append(np.where(position >= 0, n_words + number[position], -1).astype(np.int32))
+        order = np.argsort(own, kind="stable")
+        owner.append((n_words + own[order]).astype(np.int32))
+        bucket.append(inputs[order].astype(np.int32))
+        n_words += int(number.max()) + 1
+    if not index:
+        none = np.zeros(0, np.int32)
+        return none, np.zeros((0, WINDOW), np.int32), none, none
+    return np.concatenate(text_of), np.concatenate(index), np.concatenate(owner), np.concatenate(bucket)
+
+
 def train(sample: DataFrame, epochs: int = 6, batch: int = 1024, rate: float = 0.02) -> WindowNetwork:
     """Fit the network on a bounded sample of (text, label) rows, on the driver.
 
@@ -180,14 +205,10 @@ def train(sample: DataFrame, epochs: int = 6, batch: int = 1024, rate: float = 0
     network = WindowNetwork()
     if not rows:
         return network
-    texts = [t.encode("utf-8", "surrogatepass") for t, _ in rows]
-    doc, number, owner, bucket = word_inputs(texts)
-    text_of, position = windows(doc, len(texts))
+    texts = [t for t, _ in rows]
+    text_of, index, owner, bucket = _sample_inputs(texts)
     label = np.array([y for _, y in rows], np.float32)[text_of]
-    index = np.where(position >= 0, number[position], -1)
-    order = np.argsort(owner, kind="stable")
-    owner, bucket = owner[order], bucket[order]
-    n_words = int(number.max(initial=-1)) + 1
+    n_words = int(index.max(initial=-1)) + 1
     bounds = np.searchsorted(owner, np.arange(n_words + 1))
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.p.items()}
     rng, step = np.random.default_rng(5), 0
@@ -199,6 +220,8 @@ def train(sample: DataFrame, epochs: int = 6, batch: int = 1024, rate: float = 0
             np.maximum.at(best, text_of, logit)
             most_toxic = (logit >= np.maximum(best[text_of] - 1.0, 0)) | (logit == best[text_of])
             chosen = np.flatnonzero(np.where(label == 1, most_toxic, logit > -5))
+        if len(chosen) == 0:
+            break
         for part in np.array_split(rng.permutation(chosen), max(1, len(chosen) // batch)):
             used, local = np.unique(index[part], return_inverse=True)
             offset = int(used[0] == -1)
