@@ -3,9 +3,8 @@
 NAV cleaning runs as one plan: parse and validate, pick the winning price
 per fund and day with an aggregate (``max`` of a struct, combined map-side),
 then fill every calendar day per fund with ``lead`` + ``sequence`` +
-``explode``. Rows are hash-partitioned by fund once; the aggregate and the
-fill window reuse that partitioning. A fund's cleaned row count is bounded by
-the days in its history, so per-fund windows cannot grow with data volume.
+``explode``. Only winners are brought together by fund, one per day, so per-fund
+windows are bounded by the days of a history, whatever the data volume.
 """
 
 from __future__ import annotations
@@ -132,9 +131,7 @@ def fill_calendar(
 def nav_winners(raw: DataFrame) -> DataFrame:
     """Valid NAV rows reduced to the winning price per fund and day."""
     valid = parse_nav_rows(raw).where(F.col("nav_day").isNotNull() & valid_price("nav"))
-    return latest_per_day(
-        valid.repartition("amfi_code"), "amfi_code", "nav_day", "nav", "ingested_at"
-    ).withColumnRenamed("nav_day", "nav_date")
+    return latest_per_day(valid, "amfi_code", "nav_day", "nav", "ingested_at").withColumnRenamed("nav_day", "nav_date")
 
 
 def clean_nav_history(raw: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def merge_nav_batch(stored: DataFrame, batch_raw: DataFrame, buckets: int = BUCK
         .select("amfi_code", "nav_date", "nav", F.col("price_loaded_at").alias("ingested_at"))
     )
     observations = latest_per_day(
-        old_obs.unionByName(batch.select("amfi_code", "nav_date", "nav", "ingested_at")).repartition("amfi_code"),
+        old_obs.unionByName(batch.select("amfi_code", "nav_date", "nav", "ingested_at")),
         "amfi_code",
         "nav_date",
         "nav",

@@ -59,3 +59,38 @@ def nav_gap_report(raw: DataFrame, max_days: int = 3) -> DataFrame:
     following = F.lead("gap_start").over(Window.partitionBy("amfi_code").orderBy("gap_start"))
     gaps = days.withColumn("gap_end", following).withColumn("gap_days", F.date_diff("gap_end", "gap_start"))
     return gaps.where(F.col("gap_days") > max_days).withColumn("fill_days", F.col("gap_days") - 1)
+
+
+def price_differences(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Days on which two price sources of a fund differ, within the span that both cover.
+
+    Both hold at most one price per fund and day, before any calendar fill.
+    ``kind`` is ``price`` (two unequal prices), ``feed_only`` or
+    ``history_only``. The sources are stacked and grouped, not joined, and the
+    spans come from a window over a fund's days.
+    """
+    none = F.lit(None).cast("double")
+    stacked = feed.select("amfi_code", "nav_date", F.col("nav").alias("feed_nav"), none.alias("history_nav")).unionByName(
+        history.select("amfi_code", "nav_date", none.alias("feed_nav"), F.col("nav").alias("history_nav"))
+    )
+    days = stacked.groupBy("amfi_code", "nav_date").agg(
+        F.max("feed_nav").alias("feed_nav"), F.max("history_nav").alias("history_nav")
+    )
+    fund = Window.partitionBy("amfi_code")
+
+    def edge(pick, source: str):
+        return pick(F.when(F.col(source).isNotNull(), F.col("nav_date"))).over(fund)
+
+    for name, pick in (("first", F.min), ("last", F.max)):
+        for source in ("feed_nav", "history_nav"):
+            days = days.withColumn(f"{name}_{source}", edge(pick, source))
+    shared = (
+        F.col("first_feed_nav").isNotNull()
+        & F.col("first_history_nav").isNotNull()
+        & (F.col("nav_date") >= F.greatest("first_feed_nav", "first_history_nav"))
+        & (F.col("nav_date") <= F.least("last_feed_nav", "last_history_nav"))
+    )
+    kind = F.when(F.col("history_nav").isNull(), "feed_only").when(F.col("feed_nav").isNull(), "history_only").otherwise("price")
+    return days.where(shared & ~F.col("feed_nav").eqNullSafe(F.col("history_nav"))).select(
+        "amfi_code", "nav_date", kind.alias("kind"), "feed_nav", "history_nav"
+    )

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from fundlake.operators.joins import join_small
+from fundlake.operators.warehouse import Warehouse
 
 INVESTMENT_TYPES = ("SIP", "Lumpsum")
 HIGH_VALUE_MIN = 5_000_000
@@ -168,3 +170,42 @@ def latest_nav_snapshot(nav: DataFrame, dim: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("closing_nav_price").desc(), "fund_house", "category")
     )
+
+
+def all_reports(wh: Warehouse) -> dict[str, DataFrame]:
+    """The ten reports over the warehouse's tables, by name, in their order."""
+    dim, tx, performance = wh.dim_fund, wh.fact_transactions, wh.fact_performance
+    return {
+        "top_investment_volume": top_investment_volume(tx, dim),
+        "avg_nav_by_house": avg_nav_by_house(wh.fact_nav, dim),
+        "state_type_activity": state_type_activity(tx),
+        "low_cost_funds": low_cost_funds(performance, dim),
+        "kyc_distribution": kyc_distribution(tx),
+        "high_value_transactions": high_value_transactions(tx, dim),
+        "kyc_exposure": kyc_exposure(tx),
+        "category_leaderboard": category_leaderboard(performance, dim),
+        "efficient_funds": efficient_funds(performance, dim),
+        "latest_nav_snapshot": latest_nav_snapshot(wh.fact_nav, dim),
+    }
+
+
+def store_reports(wh: Warehouse, out_dir: str) -> DataFrame:
+    """Write every report to ``<out_dir>/<name>`` and return a control line for each.
+
+    ``control_total`` adds up a report's last numeric column, so a later reader
+    can tell whether a stored report is complete; it is NULL without values.
+    """
+    lines = None
+    for number, (name, report) in enumerate(all_reports(wh).items(), 1):
+        path = f"{out_dir}/{name}"
+        report.write.mode("overwrite").parquet(path)
+        stored = report.sparkSession.read.parquet(path)
+        numeric = [f.name for f in stored.schema.fields if isinstance(f.dataType, NumericType)][-1]
+        line = stored.select(
+            F.lit(number).alias("report_no"),
+            F.lit(name).alias("report_name"),
+            F.count("*").alias("row_count"),
+            F.sum(numeric).cast("double").alias("control_total"),
+        )
+        lines = line if lines is None else lines.unionByName(line)
+    return lines

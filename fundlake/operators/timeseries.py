@@ -148,3 +148,30 @@ def index_growth(closes: DataFrame, panel: DataFrame) -> DataFrame:
     window = closes.where(F.col("value_date").between(first, last))
     filled = fill_both_ways(window, "series", "value_date", "value")
     return rebase_to_100(filled, "series", "value_date", "value").select("series", "value_date", "growth")
+
+
+def rolling_returns(nav: DataFrame, years: tuple[int, ...] = (1, 3, 5)) -> DataFrame:
+    """How a fund's annualised return varied over all holding periods of some years.
+
+    ``nav`` has a row for every calendar day, so the price of the same day some
+    years before stands a known number of rows back (29 February looks back to
+    28 February), and all periods come from one sorted pass over each fund.
+    """
+    by_day = Window.partitionBy("amfi_code").orderBy("nav_date")
+
+    def start(y: int):
+        back = F.date_diff("nav_date", F.add_months("nav_date", -12 * y))
+        # The days in so many years depend on the leap days among them.
+        return F.coalesce(*[F.when(back == n, F.lag("nav", n).over(by_day)) for n in range(365 * y, 365 * y + y // 4 + 2)])
+
+    starts = nav.select("amfi_code", "nav", *[start(y).alias(f"start_{y}") for y in years])
+    periods = F.array(*[F.struct(F.lit(y).alias("horizon_years"), F.col(f"start_{y}").alias("start")) for y in years])
+    held = starts.select("amfi_code", "nav", F.inline(periods)).where(F.col("start").isNotNull())
+    gain = (F.pow(F.col("nav") / F.col("start"), 1 / F.col("horizon_years")) - 1) * 100
+    return held.groupBy("amfi_code", "horizon_years").agg(
+        F.count("*").alias("periods"),
+        F.min(gain).alias("min_return_pct"),
+        F.avg(gain).alias("avg_return_pct"),
+        F.max(gain).alias("max_return_pct"),
+        (100 * F.count_if(F.col("nav") < F.col("start")) / F.count("*")).alias("loss_pct"),
+    )

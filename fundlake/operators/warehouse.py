@@ -10,7 +10,7 @@ unknown (inner joins in reports drop them).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,16 @@ class ConstraintViolation(ValueError):
     """A warehouse NOT NULL or primary-key rule would be broken."""
 
 
+def keyed_by_fund(table: DataFrame) -> DataFrame:
+    """The table with its fund code as ``amfi_code``, which sources may call ``scheme_code``."""
+    if "amfi_code" in table.columns:
+        return table
+    return table.withColumnRenamed("scheme_code", "amfi_code")
+
+
 def dim_fund_rows(master: DataFrame) -> DataFrame:
     """Distinct ``(amfi_code, fund_house, category, sub_category)`` as stored."""
-    src = master
-    if "amfi_code" not in src.columns and "scheme_code" in src.columns:
-        src = src.withColumnRenamed("scheme_code", "amfi_code")
-    return src.select(*DIM_COLUMNS).distinct()
+    return keyed_by_fund(master).select(*DIM_COLUMNS).distinct()
 
 
 def dim_fund_violations(dim: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def build_dim_fund(master: DataFrame, validate: bool = True) -> DataFrame:
 
 def build_fact_nav(clean_nav: DataFrame) -> DataFrame:
     """``nav_id`` 1..n in ``(amfi_code, nav_date)`` order over cleaned NAV."""
-    rows = clean_nav.select("amfi_code", "nav_date", "nav")
+    rows = keyed_by_fund(clean_nav).select("amfi_code", "nav_date", "nav")
     return dense_ids(rows, ["amfi_code", "nav_date"], "nav_id").select(
         "nav_id", "amfi_code", "nav_date", "nav"
     )
@@ -90,7 +94,7 @@ def build_fact_transactions(clean_tx: DataFrame, keep=None) -> DataFrame:
     consecutive numbers in any order. ``keep`` (a condition on the fact
     columns) returns only matching rows, still numbered among all rows.
     """
-    rows = clean_tx.select("ingested_at", "txn_ref", *FACT_TRANSACTION_COLUMNS)
+    rows = keyed_by_fund(clean_tx).select("ingested_at", "txn_ref", *FACT_TRANSACTION_COLUMNS)
     return dense_ids(rows, ["ingested_at", "txn_ref"], "transaction_id", keep=keep).select(
         "transaction_id", *FACT_TRANSACTION_COLUMNS
     )
@@ -99,7 +103,7 @@ def build_fact_transactions(clean_tx: DataFrame, keep=None) -> DataFrame:
 def build_fact_performance(clean_perf: DataFrame) -> DataFrame:
     """``performance_id`` 1..n by ``amfi_code``; ``expense_ratio`` is the clamped ratio."""
     expense = "expense_ratio" if "expense_ratio" in clean_perf.columns else "expense_ratio_pct"
-    rows = clean_perf.select(
+    rows = keyed_by_fund(clean_perf).select(
         "amfi_code",
         "return_1yr_pct",
         "return_3yr_pct",
@@ -194,3 +198,8 @@ def load_warehouse(spark: SparkSession, wh: Warehouse, out_dir: str) -> DataFram
         )
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def stored_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
+    """The tables that :func:`load_warehouse` wrote."""
+    return Warehouse(**{f.name: spark.read.parquet(f"{out_dir}/{f.name}") for f in fields(Warehouse)})

@@ -30,13 +30,15 @@ def ingest_nav_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def feed_winners(elements: DataFrame) -> DataFrame:
+    """Per scheme and day, the valid price of the latest fetch."""
+    valid = elements.where(F.col("nav_date").isNotNull() & cleaning.valid_price("nav"))
+    return cleaning.latest_per_day(valid, "scheme_code", "nav_date", "nav", "fetched_at")
+
+
 def clean_feed_nav_rows(elements: DataFrame) -> DataFrame:
     """Feed elements cleaned like raw NAV: valid rows, latest fetch wins, calendar filled."""
-    valid = elements.where(F.col("nav_date").isNotNull() & cleaning.valid_price("nav"))
-    winners = cleaning.latest_per_day(
-        valid.repartition("scheme_code"), "scheme_code", "nav_date", "nav", "fetched_at"
-    )
-    return cleaning.fill_calendar(winners, key="scheme_code").select("scheme_code", "nav_date", "nav")
+    return cleaning.fill_calendar(feed_winners(elements), key="scheme_code").select("scheme_code", "nav_date", "nav")
 
 
 def clean_feed_nav(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +70,10 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count, column types and sample values of every input table."""
     return profile.profile_tables(spark, data_dir, RAW_TABLES)
+
+
+def feed_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which delivered feed prices and the stored price history disagree."""
+    feed = feed_winners(feeds.feed_elements(common.raw(spark, data_dir, "nav_feeds")))
+    history = cleaning.nav_winners(common.raw(spark, data_dir, "nav_history"))
+    return quality.price_differences(feed.withColumnRenamed("scheme_code", "amfi_code"), history)

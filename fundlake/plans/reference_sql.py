@@ -740,6 +740,69 @@ PIVOT (
 ON month_label USING max(net_inflow_crore) GROUP BY category ORDER BY category
 """
 
+INVESTOR_HOLDINGS_SQL = _with(CLEAN_NAV_CTES, CLEAN_TX_CTES) + """,
+once AS (
+  SELECT DISTINCT txn_ref, investor_id, amfi_code, transaction_date, transaction_type, amount_inr FROM clean_tx
+  WHERE transaction_type IN ('SIP', 'Lumpsum', 'Redemption') AND amfi_code IS NOT NULL),
+final AS (SELECT amfi_code, arg_max(nav, nav_date) AS last_nav FROM clean_nav GROUP BY amfi_code),
+priced AS (
+  SELECT o.*, c.nav, CASE transaction_type WHEN 'Redemption' THEN -1 ELSE 1 END AS way
+  FROM once o ASOF LEFT JOIN clean_nav c ON o.amfi_code = c.amfi_code AND o.transaction_date >= c.nav_date)
+SELECT investor_id, p.amfi_code, round(coalesce(sum(way * CAST(amount_inr AS DOUBLE) / nav), 0), 4) AS units,
+       coalesce(sum(amount_inr) FILTER (way = 1), 0) AS invested_inr,
+       coalesce(sum(amount_inr) FILTER (way = -1), 0) AS redeemed_inr,
+       round(coalesce(sum(way * CAST(amount_inr AS DOUBLE) / nav), 0) * any_value(last_nav), 2) AS current_value_inr,
+       count(*) FILTER (nav IS NULL) AS unpriced_count
+FROM priced p LEFT JOIN final f ON p.amfi_code = f.amfi_code
+GROUP BY investor_id, p.amfi_code
+"""
+
+PORTFOLIO_CHANGES_SQL = f"""
+WITH h AS (
+  SELECT DISTINCT amfi_code, {_iso_date('portfolio_date')} AS d, stock_symbol, {_plain_number(_strip('weight_pct'))} AS w
+  FROM portfolio_holdings WHERE {_iso_date('portfolio_date')} IS NOT NULL),
+dates AS (
+  SELECT amfi_code, d, lag(d) OVER (PARTITION BY amfi_code ORDER BY d) AS before
+  FROM (SELECT DISTINCT amfi_code, d FROM h)),
+later AS (SELECT h.*, before FROM h JOIN dates USING (amfi_code, d) WHERE before IS NOT NULL),
+earlier AS (
+  SELECT h.amfi_code, dates.d, stock_symbol, w, before
+  FROM h JOIN dates ON h.amfi_code = dates.amfi_code AND h.d = dates.before)
+SELECT amfi_code, coalesce(l.before, e.before) AS previous_date, d AS portfolio_date, stock_symbol,
+       CASE WHEN e.before IS NULL THEN 'entered' WHEN l.before IS NULL THEN 'exited' ELSE 'held' END AS change,
+       CASE WHEN e.before IS NULL THEN 0 ELSE e.w END AS weight_before_pct,
+       CASE WHEN l.before IS NULL THEN 0 ELSE l.w END AS weight_after_pct,
+       CASE WHEN l.before IS NULL THEN 0 ELSE l.w END - CASE WHEN e.before IS NULL THEN 0 ELSE e.w END AS weight_change_pct
+FROM later l FULL JOIN earlier e USING (amfi_code, d, stock_symbol)
+"""
+
+ROLLING_RETURNS_SQL = _with(CLEAN_NAV_CTES) + """,
+periods AS (
+  SELECT e.amfi_code, y, e.nav AS fin, s.nav AS ini, (pow(e.nav / s.nav, 1.0 / y) - 1) * 100 AS r
+  FROM clean_nav e, (VALUES (1), (3), (5)) AS years(y), clean_nav s
+  WHERE s.amfi_code = e.amfi_code AND s.nav_date = CAST(e.nav_date - to_years(y) AS DATE))
+SELECT amfi_code, CAST(y AS INTEGER) AS horizon_years, count(*) AS periods, min(r) AS min_return_pct,
+       avg(r) AS avg_return_pct, max(r) AS max_return_pct, 100.0 * count(*) FILTER (fin < ini) / count(*) AS loss_pct
+FROM periods GROUP BY amfi_code, y
+"""
+
+FEED_PRICE_DIFFERENCES_SQL = _with(CLEAN_NAV_CTES, FEED_ELEMENT_CTES) + """,
+f AS (
+  SELECT scheme_code AS amfi_code, nav_date, max_by(nav, (fetched_at, nav)) AS nav
+  FROM feed_el WHERE nav_date IS NOT NULL AND nav > 0 GROUP BY scheme_code, nav_date),
+span AS (
+  SELECT a.amfi_code, greatest(a.lo, b.lo) AS lo, least(a.hi, b.hi) AS hi
+  FROM (SELECT amfi_code, min(nav_date) AS lo, max(nav_date) AS hi FROM f GROUP BY amfi_code) a
+  JOIN (SELECT amfi_code, min(d) AS lo, max(d) AS hi FROM nav_win GROUP BY amfi_code) b ON a.amfi_code = b.amfi_code),
+both_sides AS (
+  SELECT coalesce(f.amfi_code, h.amfi_code) AS amfi_code, coalesce(f.nav_date, h.d) AS nav_date, f.nav AS feed_nav, h.nav AS history_nav
+  FROM f FULL JOIN nav_win h ON f.amfi_code = h.amfi_code AND f.nav_date = h.d)
+SELECT b.amfi_code, nav_date, CASE WHEN history_nav IS NULL THEN 'feed_only' WHEN feed_nav IS NULL THEN 'history_only' ELSE 'price' END AS kind,
+       feed_nav, history_nav
+FROM both_sides b JOIN span s ON b.amfi_code = s.amfi_code
+WHERE nav_date BETWEEN lo AND hi AND feed_nav IS DISTINCT FROM history_nav
+"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name to its reference SQL."""

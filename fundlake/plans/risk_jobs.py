@@ -42,6 +42,11 @@ def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.drawdown_series(common.clean_nav(spark, data_dir))
 
 
+def rolling_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each fund's annualised return over every 1-, 3- and 5-year holding period."""
+    return timeseries.rolling_returns(common.clean_nav(spark, data_dir))
+
+
 def worst_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, peak date and trough date of each fund's worst fall."""
     return timeseries.worst_drawdown(common.clean_nav(spark, data_dir))

@@ -90,3 +90,10 @@ def efficient_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_nav_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 10: NAV of every fund priced on the table-wide latest date."""
     return reports.latest_nav_snapshot(common.clean_nav(spark, data_dir), common.dim_fund(spark, data_dir))
+
+
+def stored_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse once, answer the ten reports from its stored tables and store them."""
+    load_warehouse(spark, data_dir)
+    stored = warehouse.stored_warehouse(spark, source_scoped_path(spark, "warehouse", data_dir))
+    return reports.store_reports(stored, source_scoped_path(spark, "reports", data_dir))
