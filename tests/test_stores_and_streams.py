@@ -69,6 +69,8 @@ def test_latest_nav_stream_restart_matches_batch(spark, small):
     ingest.run_latest_nav_stream(spark, source, sink, ckpt, files_per_batch=1)
     _land(files[2:], source)
     ingest.run_latest_nav_stream(spark, source, sink, ckpt, files_per_batch=1)
+    # Three batches, and still no more than the table before and after the last one.
+    assert sorted(os.path.basename(f) for f in glob.glob(f"{sink}/turn=*")) == ["turn=0", "turn=1"]
     got = ingest.latest_nav_table(spark.read.parquet(sink))
     winners = cleaning.nav_winners(read_table(spark, small, "nav_history"))
     expected = winners.groupBy("amfi_code").agg(F.max_by("nav", "nav_date").alias("nav"), F.max("nav_date").alias("nav_date"))
