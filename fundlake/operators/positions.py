@@ -145,6 +145,7 @@ def exact_quantiles(
     quantiles: dict[str, float],
     group_cols: Sequence[str] = (),
     accuracy: int = 10_000,
+    most_ranked: int = 100_000,
 ) -> DataFrame:
     """Linearly interpolated quantiles, per group, without sorting all values.
 
@@ -152,8 +153,9 @@ def exact_quantiles(
     0-based ranks floor((n-1)q) and ceil((n-1)q). Mergeable quantile
     sketches (rank error at most n/accuracy) bracket each target rank; one
     aggregation then counts the values below each bracket and the copies of
-    each distinct value inside it, and only those few distinct values are
-    ranked. Every step is a partial aggregate, so a dominant group or a
+    each distinct value inside it. Brackets are cut down until none holds more
+    than ``most_ranked`` distinct values, and only those are ranked, so no
+    task's share grows with the data. Every step is a partial aggregate, so a dominant group or a
     heavily repeated value costs no more than any other.
     """
     groups = list(group_cols)
@@ -198,31 +200,56 @@ def exact_quantiles(
         # Written once: the size check and the join both read it.
         targets = materialize(sketch.select(*groups, "_n", F.explode(brackets).alias("_b")))
         joined = flatten(join_small(base, targets, groups))
-        keys = groups
     else:
         # A single sketch: its brackets arrive as one scalar subquery.
         one = sketch.select(F.struct(F.col("_n").alias("n"), brackets.alias("b"))).scalar()
         joined = flatten(base.select("_v", one["n"].alias("_n"), F.explode(one["b"]).alias("_b")))
-        keys = []
     in_band = F.col("_v").between(F.col("_lo"), F.col("_hi"))
-    cells = joined.groupBy(*keys, "_name", "_q", "_n", F.when(in_band, F.col("_v")).alias("_bv")).agg(
-        F.count(F.lit(1)).alias("_c"), F.count_if(F.col("_v") < F.col("_lo")).alias("_below")
+    keys = [*groups, "_name"]
+    cells = materialize(
+        joined.groupBy(*keys, "_q", "_n", F.when(in_band, F.col("_v")).alias("_bv")).agg(
+            F.count(F.lit(1)).alias("_c"), F.count_if(F.col("_v") < F.col("_lo")).alias("_below")
+        )
     )
-    below = cells.groupBy(*keys, "_name").agg(F.sum("_below").alias("_below_total"))
-    band = cells.where(F.col("_bv").isNotNull()).join(below, [*keys, "_name"])
-    w = Window.partitionBy(*keys, "_name").orderBy("_bv")
+    below = cells.groupBy(*keys).agg(F.sum("_below").alias("_before"))
+    band = cells.where(F.col("_bv").isNotNull()).drop("_below").join(below, keys)
+    while not band.groupBy(*keys).count().where(F.col("count") > most_ranked).isEmpty():
+        band = materialize(_narrower(band, keys))
+    w = Window.partitionBy(*keys).orderBy("_bv").rowsBetween(Window.unboundedPreceding, -1)
     ranked = band.withColumn(
-        "_first_rank", F.col("_below_total") + F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        "_first_rank", F.col("_before") + F.coalesce(F.sum("_c").over(w), F.lit(0))
     ).withColumn("_last_rank", F.col("_first_rank") + F.col("_c") - 1)
     k = (F.col("_n") - 1) * F.col("_q")
     k_lo, k_hi = F.floor(k), F.ceil(k)
-    picked = ranked.groupBy(*keys, "_name").agg(
+    picked = ranked.groupBy(*keys).agg(
         F.max(F.when((F.col("_first_rank") <= k_lo) & (k_lo <= F.col("_last_rank")), F.col("_bv"))).alias("_v_lo"),
         F.max(F.when((F.col("_first_rank") <= k_hi) & (k_hi <= F.col("_last_rank")), F.col("_bv"))).alias("_v_hi"),
         F.first(k - k_lo).alias("_frac"),
     )
     value = F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac")
-    out = picked.groupBy(*keys).agg(
+    return picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("_name") == name, value)).alias(name) for name in quantiles]
     )
-    return out
+
+
+def _narrower(band: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of each bracket, about a hundredth of its values, that holds the target ranks.
+
+    ``band`` has one row per distinct value ``_bv`` with its copies ``_c`` and
+    the number of values before the bracket, ``_before``.
+    """
+    cuts = band.groupBy(*keys).agg(F.percentile_approx("_bv", [i / 100 for i in range(1, 100)]).alias("_cuts"))
+    part = F.size(F.filter("_cuts", lambda cut: cut < F.col("_bv"))).alias("_part")
+    parts = band.join(cuts, list(keys)).select(*band.columns, part)
+    # At most a hundred rows per bracket.
+    counts = parts.groupBy(*keys, "_part", "_q", "_n", "_before").agg(F.sum("_c").alias("_held"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_before") + F.coalesce(F.sum("_held").over(earlier), F.lit(0))
+    rank = (F.col("_n") - 1) * F.col("_q")
+    wanted = counts.withColumn("_first", first).where(
+        (F.col("_first") <= F.ceil(rank)) & (F.col("_first") + F.col("_held") > F.floor(rank))
+    )
+    start = F.min("_first").over(Window.partitionBy(*keys))
+    wanted = wanted.select(*keys, "_part", start.alias("_start"))
+    kept = parts.join(wanted, [*keys, "_part"])
+    return kept.withColumn("_before", F.col("_start")).select(*band.columns)

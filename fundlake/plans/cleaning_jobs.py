@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundlake.operators import cleaning, quality
+from fundlake.operators import cleaning, incremental, quality
 from fundlake.plans import common
 from fundlake.runtime import source_scoped_path
 from fundlake.sources.export import export_by_key, read_export
@@ -60,21 +61,10 @@ def upsert_nav_corrections(spark: SparkSession, data_dir: str, cut: str = DEFAUL
     ``cut`` is an ISO-8601 instant; give its zone (``Z`` for UTC) so the
     split does not depend on the session time zone.
     """
-    from pyspark.sql import functions as F
-
-    from fundlake.operators import incremental
-    from fundlake.runtime import materialize
-
     raw_nav = common.raw(spark, data_dir, "nav_history")
-    t = F.lit(cut).cast("timestamp")
     path = source_scoped_path(spark, "nav_store", data_dir)
-    # Rows are clustered by bucket first, so each bucket folder gets one file.
-    base = incremental.nav_state(raw_nav.where(F.col("ingested_at") < t))
-    base.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    # The declared schema also reads a store without rows, when the cut precedes all loads.
-    stored = spark.read.schema(base.schema).parquet(path)
-    merged = materialize(incremental.merge_nav_batch(stored, raw_nav.where(F.col("ingested_at") >= t)))
-    merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(path)
-    return spark.read.schema(base.schema).parquet(path).select("amfi_code", "nav_date", "nav")
+    buckets = incremental.bucket_count(raw_nav.count())
+    late = F.col("ingested_at") >= F.lit(cut).cast("timestamp")
+    incremental.create_nav_store(raw_nav.where(~late), path, buckets)
+    incremental.update_nav_store(path, raw_nav.where(late), buckets)
+    return incremental.read_nav_store(spark, path).select("amfi_code", "nav_date", "nav")

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from fundlake.functions import (
@@ -362,8 +363,6 @@ def test_export_table_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize("accuracy", [10, 100_000])
 def test_exact_quantiles_match_numpy_interpolation(spark, accuracy):
-    import numpy as np
-
     rows = [("a", float(v)) for v in np.random.default_rng(7).normal(size=3000).round(3)]
     rows += [("b", 1.0), ("b", 5.0)] + [("c", 0.0)] * 40 + [("c", 1.0)]
     df = spark.createDataFrame(rows, "g string, v double")
@@ -378,6 +377,21 @@ def test_exact_quantiles_match_numpy_interpolation(spark, accuracy):
     assert whole.p50 == pytest.approx(float(np.quantile(allv, 0.5)), abs=1e-12)
 
 
+def test_exact_quantiles_narrow_wide_brackets(spark, monkeypatch):
+    from fundlake.operators import positions
+
+    passes, narrower = [], positions._narrower
+    monkeypatch.setattr(positions, "_narrower", lambda *args: passes.append(1) or narrower(*args))
+    rng = np.random.default_rng(8)
+    values = {"a": rng.normal(size=60_000), "b": np.repeat(rng.normal(size=300), 200), "c": np.arange(5.0)}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs], "g string, v double")
+    qs = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p999": 0.999, "p100": 1.0}
+    got = exact_quantiles(df, "v", qs, group_cols=["g"], accuracy=10, most_ranked=10).collect()
+    assert len(got) == 3 and len(passes) >= 2
+    for row in got:
+        assert [row[name] for name in qs] == pytest.approx(np.quantile(values[row.g], list(qs.values())).tolist(), abs=1e-12)
+
+
 def test_dedup_keep_last(spark):
     df = spark.createDataFrame(
         [(1, "a", 1, 5.0), (1, "a", 3, 4.0), (1, "a", 3, 6.0), (1, "b", 2, 1.0), (2, "a", None, 9.0)],
