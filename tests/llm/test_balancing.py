@@ -81,6 +81,36 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def brute_force_rates(size, target, most=2.0):
+    """Halve the range of the multiplier until the expected words meet the target."""
+    size = np.array(size, float)
+    low, high = -1.0, 1.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        given = (size * np.minimum(most, np.exp(np.minimum(middle * size, 1)))).sum()
+        low, high = (middle, high) if given < target else (low, middle)
+    return np.minimum(most, np.exp(np.minimum(high * size, 1)))
+
+
+def test_rates_match_a_brute_force_solution(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, "w " * int(n), f"s{i % 5}") for i, n in enumerate(np.minimum(rng.pareto(1.0, 4000) * 20 + 1, 6000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for share in (0.3, 1.5):
+        got = collections.defaultdict(list)
+        for row in mixing.mix_sources(docs, share=share).collect():
+            got[row.source_key].append(row)
+        for part in got.values():
+            rates = brute_force_rates([r.size for r in part], part[0].target)
+            assert np.allclose([r.rate for r in part], rates, atol=1e-6)
+            assert abs(sum(r.size * r.copies for r in part) - part[0].target) <= 0.01 * part[0].target
+            assert all(r.copies <= 2 for r in part)
+            # Short and long documents alike are taken about as often as their rate says.
+            short = np.array([r.size <= 40 for r in part])
+            copies = np.array([r.copies for r in part])
+            assert abs(copies[short].mean() - rates[short].mean()) < 0.1
+
+
 def test_a_long_document_does_not_keep_a_source_from_its_target(spark):
     for first in range(0, 400, 100):  # other ids, so another order
         rows = [(first + i, "w " * (100 + 7 * i), "a") for i in range(50)] + [(first + 50, "w " * 20_000, "a")]
