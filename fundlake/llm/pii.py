@@ -1,7 +1,8 @@
 """Replacement of personal data by keyed surrogates of the same form.
 
-E-mail addresses, phone numbers, payment card numbers, IPv4 addresses and
-names are found by patterns. Every surrogate is the image of its original
+E-mail addresses, phone numbers, payment card and bank account numbers (IBAN),
+United States social security numbers, IPv4 addresses and names are found by
+patterns. Every surrogate is the image of its original
 under a keyed permutation of all values of the same format, so equal entities
 stay equal across the corpus, different ones stay different without any shared
 table, and no entity maps to itself. Candidates that would break a format's
@@ -12,11 +13,16 @@ Phone numbers are found with a country code after ``+``, and in the national
 forms of North America, France, Germany, the United Kingdom and Spain. Nine
 digits without any space are no phone number, as they may be any count.
 
+Surrogate names are made of vowels and consonants where the original has them
+and keep its last letter, which tells the gender of most given names and of
+Slavic surnames. Letters of other scripts are replaced within their script.
+
 Names are found after a title only, up to two words, and wherever a word found
 this way comes again in the same text. Not detected are people who are never
 mentioned with a title, third and later words of a name, what follows a hyphen
-or an apostrophe in it, and, after Dr, Prof, M., Sr and the like, names
-written in lower case.
+or an apostrophe or a combining mark in it, and, after Dr, Prof, M., Sr and the like, names
+written in lower case. Words of more than 64 letters are neither names nor
+parts of an address, so the time taken grows with the text's length only.
 """
 
 from __future__ import annotations
@@ -24,7 +30,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -32,7 +40,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}){0,8}\.[^\W\d_]{2,24}",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){1,2}(?: ?\d{4}){2}(?: ?[A-Z\d]{4}){0,4}(?: ?[A-Z\d]{1,3})?(?!\w)",
+    "ssn": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\w.+-])(?:\d{4}[ -]?){3}\d{1,7}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d{2,4}){2,5}"
@@ -45,7 +55,7 @@ PATTERNS = {
     "name": r"\b(?P<title>Mrs|Mr|Ms|Miss|Herr|Frau|Mme|Monsieur|Madame|Señora|Señor|Господин|Госпожа"
     # These are also words or initials, so a capital must follow.
     r"|(?:Dra?|Profa?|Sra?|Srta|Mlle|M(?=\.))(?=\.? [A-ZÀ-ÖØ-ÞŒŠŽА-ЯЁ]))\b\.? (?:(?:Dra?|Profa?)\b\.? )*"
-    r"(?P<given>[^\W\d_]+)(?: (?P<family>[^\W\d_]+))?",
+    r"(?P<given>[^\W\d_]{1,64}+)(?![^\W\d_])(?: (?P<family>[^\W\d_]{1,64}+)(?![^\W\d_]))?",
 }
 FEMALE_TITLES = {"Mrs", "Ms", "Miss", "Frau", "Mme", "Mlle", "Madame", "Señora", "Sra", "Srta", "Dra", "Profa", "Госпожа"}
 # Surrogate given names by script and gender; any list works, as long as names are distinct.
@@ -64,10 +74,35 @@ ALPHABETS = (
     "αβγδεζηθικλμνξοπρστυφχψω",
     "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
 )
+VOWELS = "aeiouyAEIOUYаеиоуыэюяАЕИОУЫЭЮЯ"
 _ALPHABET_OF = {letter: alphabet for alphabet in ALPHABETS for letter in alphabet}
 RESERVED_DOMAIN = re.compile(r"(?:^|(?<=\.))example\.[a-z]+$", re.IGNORECASE)
 
 
+@cache
+def alphabet_of(letter: str) -> str:
+    """The characters that may stand for a letter or digit; empty for any other character.
+
+    Outside the listed alphabets these are the letters of the same kind, such
+    as capitals, among the 256 code points around it, which share its script.
+    """
+    if letter in _ALPHABET_OF or not letter.isalnum():
+        return _ALPHABET_OF.get(letter, "")
+    first = ord(letter) & ~255
+    near = (chr(code) for code in range(first, first + 256))
+    kind = unicodedata.category(letter)
+    return "".join(c for c in near if c not in _ALPHABET_OF and unicodedata.category(c) == kind)
+
+
+@cache
+def name_alphabet_of(letter: str) -> str:
+    """Vowels for a vowel and consonants for a consonant of the Latin and Cyrillic alphabets."""
+    alphabet = alphabet_of(letter)
+    if not any(vowel in alphabet for vowel in VOWELS):
+        return alphabet
+    return "".join(c for c in alphabet if (c in VOWELS) == (letter in VOWELS))
+
+
 class KeyedPermutation:
     """A keyed permutation of the integers below ``size`` without fixed points.
 
@@ -100,12 +135,18 @@ class KeyedPermutation:
         return self._walk((self._walk(value, range(6), 1) + 1) % self.size, range(5, -1, -1), -1)
 
 
-def permute_text(key: bytes, kind: str, text: str, fits: Callable[[str], bool] = lambda _: True) -> str:
+def permute_text(
+    key: bytes,
+    kind: str,
+    text: str,
+    fits: Callable[[str], bool] = lambda _: True,
+    alphabet: Callable[[str], str] = alphabet_of,
+) -> str:
     """Replace letters and digits by others of their alphabet, one to one among texts of a format.
 
-    Characters of no listed alphabet stay. ``fits`` must accept ``text``.
+    Characters without an alphabet stay. ``fits`` must accept ``text``.
     """
-    alphabets = [_ALPHABET_OF.get(letter) for letter in text]
+    alphabets = [alphabet(letter) for letter in text]
     size = 1
     for alphabet in alphabets:
         size *= len(alphabet) if alphabet else 1
@@ -135,6 +176,12 @@ def _luhn(digits: str) -> bool:
     return sum(doubled) % 10 == 0
 
 
+def _valid_iban(value: str) -> bool:
+    """Whether the check digits are right: letters count from 10, and the first four characters go last."""
+    value = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
 class Surrogates:
     """Surrogates of each type under one key."""
 
@@ -156,6 +203,14 @@ class Surrogates:
         check = lambda rest: _luhn(re.sub(r"\D", "", value[0] + rest)) == valid
         return value[0] + permute_text(self.key, "card" + value[0], value[1:], check)
 
+    def iban(self, value: str) -> str:
+        """Keeps grouping, the country, and whether the check digits are valid."""
+        country, valid = value[:2], _valid_iban(value)
+        return country + permute_text(self.key, "iban" + country, value[2:], lambda rest: _valid_iban(country + rest) == valid)
+
+    def ssn(self, value: str) -> str:
+        return permute_text(self.key, "ssn", value)
+
     def phone(self, value: str) -> str:
         """Keeps punctuation and the country code, and is again a phone number."""
         code = re.match(r"\+\d{1,3}(?=\D)|", value).group()
@@ -181,10 +236,12 @@ class Surrogates:
         return self.word(value)
 
     def word(self, value: str) -> str:
-        """New letters of the same script and case, never a listed given name."""
+        """New letters of the same script and case before the last one, never a listed given name."""
         if value in self.names:
             return self.given(value, any(value in GIVEN_NAMES[s, "female"] for s in ("latin", "cyrillic")))
-        return permute_text(self.key, "family", value, lambda word: word not in self.names)
+        kept = value[-1] if len(value) > 1 and value[-1] in _ALPHABET_OF else ""
+        rest = value[: len(value) - len(kept)]
+        return permute_text(self.key, "name" + kept, rest, lambda new: new + kept not in self.names, name_alphabet_of) + kept
 
 
 def replace_entities(text: str, surrogates: Surrogates, finder: re.Pattern) -> tuple[str, int]:

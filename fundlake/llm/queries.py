@@ -6,6 +6,8 @@ per search result) with the figures by which a result can be checked.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from fundlake.llm import (
 )
 from fundlake.llm.tables import held_out, read, training_sample
 
+PROCESS_KEY = token_hex(32)
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier fitted on at most 1,500 labelled texts a class."""
@@ -113,9 +117,11 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace personal data in every document by keyed surrogates.
 
-    The key comes from the session setting ``fundlake.pii.key``.
+    The key comes from the session setting ``fundlake.pii.key``. Without one,
+    a random key is used that ends with this process, so surrogates agree
+    within it but cannot be traced back, or matched with those of other runs.
     """
-    key = spark.conf.get("fundlake.pii.key", "fundlake")
+    key = spark.conf.get("fundlake.pii.key", None) or PROCESS_KEY
     docs = read(spark, data_dir, "documents").select("doc_id", pii.replace_pii("text", key).alias("r"))
     return docs.select("doc_id", "r.text", "r.n_replaced")
 
