@@ -244,6 +244,11 @@ class Surrogates:
         return permute_text(self.key, "name" + kept, rest, lambda new: new + kept not in self.names, name_alphabet_of) + kept
 
 
+def entity_finder() -> re.Pattern:
+    """All patterns in one. None starts inside a word, so only starts of words are tried."""
+    return re.compile(r"(?<!\w)(?:" + "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()) + ")")
+
+
 def replace_entities(text: str, surrogates: Surrogates, finder: re.Pattern) -> tuple[str, int]:
     """The text with all personal data replaced, and the number of replacements."""
     names: dict[str, str] = {}
@@ -287,7 +292,7 @@ def replace_pii(text: str | Column, key: str) -> Column:
     @F.pandas_udf(T.StructType().add("text", T.StringType()).add("n_replaced", T.LongType()))
     def replaced(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         surrogates = Surrogates(key.encode())
-        finder = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+        finder = entity_finder()
         for texts in batches:
             rows = [(None, 0) if t is None else replace_entities(t, surrogates, finder) for t in texts]
             yield pd.DataFrame(rows, columns=["text", "n_replaced"])
