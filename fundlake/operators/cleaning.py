@@ -134,6 +134,18 @@ def nav_winners(raw: DataFrame) -> DataFrame:
     return latest_per_day(valid, "amfi_code", "nav_day", "nav", "ingested_at").withColumnRenamed("nav_day", "nav_date")
 
 
+def price_spans(raw: DataFrame) -> DataFrame:
+    """Each fund's first and last day with a valid price, and the last price.
+
+    Gives what the cleaned history begins and ends with, in one aggregate
+    over raw rows: ``amfi_code, first_date, nav_date, nav``.
+    """
+    valid = parse_nav_rows(raw).where(F.col("nav_day").isNotNull() & valid_price("nav"))
+    last = F.max(F.struct("nav_day", "ingested_at", "nav"))
+    spans = valid.groupBy("amfi_code").agg(F.min("nav_day").alias("first_date"), last.alias("_last"))
+    return spans.select("amfi_code", "first_date", F.col("_last.nav_day").alias("nav_date"), F.col("_last.nav").alias("nav"))
+
+
 def clean_nav_history(raw: DataFrame) -> DataFrame:
     """Validate, deduplicate and calendar-fill raw prices.
 

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from fundlake.operators.scoring import top_by_count
 
 
-def top_funds_by_coverage(returns: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` funds with the most returns; ties by ascending code."""
-    counts = returns.groupBy("amfi_code").agg(F.count("daily_return").alias("return_count"))
+def top_funds_by_coverage(spans: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` funds with the most daily returns; ties by ascending code.
+
+    ``spans`` holds each fund's ``first_date`` and last ``nav_date``. A filled
+    history has a return on every day after its first, so they give the count.
+    """
+    days = F.datediff("nav_date", "first_date").cast("long")
+    counts = spans.select("amfi_code", days.alias("return_count")).where("return_count > 0")
     return top_by_count(counts, "amfi_code", "return_count", n)
 
 

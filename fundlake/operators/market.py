@@ -31,10 +31,9 @@ def aum_by_house_year(aum: DataFrame, start_year: int = 2022, end_year: int = 20
     )
 
 
-def _share(df: DataFrame, dim: str, value_col: str | None) -> DataFrame:
+def _share(df: DataFrame, dim: str, value_col: str) -> DataFrame:
     rows = df.where(F.col(dim).isNotNull())
-    measure = F.count(F.lit(1)) if value_col is None else F.sum(value_col)
-    grouped = rows.groupBy(dim).agg(measure.alias("_m"))
+    grouped = rows.groupBy(dim).agg(F.sum(value_col).alias("_m"))
     # The total runs over the grouped rows: one row per distinct value.
     total = F.sum("_m").over(Window.partitionBy())
     return grouped.withColumn("_pct", F.col("_m").cast("double") * 100 / total.cast("double"))
@@ -42,15 +41,11 @@ def _share(df: DataFrame, dim: str, value_col: str | None) -> DataFrame:
 
 def demographic_share(tx: DataFrame, dims: tuple[str, ...] = ("age_group", "gender")) -> DataFrame:
     """Transaction rows and percent of the non-NULL total per value of each dimension."""
-    out = None
-    for dim in dims:
-        part = _share(tx, dim, None).select(
-            F.lit(dim).alias("dimension"),
-            F.col(dim).alias("value"),
-            F.col("_m").cast("long").alias("transaction_count"),
-            F.col("_pct").alias("pct"),
-        )
-        out = part if out is None else out.unionByName(part)
+    values = tx.unpivot([], list(dims), "dimension", "value").where(F.col("value").isNotNull())
+    counts = values.groupBy("dimension", "value").agg(F.count("*").alias("transaction_count"))
+    # The total runs over one row per distinct value.
+    total = F.sum("transaction_count").over(Window.partitionBy("dimension"))
+    out = counts.withColumn("pct", F.col("transaction_count") * F.lit(100.0) / total)
     return out.orderBy("dimension", "value")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.operators.timeseries import daily_returns, drawdown_series, years_before
@@ -20,6 +20,24 @@ RISK_FREE_RATE = 0.065
 PERIODS_PER_YEAR = 252
 
 
+def _growth_totals(years: tuple[int, ...]) -> list[Column]:
+    """What each horizon's growth needs of a fund's rows, which carry its last date as ``_end``."""
+    totals = [F.max_by("nav", "nav_date").alias("_last")]
+    for y in years:
+        inside = F.col("nav_date") >= years_before(F.col("_end"), y)
+        totals.append(F.min_by(F.when(inside, F.col("nav")), F.when(inside, F.col("nav_date"))).alias(f"_first_{y}"))
+        totals.append(F.count_if(inside).alias(f"_n_{y}"))
+    return totals
+
+
+def _growth_rates(years: tuple[int, ...]) -> list[Column]:
+    rates = []
+    for y in years:
+        growth = F.pow(F.try_divide(F.col("_last"), F.col(f"_first_{y}")), F.lit(1.0 / y))
+        rates.append(F.when(F.col(f"_n_{y}") >= 2, (growth - 1) * 100).cast("double").alias(f"cagr_{y}yr_pct"))
+    return rates
+
+
 def trailing_cagr(nav: DataFrame, years: tuple[int, ...] = (1, 3, 5)) -> DataFrame:
     """Trailing CAGR (percent) per fund for each horizon, ending at its last date.
 
@@ -29,19 +47,7 @@ def trailing_cagr(nav: DataFrame, years: tuple[int, ...] = (1, 3, 5)) -> DataFra
     """
     end = F.max("nav_date").over(Window.partitionBy("amfi_code"))
     rows = nav.select("amfi_code", "nav_date", "nav", end.alias("_end"))
-    aggs = [F.max_by("nav", "nav_date").alias("_last")]
-    for y in years:
-        inside = F.col("nav_date") >= years_before(F.col("_end"), y)
-        aggs.append(F.min_by(F.when(inside, F.col("nav")), F.when(inside, F.col("nav_date"))).alias(f"_first_{y}"))
-        aggs.append(F.count_if(inside).alias(f"_n_{y}"))
-    per_fund = rows.groupBy("amfi_code").agg(*aggs)
-    out = [F.col("amfi_code")]
-    for y in years:
-        growth = F.pow(F.try_divide(F.col("_last"), F.col(f"_first_{y}")), F.lit(1.0 / y))
-        out.append(
-            F.when(F.col(f"_n_{y}") >= 2, (growth - 1) * 100).cast("double").alias(f"cagr_{y}yr_pct")
-        )
-    return per_fund.select(*out)
+    return rows.groupBy("amfi_code").agg(*_growth_totals(years)).select("amfi_code", *_growth_rates(years))
 
 
 def _excess_ratio(mean_r, sd, rf: float, periods: int):
@@ -74,6 +80,16 @@ def sortino_ratio(
     )
 
 
+def _risk_figures(rf: float, periods: int) -> list[Column]:
+    """Ratios and worst drawdown of rows with ``daily_return`` and ``_dd``."""
+    r = F.col("daily_return")
+    return [
+        _excess_ratio(F.avg(r), F.stddev_samp(r), rf, periods).alias("sharpe_ratio"),
+        _excess_ratio(F.avg(r), F.stddev_samp(F.when(r < 0, r)), rf, periods).alias("sortino_ratio"),
+        (F.min("_dd") * 100).alias("max_drawdown_pct"),
+    ]
+
+
 def risk_metrics(
     nav: DataFrame, rf: float = RISK_FREE_RATE, periods: int = PERIODS_PER_YEAR
 ) -> DataFrame:
@@ -88,12 +104,33 @@ def risk_metrics(
         Window.unboundedPreceding, 0
     )
     rows = rows.withColumn("_dd", F.col("nav") / F.max("nav").over(running) - 1)
-    r = F.col("daily_return")
-    return rows.groupBy("amfi_code").agg(
-        _excess_ratio(F.avg(r), F.stddev_samp(r), rf, periods).alias("sharpe_ratio"),
-        _excess_ratio(F.avg(r), F.stddev_samp(F.when(r < 0, r)), rf, periods).alias("sortino_ratio"),
-        (F.min("_dd") * 100).alias("max_drawdown_pct"),
+    return rows.groupBy("amfi_code").agg(*_risk_figures(rf, periods))
+
+
+def _regression_totals(y: str, x: str) -> list[Column]:
+    yc, xc = F.col(y), F.col(x)
+    return [
+        F.regr_count(yc, xc).alias("observations"),
+        F.regr_sxx(yc, xc).alias("_sxx"),
+        F.regr_syy(yc, xc).alias("_syy"),
+        F.regr_sxy(yc, xc).alias("_sxy"),
+        F.regr_avgx(yc, xc).alias("_mx"),
+        F.regr_avgy(yc, xc).alias("_my"),
+    ]
+
+
+def _regression_figures(periods: int, digits: int) -> list[Column]:
+    slope = F.when(F.col("_sxx") > 0, F.col("_sxy") / F.col("_sxx"))
+    intercept = F.col("_my") - slope * F.col("_mx")
+    r2 = F.when(
+        (F.col("_sxx") > 0) & (F.col("_syy") > 0),
+        F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy")),
     )
+    return [
+        F.round(intercept * periods * 100, digits).alias("alpha_pct"),
+        F.round(slope, digits).alias("beta"),
+        F.round(r2, digits).alias("r_squared"),
+    ]
 
 
 def regression_stats(
@@ -112,27 +149,42 @@ def regression_stats(
     three; constant y gives NULL r_squared. Groups under ``min_obs`` pairs
     are dropped.
     """
-    yc, xc = F.col(y), F.col(x)
-    stats = pairs.groupBy(*keys).agg(
-        F.regr_count(yc, xc).alias("observations"),
-        F.regr_sxx(yc, xc).alias("_sxx"),
-        F.regr_syy(yc, xc).alias("_syy"),
-        F.regr_sxy(yc, xc).alias("_sxy"),
-        F.regr_avgx(yc, xc).alias("_mx"),
-        F.regr_avgy(yc, xc).alias("_my"),
-    )
-    slope = F.when(F.col("_sxx") > 0, F.col("_sxy") / F.col("_sxx"))
-    intercept = F.col("_my") - slope * F.col("_mx")
-    r2 = F.when(
-        (F.col("_sxx") > 0) & (F.col("_syy") > 0),
-        F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy")),
+    stats = pairs.groupBy(*keys).agg(*_regression_totals(y, x))
+    fitted = stats.where(F.col("observations") >= min_obs)
+    return fitted.select(*keys, *_regression_figures(periods, digits), F.col("observations").cast("long").alias("observations"))
+
+
+def fund_measures(
+    nav: DataFrame,
+    years: tuple[int, ...] = (1, 3, 5),
+    rf: float = RISK_FREE_RATE,
+    periods: int = PERIODS_PER_YEAR,
+    min_obs: int = 30,
+) -> DataFrame:
+    """Growth, risk and regression figures of every fund from one pass over its prices.
+
+    ``nav`` also holds the ``index_return`` of each fund's benchmark on that
+    day, NULL where there is none. Gives the columns of ``trailing_cagr`` and
+    ``risk_metrics``, and ``alpha_pct``, ``beta`` and ``r_squared`` of
+    ``regression_stats``, NULL with fewer than ``min_obs`` pairs.
+    """
+    by_day = Window.partitionBy("amfi_code").orderBy("nav_date")
+    before = F.lag("nav").over(by_day)
+    rows = nav.withColumn("_before", before).withColumn("_end", F.max("nav_date").over(Window.partitionBy("amfi_code")))
+    # A fund's first price has no return, and is no part of the running peak.
+    returned = F.col("_before").isNotNull()
+    peak = F.max(F.when(returned, F.col("nav"))).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumn("_dd", F.when(returned, F.col("nav") / peak - 1)).withColumn(
+        "daily_return", F.try_divide(F.col("nav"), F.col("_before")) - 1
     )
-    return stats.where(F.col("observations") >= min_obs).select(
-        *keys,
-        F.round(intercept * periods * 100, digits).alias("alpha_pct"),
-        F.round(slope, digits).alias("beta"),
-        F.round(r2, digits).alias("r_squared"),
-        F.col("observations").cast("long").alias("observations"),
+    totals = [*_growth_totals(years), *_risk_figures(rf, periods), *_regression_totals("daily_return", "index_return")]
+    fitted = [
+        F.when(F.col("observations") >= min_obs, F.col(c)).alias(c) for c in ("alpha_pct", "beta", "r_squared")
+    ]
+    return (
+        rows.groupBy("amfi_code").agg(*totals)
+        .select("*", *_growth_rates(years), *_regression_figures(periods, 4))
+        .select("amfi_code", *[f"cagr_{y}yr_pct" for y in years], "sharpe_ratio", "sortino_ratio", "max_drawdown_pct", *fitted)
     )
 
 

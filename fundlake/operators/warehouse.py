@@ -11,8 +11,10 @@ unknown (inner joins in reports drop them).
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.positions import dense_ids
@@ -142,41 +144,34 @@ def constraint_audit(wh: Warehouse) -> DataFrame:
     """Violations per table and rule: NOT NULL, primary key, foreign key.
 
     Seven rows, zeros included. Foreign-key rows are fact rows whose
-    non-NULL ``amfi_code`` is absent from the dimension (``left_anti``).
+    non-NULL ``amfi_code`` is absent from the dimension. Each fact is read
+    once and counted per fund before it meets the dimension.
     """
-    dim_codes = wh.dim_fund.select("amfi_code").distinct()
-    dim = dim_fund_violations(wh.dim_fund)
+    dim_codes = wh.dim_fund.select("amfi_code").distinct().withColumn("known", F.lit(True))
+
+    def violations(table: str, **counts: str) -> Column:
+        return F.inline(
+            F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(n).alias("violations")) for rule, n in counts.items()])
+        )
 
-    def count_rows(df: DataFrame, table: str, rule: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
+    def fact_rules(table: str, required: list[str]) -> DataFrame:
+        missing = reduce(or_, [F.col(c).isNull() for c in required], F.lit(False))
+        per_fund = getattr(wh, table).groupBy("amfi_code").agg(F.count("*").alias("rows"), F.count_if(missing).alias("nulls"))
+        orphan = F.col("amfi_code").isNotNull() & F.col("known").isNull()
+        counted = per_fund.join(dim_codes, "amfi_code", "left").agg(
+            F.coalesce(F.sum("nulls"), F.lit(0)).alias("nulls"),
+            F.coalesce(F.sum(F.when(orphan, F.col("rows"))), F.lit(0)).alias("orphans"),
         )
+        rules = {"not_null": "nulls"} if required else {}
+        return counted.select(violations(table, **rules, foreign_key="orphans"))
 
-    def orphans(fact: DataFrame, table: str) -> DataFrame:
-        keyed = fact.select("amfi_code").where(F.col("amfi_code").isNotNull())
-        return count_rows(keyed.join(dim_codes, "amfi_code", "left_anti"), table, "foreign_key")
-
-    nav_nulls = wh.fact_nav.where(F.col("nav_date").isNull() | F.col("nav").isNull())
-    tx = wh.fact_transactions
-    tx_nulls = tx.where(
-        F.col("transaction_date").isNull()
-        | F.col("transaction_type").isNull()
-        | F.col("amount_inr").isNull()
-        | F.col("kyc_status").isNull()
+    dim = dim_fund_violations(wh.dim_fund)
+    return (
+        dim.select(violations("dim_fund", not_null="not_null", primary_key="primary_key"))
+        .unionByName(fact_rules("fact_nav", ["nav_date", "nav"]))
+        .unionByName(fact_rules("fact_transactions", ["transaction_date", "transaction_type", "amount_inr", "kyc_status"]))
+        .unionByName(fact_rules("fact_performance", []))
     )
-    parts = [
-        dim.select(F.lit("dim_fund").alias("table_name"), F.lit("not_null").alias("rule"), F.col("not_null").alias("violations")),
-        dim.select(F.lit("dim_fund").alias("table_name"), F.lit("primary_key").alias("rule"), F.col("primary_key").alias("violations")),
-        count_rows(nav_nulls, "fact_nav", "not_null"),
-        count_rows(tx_nulls, "fact_transactions", "not_null"),
-        orphans(wh.fact_nav, "fact_nav"),
-        orphans(wh.fact_transactions, "fact_transactions"),
-        orphans(wh.fact_performance, "fact_performance"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def load_warehouse(spark: SparkSession, wh: Warehouse, out_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ def clean_nav(spark: SparkSession, data_dir: str, funds: DataFrame | None = None
     return cleaning.clean_nav_history(nav)
 
 
+def price_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.price_spans(raw(spark, data_dir, "nav_history"))
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw(spark, data_dir, "fund_txns"))
 

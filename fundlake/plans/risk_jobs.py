@@ -9,7 +9,7 @@ from fundlake.functions import clamp, strip_text
 from fundlake.operators import benchmark, distributions, risk, scoring, timeseries
 from fundlake.operators.joins import join_small
 from fundlake.plans import common
-from fundlake.runtime import source_scoped_path
+from fundlake.runtime import materialize, source_scoped_path
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,47 +110,25 @@ def tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _master_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.raw(spark, data_dir, "fund_master").select(
-        "amfi_code", "fund_house", "sub_category", "benchmark", "expense_ratio_pct"
-    ).distinct()
-
-
-def _priced_funds(spark: SparkSession, data_dir: str):
-    nav = common.stored_clean_nav(spark, data_dir)
-    funds = _master_funds(spark, data_dir).join(
-        nav.select("amfi_code").distinct(), "amfi_code", "left_semi"
-    )
-    return nav, funds
+    """One registry row per fund; of several, the one that sorts last."""
+    details = F.max(F.struct("fund_house", "sub_category", "benchmark", "expense_ratio_pct")).alias("_f")
+    return common.raw(spark, data_dir, "fund_master").groupBy("amfi_code").agg(details).select("amfi_code", "_f.*")
 
 
 def fund_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth, risk and benchmark-relative measures per registered fund; stored."""
-    nav, funds = _priced_funds(spark, data_dir)
-    cagr = risk.trailing_cagr(nav)
-    metrics = risk.risk_metrics(nav)
-    returns = timeseries.daily_returns(nav)
+    funds = _master_funds(spark, data_dir)
     idx = benchmark.normalised_index_returns(common.raw(spark, data_dir, "index_levels"))
-    fund_bench = funds.select("amfi_code", F.lower(strip_text("benchmark")).alias("index_name")).where(
-        F.col("index_name").isNotNull()
-    )
-    tagged = join_small(returns, fund_bench, "amfi_code")
     index = idx.select(
         "index_name", F.col("index_date").alias("nav_date"), F.col("market_return").alias("index_return")
     )
-    pairs = join_small(tagged, index, ["index_name", "nav_date"]).withColumnRenamed(
-        "daily_return", "fund_return"
-    )
-    reg = risk.regression_stats(pairs, ["amfi_code"]).select("amfi_code", "alpha_pct", "beta")
-    report = (
-        funds.select("amfi_code", "fund_house", "sub_category", "benchmark")
-        .join(cagr, "amfi_code", "left")
-        .join(metrics, "amfi_code", "left")
-        .join(reg, "amfi_code", "left")
-        .select(
-            "amfi_code", "fund_house", "sub_category", "benchmark",
-            "cagr_1yr_pct", "cagr_3yr_pct", "cagr_5yr_pct",
-            "sharpe_ratio", "sortino_ratio", "max_drawdown_pct", "alpha_pct", "beta",
-        )
+    names = funds.select("amfi_code", F.lower(strip_text("benchmark")).alias("index_name"))
+    nav = join_small(common.clean_nav(spark, data_dir), names, "amfi_code")
+    measures = risk.fund_measures(join_small(nav, index, ["index_name", "nav_date"], "left"))
+    report = funds.join(measures, "amfi_code").select(
+        "amfi_code", "fund_house", "sub_category", "benchmark",
+        "cagr_1yr_pct", "cagr_3yr_pct", "cagr_5yr_pct",
+        "sharpe_ratio", "sortino_ratio", "max_drawdown_pct", "alpha_pct", "beta",
     )
     path = source_scoped_path(spark, "fund_risk_report", data_dir)
     report.write.mode("overwrite").parquet(path)
@@ -159,18 +137,19 @@ def fund_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def computed_fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard's weights applied to metrics computed from prices."""
-    nav, funds = _priced_funds(spark, data_dir)
-    cagr = risk.trailing_cagr(nav, years=(3,))
-    metrics = risk.risk_metrics(nav).select("amfi_code", "sharpe_ratio", "max_drawdown_pct")
-    pairs = _pooled_pairs(spark, data_dir, "Nifty 100", "Nifty 100")
-    alpha = risk.regression_stats(pairs, ["amfi_code"]).select("amfi_code", F.col("alpha_pct").alias("alpha"))
-    table = (
-        funds.select("amfi_code", clamp("expense_ratio_pct", 0.1, 2.5).alias("expense_ratio_pct"))
-        .join(cagr.select("amfi_code", F.col("cagr_3yr_pct").alias("return_3yr_pct")), "amfi_code", "left")
-        .join(metrics, "amfi_code", "left")
-        .join(alpha, "amfi_code", "left")
+    idx = benchmark.pooled_series_returns(common.raw(spark, data_dir, "index_levels"), "Nifty 100", "Nifty 100")
+    index = idx.select(F.col("index_date").alias("nav_date"), F.col("market_return").alias("index_return"))
+    measures = risk.fund_measures(join_small(common.clean_nav(spark, data_dir), index, "nav_date", "left"), years=(3,))
+    table = _master_funds(spark, data_dir).join(measures, "amfi_code").select(
+        "amfi_code",
+        clamp("expense_ratio_pct", 0.1, 2.5).alias("expense_ratio_pct"),
+        F.col("cagr_3yr_pct").alias("return_3yr_pct"),
+        "sharpe_ratio",
+        "max_drawdown_pct",
+        F.col("alpha_pct").alias("alpha"),
     )
-    scored = scoring.fund_scorecard(table)
+    # Each metric is ranked on its own, so the figures are written once.
+    scored = scoring.fund_scorecard(materialize(table))
     return scored.select(
         "amfi_code", "return_3yr_pct", "sharpe_ratio", "alpha", "expense_ratio_pct", "max_drawdown_pct", "fund_score"
     ).orderBy(*scoring.score_order(scored))

@@ -57,13 +57,12 @@ def growth_of_100(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_funds_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten funds with the most daily returns."""
-    return correlation.top_funds_by_coverage(common.fund_returns(spark, data_dir))
+    return correlation.top_funds_by_coverage(common.price_spans(spark, data_dir))
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise return correlation among the ten funds with the longest history."""
-    # All returns feed both the choice of funds and the pair join, and the
-    # ten-fund list feeds a semi-join and the pair grid: write each once.
-    returns = materialize(common.fund_returns(spark, data_dir))
-    funds = materialize(correlation.top_funds_by_coverage(returns))
+    # The list of ten funds and their returns are each read more than once.
+    funds = materialize(top_funds_by_coverage(spark, data_dir))
+    returns = materialize(common.fund_returns(spark, data_dir, funds))
     return correlation.return_correlation(returns, funds)

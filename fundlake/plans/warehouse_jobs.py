@@ -34,7 +34,15 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT NULL, primary-key and foreign-key violations per warehouse table."""
-    return warehouse.constraint_audit(common.warehouse_tables(spark, data_dir, validate=False))
+    # No rule looks at the ids, so the facts are not numbered.
+    return warehouse.constraint_audit(
+        warehouse.Warehouse(
+            dim_fund=warehouse.build_dim_fund(common.raw(spark, data_dir, "fund_master"), validate=False),
+            fact_nav=common.clean_nav(spark, data_dir),
+            fact_transactions=common.clean_transactions(spark, data_dir),
+            fact_performance=common.clean_performance(spark, data_dir),
+        )
+    )
 
 
 def top_investment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +97,7 @@ def efficient_funds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_nav_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 10: NAV of every fund priced on the table-wide latest date."""
-    return reports.latest_nav_snapshot(common.clean_nav(spark, data_dir), common.dim_fund(spark, data_dir))
+    return reports.latest_nav_snapshot(common.price_spans(spark, data_dir), common.dim_fund(spark, data_dir))
 
 
 def stored_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:

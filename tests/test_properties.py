@@ -63,7 +63,10 @@ def test_drawdown_is_within_range(raw_nav):
 
 def test_correlation_is_symmetric_with_unit_diagonal(raw_nav):
     returns = timeseries.daily_returns(cleaning.clean_nav_history(raw_nav))
-    funds = correlation.top_funds_by_coverage(returns)
+    funds = correlation.top_funds_by_coverage(cleaning.price_spans(raw_nav))
+    counts = {r.amfi_code: r["count"] for r in returns.groupBy("amfi_code").count().collect()}
+    longest = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:10]
+    assert [tuple(r) for r in funds.collect()] == longest
     corr = {(r.fund_a, r.fund_b): r.correlation for r in correlation.return_correlation(returns, funds).collect()}
     codes = {a for a, _ in corr}
     assert len(corr) == len(codes) ** 2
