@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from fundlake.runtime import materialize
 
-# Vectors (or queries) of one list that meet in one task; larger lists are split.
+# Vectors (or queries) that meet in one task; larger groups of lists are split.
 BLOCK = 4096
-# A query may read one in so many lists, as near vectors of scattered data lie in ever more of them.
-PROBED_SHARE = 4
+# Distances to centroids held at a time.
+DISTANCES = 1 << 22
+# Centroids followed beyond those asked for, as the way to the nearest may lead over others.
+SEARCH_MARGIN = 48
 
 
 @dataclass
@@ -33,18 +35,21 @@ class CentroidGraph:
     centroids: np.ndarray
     neighbours: np.ndarray
 
-    def nearest(self, vectors: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, vectors: np.ndarray, ratio: float, most: int, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search for up to ``most`` lists of each unit vector.
 
         Returns (row of the vector, list) for the lists whose distance is at
-        most ``ratio`` times that of the nearest found. The search starts at
-        evenly spaced centroids and follows the neighbours of the best ones
-        until no better centroid turns up.
+        most ``ratio`` times that of the nearest found, and for the ``least``
+        nearest ones in any case. The search starts at
+        evenly spaced centroids, about as many as the root of their number
+        allows, and follows the neighbours of those within the ratio until no
+        better one turns up. So it stays near vectors that lie in a cluster.
         """
         n, lists = len(vectors), len(self.centroids)
-        width = min(lists, max(2 * most, 16))
+        width = min(lists, most + SEARCH_MARGIN)
         distance = np.full((n, lists), np.inf, np.float32)
-        frontier = np.broadcast_to(np.arange(0, lists, max(1, lists // width)), (n, len(range(0, lists, max(1, lists // width)))))
+        entries = np.arange(0, lists, max(1, int(lists**0.5 / 4)))
+        frontier = np.broadcast_to(entries, (n, len(entries)))
         expanded = np.zeros((n, lists), bool)
         row = np.arange(n)[:, None]
         while frontier.size:
@@ -57,14 +62,18 @@ class CentroidGraph:
                 cosine = np.einsum("ij,ij->i", vectors[a[part]], self.centroids[b[part]])
                 distance[a[part], b[part]] = np.sqrt(np.maximum(2 - 2 * cosine, 0))
             best = np.argpartition(distance, width - 1, axis=1)[:, :width]
-            fresh = ~expanded[row, best]
+            near = distance[row, best]
+            within = near <= np.maximum(ratio * near.min(axis=1, keepdims=True), np.sort(near, axis=1)[:, [min(least, width) - 1]]) + 1e-6
+            fresh = ~expanded[row, best] & within
             if not fresh.any():
                 break
-            expanded[row, best] = True
-            frontier = self.neighbours[best].reshape(n, -1)
+            expanded[row, best] |= fresh
+            # A centroid that is not to be followed stands for itself, which costs nothing.
+            onward = np.where(fresh[:, :, None], self.neighbours[best], best[:, :, None])
+            frontier = onward.reshape(n, -1)
         order = np.argsort(distance, axis=1, kind="stable")[:, :most]
         found = np.take_along_axis(distance, order, axis=1)
-        a, b = np.nonzero(found <= ratio * found[:, :1] + 1e-6)
+        a, b = np.nonzero((found <= ratio * found[:, :1] + 1e-6) | (np.arange(found.shape[1]) < least))
         return a, order[a, b]
 
 
@@ -103,26 +112,65 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    """Unit vectors in double precision. Scaling by the largest part first avoids overflow."""
-    x = np.stack(vectors.to_numpy()).astype(np.float64)
-    x /= np.abs(x).max(axis=1, keepdims=True)
-    return x / np.linalg.norm(x, axis=1, keepdims=True)
+def _matrix(vectors: pd.Series, parts: int | None = None) -> np.ndarray:
+    """Unit vectors in double precision, shorter ones filled up with zeros.
 
+    ``parts`` sets the columns returned. Scaling by the largest part first
+    avoids overflow.
+    """
+    x = np.zeros((len(vectors), max(parts or 0, vectors.map(len).max())))
+    for row, vector in zip(x, vectors):
+        row[: len(vector)] = vector
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    return x[:, :parts]
 
-def _listed(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> DataFrame:
-    """Repeat each (id, vector) row for every list it belongs to or searches."""
 
-    at_once = max(1, min(1024, (1 << 18) // most))  # bounds the rows made at a time
+def _listed(rows: DataFrame, graph: CentroidGraph, group: int, ratio: float, most: int, least: int = 1) -> DataFrame:
+    """Each (id, vector) row once for every group of lists it belongs to or searches, with those lists."""
+    lists, parts = graph.centroids.shape
+    at_once = max(1, DISTANCES // (lists * (1 + graph.neighbours.shape[1])))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), at_once):
                 part = batch.iloc[first : first + at_once]
-                row, chosen = graph.nearest(_matrix(part["vector"]).astype(np.float32), ratio, most)
-                yield part.iloc[row].assign(list=chosen)
+                row, chosen = graph.nearest(_matrix(part["vector"], parts).astype(np.float32), ratio, most, least)
+                order = np.lexsort((chosen, row))
+                row, chosen = row[order], chosen[order]
+                starts = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(chosen // group) != 0)))
+                out = part.iloc[row[starts]].assign(group=chosen[starts] // group)
+                out["lists"] = np.split(chosen.astype(np.int32), starts[1:])
+                yield out
+
+    return rows.mapInPandas(assign, "id long, vector array<double>, group int, lists array<int>")
+
+
+def _members(rows: pd.DataFrame) -> dict[int, np.ndarray]:
+    """Row numbers by list."""
+    lists = np.concatenate(rows["lists"].to_numpy())
+    order = np.argsort(lists, kind="stable")
+    row = np.repeat(np.arange(len(rows)), rows["lists"].map(len))[order]
+    found, starts = np.unique(lists[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(row, starts[1:])))
 
-    return rows.mapInPandas(assign, "id long, vector array<double>, list int")
+
+def _first(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best distinct candidates of each query."""
+    found = found.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).drop_duplicates(["query_id", "id"])
+    return found[found.groupby("query_id").cumcount() < k]
+
+
+def _best(queries: tuple[np.ndarray, np.ndarray], candidates: tuple[np.ndarray, np.ndarray], k: int) -> pd.DataFrame:
+    """The ``k`` nearest candidates of each query; each side is (ids, unit vectors)."""
+    (own, y), (ids, x) = queries, candidates
+    cosine = y @ x.T
+    cosine[own[:, None] == ids] = -np.inf
+    place = min(k, len(x)) - 1
+    least = -np.partition(-cosine, place, axis=1)[:, place]
+    # Rounding may part equal vectors: rank all near the last place by one exact sum each.
+    a, b = np.nonzero((cosine >= least[:, None] - 1e-9) & np.isfinite(cosine))
+    return _first(pd.DataFrame({"query_id": own[a], "id": ids[b], "score": (y[a] * x[b]).sum(axis=1)}), k)
 
 
 def nearest_neighbours(
@@ -131,67 +179,71 @@ def nearest_neighbours(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     k: int = 5,
-    list_size: int = 200,
-    most_lists: int = 4096,
-    sample_size: int = 20_000,
+    density: float = 4.0,
+    sample_per_list: int = 20,
     replicas: tuple[float, int] = (1.05, 4),
-    probes: tuple[float, int] = (1.25, 256),
+    probes: tuple[float, float] = (1.75, 1.25),
 ) -> DataFrame:
     """The ``k`` nearest other vectors of each query by cosine, nearest first.
 
     Returns ``(query_id, rank, id, score)``; ties go to the smaller id. All
     usable vectors are indexed; only the centroids are fitted on a sample, of
-    at most ``sample_size`` vectors. There is a list for every ``list_size``
-    vectors, but at most ``most_lists``, as each task holds all centroids. ``replicas`` and ``probes`` hold the
-    largest distance ratio and the largest number of lists for storing and for
-    searching; a search may read a quarter of all lists where that is more. Vectors that are null, zero or not finite, and vectors whose
-    length is not the most common one, take no part. Fewer than ``k``
-    candidates give fewer rows.
+    at most ``sample_per_list`` vectors a list. The number of lists is
+    ``density`` times the root of the number of vectors, so lists and their
+    centroids grow alike. ``replicas`` holds the largest distance ratio and
+    number of lists for storing. ``probes`` holds the largest ratio for
+    searching, and how many lists a search may read for each list to the power
+    of 0.8: the share read falls as the table grows. Queries in a cluster read
+    few lists, only those among scattered vectors read all they may.
+
+    Vectors that are null, zero or not finite take no part; one shorter than
+    others counts as ending in zeros. Rows that repeat an id and vector count
+    once. Fewer than ``k`` candidates give fewer rows.
     """
     rows = vectors.where(usable(vector_col) & F.col(id_col).isNotNull())
     rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("is_query"))
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.where(F.size("vector") == (common["n"] if common else 0))
-    # Queries come last: one that helped to place a centroid lies so close to it that the ratio keeps other lists out.
-    drawn = rows.orderBy("is_query", F.xxhash64("id"), "id").select("vector").limit(sample_size).toPandas()
-    if drawn.empty:
+    total = rows.count()
+    if not total:
         return rows.selectExpr("id AS query_id", "1 AS `rank`", "id", "0D AS score").limit(0)
-    lists = min(most_lists, -(-common["count"] // list_size))
-    graph = fit_centroids(_matrix(drawn["vector"]), lists)
-
-    stored = materialize(_listed(rows.select("id", "vector"), graph, *replicas))
-    most_probed = max(probes[1], lists // PROBED_SHARE)
-    asked = materialize(_listed(rows.where("is_query").select("id", "vector"), graph, probes[0], most_probed))
-    # A list with many vectors or queries is split into blocks; each query block meets each vector block.
+    lists = int(np.ceil(density * total**0.5))
+    # Queries come last: one that helped to place a centroid lies so close to it that the ratio keeps other lists out.
+    drawn = rows.orderBy("is_query", F.xxhash64("id"), "id").select("vector").limit(sample_per_list * lists).toPandas()
+    usual = int(drawn["vector"].map(len).mode()[0])
+    graph = fit_centroids(_matrix(drawn["vector"][drawn["vector"].map(len) == usual]), lists)
+
+    # Lists are grouped until a group holds about a block of vectors; a query is sent once to each group.
+    group = int(np.ceil(BLOCK * lists / (replicas[1] * total)))
+    stored = materialize(_listed(rows.select("id", "vector"), graph, group, *replicas))
+    most_probed = max(3 * k + 1, int(np.ceil(probes[1] * lists**0.8)))
+    # A query may lie right on a centroid, where no ratio lets other lists in.
+    queries = rows.where("is_query").select("id", "vector")
+    asked = materialize(_listed(queries, graph, group, probes[0], most_probed, least=3 * k + 1))
+    # A group with many vectors or queries is split into blocks; each query block meets each vector block.
     blocks = {}
     for name, side in (("stored", stored), ("asked", asked)):
-        blocks[name] = side.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(f"{name}_blocks"))
-    split = F.broadcast(blocks["stored"].join(blocks["asked"], "list"))  # one row per list
+        blocks[name] = side.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(f"{name}_blocks"))
+    split = F.broadcast(blocks["stored"].join(blocks["asked"], "group"))  # one row per group of lists
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        side = side.join(split, "list").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int"))
+        side = side.join(split, "group").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int"))
         side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        return side.select("id", "vector", "list", "stored", "asked")
+        return side.select("id", "vector", "lists", "group", "stored", "asked")
 
-    keys = ["list", "stored", "asked"]
+    keys = ["group", "stored", "asked"]
 
     def rank(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "id": [], "score": []})]
         if len(candidates) and len(queries):
-            x, ids = _matrix(candidates["vector"]), candidates["id"].to_numpy()
-            y, own = _matrix(queries["vector"]), queries["id"].to_numpy()
-            for first in range(0, len(y), 256):
-                cosine = y[first : first + 256] @ x.T
-                cosine[own[first : first + 256, None] == ids] = -np.inf
-                least = -np.partition(-cosine, min(k, len(x)) - 1, axis=1)[:, min(k, len(x)) - 1]
-                # Rounding may part equal vectors: rank all near the last place by one exact sum each.
-                a, b = np.nonzero((cosine >= least[:, None] - 1e-9) & np.isfinite(cosine))
-                score = (y[first + a] * x[b]).sum(axis=1)
-                order = np.lexsort((ids[b], -score, a))
-                place = np.arange(len(a)) - np.searchsorted(a[order], a[order])
-                order = order[place < k]
-                found.append(pd.DataFrame({"query_id": own[first + a[order]], "id": ids[b[order]], "score": score[order]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
+            longest = max(candidates["vector"].map(len).max(), queries["vector"].map(len).max())
+            x, ids = _matrix(candidates["vector"], longest), candidates["id"].to_numpy()
+            y, own = _matrix(queries["vector"], longest), queries["id"].to_numpy()
+            asking = _members(queries)
+            for number, member in _members(candidates).items():
+                row = asking.get(number, np.empty(0, int))
+                for first in range(0, len(row), 256):
+                    part = row[first : first + 256]
+                    found.append(_best((own[part], y[part]), (ids[member], x[member]), k))
+        return _first(pd.concat(found[1:] or found), k)
 
     near = (
         spread(stored, "stored", "asked").groupBy(*keys)

@@ -145,12 +145,15 @@ def test_neighbours_reach_recall_and_exact_scores(spark):
     few = vector_search.nearest_neighbours(table.where("vec_id IN (0, 1, 2)"), F.lit(True)).collect()
     assert len(few) == 6
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+    short = spark.createDataFrame([(1, [3.0, 4.0]), (2, [3.0, 4.0, 0.0]), (3, [0.0, 0.0, 1.0])], "vec_id long, embedding array<double>")
+    pairs = vector_search.nearest_neighbours(short, F.col("vec_id") == 1).orderBy("rank").collect()
+    assert [(r.id, round(r.score, 12)) for r in pairs] == [(2, 1.0), (3, 0.0)]
 
 
 def test_recall_holds_with_many_lists(spark):
     vectors = np.random.default_rng(5).standard_normal((12_000, 64))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    got = vector_search.nearest_neighbours(table, F.col("vec_id") % 100 == 0, list_size=10, sample_size=8000, probes=(1.25, 64)).collect()
+    got = vector_search.nearest_neighbours(table, F.col("vec_id") % 100 == 0, density=11).collect()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosine = unit[::100] @ unit.T
     cosine[np.arange(120), np.arange(0, 12_000, 100)] = -2
