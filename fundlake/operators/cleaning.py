@@ -134,6 +134,26 @@ def nav_winners(raw: DataFrame) -> DataFrame:
     return latest_per_day(valid, "amfi_code", "nav_day", "nav", "ingested_at").withColumnRenamed("nav_day", "nav_date")
 
 
+def nav_revisions(raw: DataFrame) -> DataFrame:
+    """Every price of a fund and day as it was known over time.
+
+    A load that changes the known price opens a revision, which lasts until
+    the next one; the last one's ``known_until`` is NULL. Of one load's prices
+    the larger counts, and a load that repeats the known price adds nothing.
+    The rows valid at a moment are what cleaning the loads so far would find.
+    """
+    valid = parse_nav_rows(raw).where(F.col("nav_day").isNotNull() & valid_price("nav") & F.col("ingested_at").isNotNull())
+    loads = valid.groupBy("amfi_code", F.col("nav_day").alias("nav_date"), F.col("ingested_at").alias("known_from")).agg(
+        F.max("nav").alias("nav")
+    )
+    by_load = Window.partitionBy("amfi_code", "nav_date").orderBy("known_from")
+    changes = loads.withColumn("before", F.lag("nav").over(by_load)).where("before IS NULL OR before <> nav")
+    return changes.select(
+        "amfi_code", "nav_date", F.row_number().over(by_load).alias("revision"), "nav", "known_from",
+        F.lead("known_from").over(by_load).alias("known_until"),
+    )
+
+
 def price_spans(raw: DataFrame) -> DataFrame:
     """Each fund's first and last day with a valid price, and the last price.
 

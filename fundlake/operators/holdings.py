@@ -10,10 +10,11 @@ from fundlake.operators.joins import join_small
 from fundlake.operators.reports import INVESTMENT_TYPES
 
 REDEMPTION = "Redemption"
+UNKNOWN = "Unknown"
 
 
-def investor_holdings(tx: DataFrame, nav: DataFrame) -> DataFrame:
-    """Units, money in and out and present worth per investor and fund.
+def priced_transactions(tx: DataFrame, nav: DataFrame) -> DataFrame:
+    """Purchases and redemptions with the ``nav`` of their day and the fund's ``last`` price.
 
     ``tx`` are cleaned transactions, each ``txn_ref`` counted once; ``nav`` is
     calendar-filled. A transaction is priced at its fund's NAV of that day, or
@@ -27,7 +28,12 @@ def investor_holdings(tx: DataFrame, nav: DataFrame) -> DataFrame:
     dated = join_small(kept.dropDuplicates(["txn_ref"]), last, "amfi_code", "left").withColumn(
         "nav_date", F.least("transaction_date", "last.nav_date")
     )
-    priced = dated.join(nav, ["amfi_code", "nav_date"], "left")
+    return dated.join(nav, ["amfi_code", "nav_date"], "left")
+
+
+def investor_holdings(tx: DataFrame, nav: DataFrame) -> DataFrame:
+    """Units, money in and out and present worth per investor and fund."""
+    priced = priced_transactions(tx, nav)
     redeemed = F.col("transaction_type") == REDEMPTION
     bought = F.col("amount_inr") / F.col("nav")
 
@@ -52,6 +58,88 @@ def investor_holdings(tx: DataFrame, nav: DataFrame) -> DataFrame:
     )
 
 
+def capital_gains(tx: DataFrame, nav: DataFrame, long_term_days: int = 365) -> DataFrame:
+    """Realised gain of every redemption against the investor's oldest unsold units.
+
+    Units that no purchase up to that day covers are unmatched, and are not
+    taken from later purchases. Purchases and matched sales of a fund are laid
+    end to end on one line of units; each stretch between two ends belongs to
+    one purchase and at most one sale. So running sums and one sort replace a
+    loop over lots or a join of sales to purchases. Units are decimals short
+    enough for exact sums, as ends that should meet have to be equal.
+    """
+    position = ["investor_id", "amfi_code"]
+    sold = F.col("transaction_type") == REDEMPTION
+    rows = priced_transactions(tx, nav).where(F.col("nav").isNotNull()).select(
+        *position, "txn_ref", F.col("transaction_date").alias("day"), "nav", sold.alias("sold"),
+        (F.col("amount_inr") / F.col("nav")).cast("decimal(24,10)").alias("units"),
+    )
+    in_time = Window.partitionBy(*position).orderBy("day", "sold", "txn_ref").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({
+        "bought_so_far": F.sum(F.when(~F.col("sold"), F.col("units")).otherwise(0)).over(in_time),
+        "sold_so_far": F.sum(F.when(F.col("sold"), F.col("units")).otherwise(0)).over(in_time),
+    })
+    short = F.greatest(F.col("sold_so_far") - F.col("bought_so_far"), F.lit(0))
+    rows = rows.withColumn("short_so_far", F.max(F.when(F.col("sold"), short).otherwise(0)).over(in_time))
+    rows = rows.withColumn("end", F.when(F.col("sold"), F.col("sold_so_far") - F.col("short_so_far")).otherwise(F.col("bought_so_far")))
+
+    # Read from the far end, the latest purchase and sale seen are those whose stretch this is.
+    from_end = Window.partitionBy(*position).orderBy(*[F.desc(c) for c in ("end", "day", "sold", "txn_ref")])
+    seen = from_end.rowsBetween(Window.unboundedPreceding, 0)
+    sale = F.struct("txn_ref", "day", "nav", "units", "short_so_far")
+    stretches = rows.select(
+        *position,
+        (F.col("end") - F.coalesce(F.lead("end").over(from_end), F.lit(0))).cast("double").alias("part"),
+        F.last(F.when(F.col("sold"), sale), ignorenulls=True).over(seen).alias("sale"),
+        F.last(F.when(~F.col("sold"), F.struct("day", "nav")), ignorenulls=True).over(seen).alias("lot"),
+    ).where(F.col("sale").isNotNull())
+    gain = F.col("part") * (F.col("sale.nav") - F.col("lot.nav"))
+    is_long = F.datediff("sale.day", "lot.day") > long_term_days
+
+    def money(amount: Column) -> Column:
+        return F.round(F.coalesce(F.sum(amount), F.lit(0.0)), 2)
+
+    sales = stretches.groupBy(*position, "sale").agg(
+        money(F.col("part") * F.col("lot.nav")).alias("cost_inr"),
+        money(F.when(~is_long, gain)).alias("short_term_gain_inr"),
+        money(F.when(is_long, gain)).alias("long_term_gain_inr"),
+    )
+    before = F.lag("sale.short_so_far").over(Window.partitionBy(*position).orderBy("sale.day", "sale.txn_ref"))
+    unmatched = F.col("sale.short_so_far") - F.coalesce(before, F.lit(0))
+    return sales.select(
+        F.col("sale.txn_ref").alias("redemption_ref"),
+        *position,
+        F.col("sale.day").alias("redemption_date"),
+        F.round(F.col("sale.units").cast("double"), 4).alias("units"),
+        F.round(unmatched.cast("double"), 4).alias("unmatched_units"),
+        "cost_inr", "short_term_gain_inr", "long_term_gain_inr",
+    )
+
+
+def sector_exposure(positions: DataFrame, holdings: DataFrame) -> DataFrame:
+    """What each investor's money is in by sector, looking through funds to their stocks.
+
+    ``positions`` are rows of ``investor_holdings``. A position's value is
+    divided over its fund's latest portfolio by weight. Stocks without a
+    sector, and funds without a weighted portfolio, count as 'Unknown'.
+    """
+    day = parse_iso_date("portfolio_date", trim=False)
+    rows = holdings.distinct().select("amfi_code", "sector", day.alias("day"), parse_plain_number("weight_pct").alias("weight"))
+    by_sector = rows.where(F.col("day").isNotNull()).groupBy("amfi_code", "day", F.coalesce("sector", F.lit(UNKNOWN)).alias("sector")).agg(
+        F.sum(F.when(F.col("weight") > 0, F.col("weight"))).alias("weight")
+    )
+    # From here on there is one row per fund, day and sector.
+    fund = Window.partitionBy("amfi_code")
+    latest = by_sector.withColumn("latest", F.max("day").over(fund)).where("day = latest AND weight IS NOT NULL")
+    parts = latest.select("amfi_code", "sector", (F.col("weight") / F.sum("weight").over(fund)).alias("part"))
+    held = positions.where("current_value_inr > 0").select("investor_id", "amfi_code", "current_value_inr")
+    value = F.col("current_value_inr") * F.coalesce("part", F.lit(1.0))
+    spread = join_small(held, parts, "amfi_code", "left").groupBy("investor_id", F.coalesce("sector", F.lit(UNKNOWN)).alias("sector"))
+    valued = spread.agg(F.sum(value).alias("value_inr"))
+    total = F.sum("value_inr").over(Window.partitionBy("investor_id"))
+    return valued.withColumn("share_pct", F.col("value_inr") * 100 / total)
+
+
 def portfolio_changes(holdings: DataFrame) -> DataFrame:
     """Stocks entered, exited and held between each fund's consecutive portfolios.
 

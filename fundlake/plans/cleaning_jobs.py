@@ -28,6 +28,13 @@ def nav_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, rejects, "nav_rejects", data_dir)
 
 
+def nav_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known price of a fund and day with the time it was valid for; stored as ``nav_revisions``."""
+    path = source_scoped_path(spark, "nav_revisions", data_dir)
+    cleaning.nav_revisions(common.raw(spark, data_dir, "nav_history")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def nav_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps of more than three days between a fund's prices, to size the calendar fill."""
     return quality.nav_gap_report(common.raw(spark, data_dir, "nav_history"))

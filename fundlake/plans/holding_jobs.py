@@ -13,6 +13,16 @@ def investor_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.investor_holdings(common.clean_transactions(spark, data_dir), common.stored_clean_nav(spark, data_dir))
 
 
+def capital_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short- and long-term gain of every redemption, oldest units first, as a tax statement needs it."""
+    return holdings.capital_gains(common.clean_transactions(spark, data_dir), common.stored_clean_nav(spark, data_dir))
+
+
+def investor_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sectors that each investor's money is in, through the stocks their funds hold."""
+    return holdings.sector_exposure(investor_holdings(spark, data_dir), common.raw(spark, data_dir, "portfolio_holdings"))
+
+
 def portfolio_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks that each fund's portfolio gained, lost and kept from one report to the next."""
     return holdings.portfolio_changes(common.raw(spark, data_dir, "portfolio_holdings"))

@@ -804,6 +804,30 @@ WHERE nav_date BETWEEN lo AND hi AND feed_nav IS DISTINCT FROM history_nav
 """
 
 
+NAV_REVISIONS_SQL = _with(CLEAN_NAV_CTES) + """,
+moments AS (SELECT DISTINCT amfi_code, d, ingested_at AS t FROM nav_valid),
+known AS (
+  SELECT m.amfi_code, m.d, m.t, max_by(v.nav, (v.ingested_at, v.nav)) AS nav
+  FROM moments m JOIN nav_valid v ON v.amfi_code = m.amfi_code AND v.d = m.d AND v.ingested_at <= m.t
+  GROUP BY m.amfi_code, m.d, m.t),
+changed AS (SELECT * FROM known QUALIFY nav IS DISTINCT FROM lag(nav) OVER (PARTITION BY amfi_code, d ORDER BY t))
+SELECT amfi_code, d AS nav_date, CAST(row_number() OVER w AS INTEGER) AS revision, nav, t AS known_from, lead(t) OVER w AS known_until
+FROM changed WINDOW w AS (PARTITION BY amfi_code, d ORDER BY t)
+"""
+
+INVESTOR_SECTOR_EXPOSURE_SQL = "WITH positions AS (" + INVESTOR_HOLDINGS_SQL + f"""),
+stocks AS (
+  SELECT amfi_code, coalesce(sector, 'Unknown') AS sector, {_plain_number(_strip('weight_pct'))} AS w
+  FROM (SELECT DISTINCT * FROM portfolio_holdings WHERE {_iso_date('portfolio_date')} IS NOT NULL)
+  QUALIFY portfolio_date = max(portfolio_date) OVER (PARTITION BY amfi_code)),
+shares AS (SELECT amfi_code, sector, w / sum(w) OVER (PARTITION BY amfi_code) AS part FROM stocks WHERE w > 0),
+valued AS (
+  SELECT investor_id, coalesce(sector, 'Unknown') AS sector, sum(current_value_inr * coalesce(part, 1)) AS value_inr
+  FROM positions LEFT JOIN shares USING (amfi_code) WHERE current_value_inr > 0 GROUP BY ALL)
+SELECT *, 100 * value_inr / sum(value_inr) OVER (PARTITION BY investor_id) AS share_pct FROM valued
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to its reference SQL."""
     out = {}
