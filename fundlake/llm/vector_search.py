@@ -10,7 +10,7 @@ ranked by their exact cosine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,6 +77,12 @@ class CentroidGraph:
         return a, order[a, b]
 
 
+def _per_block(vectors: np.ndarray, centroids: np.ndarray, pick: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """What ``pick`` makes of the cosines of all vectors to all centroids, which are never held at once."""
+    step = max(1, DISTANCES // len(centroids))
+    return np.concatenate([pick(vectors[first : first + step] @ centroids.T) for first in range(0, len(vectors), step)])
+
+
 def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 5, degree: int = 16, seed: int = 11) -> CentroidGraph:
     """Balanced centroids of unit vectors: halve the largest part until there are enough.
 
@@ -96,13 +102,14 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 5, degree: int =
     centroids = np.stack([sample[part].mean(axis=0) for part in parts])
     for _ in range(rounds):
         centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
-        own = np.argmax(sample @ centroids.T, axis=1)
+        own = _per_block(sample, centroids, lambda cosine: np.argmax(cosine, axis=1))
         total = np.zeros_like(centroids)
         np.add.at(total, own, sample)
         used = np.bincount(own, minlength=len(parts)) > 0
         centroids[used] = total[used]
     centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
-    near = np.argsort(-(centroids @ centroids.T), axis=1, kind="stable")[:, 1 : degree + 1]
+    # The copy lets go of the rest of the order.
+    near = _per_block(centroids, centroids, lambda cosine: np.argsort(-cosine, axis=1, kind="stable")[:, 1 : degree + 1].copy())
     return CentroidGraph(centroids.astype(np.float32), near)
 
 
@@ -126,6 +133,20 @@ def _matrix(vectors: pd.Series, parts: int | None = None) -> np.ndarray:
     return x[:, :parts]
 
 
+def draw_vectors(rows: DataFrame, wanted: int, others: int) -> pd.Series:
+    """The first ``wanted`` vectors by a hash of their id, those of queries last.
+
+    ``others`` is the number of rows that are no queries. Where they are more
+    than enough, only rows with a small hash are sorted, so neither one task
+    nor the driver receives much more than the rows drawn.
+    """
+    share = 1.1 * (wanted + 1000) / max(others, 1)
+    if share < 1:
+        few = ~F.col("is_query") & (F.xxhash64("id") < int(share * 2**64) - 2**63)
+        rows = rows.where(few).dropDuplicates(["id", "vector"])
+    return rows.orderBy("is_query", F.xxhash64("id"), "id").select("vector").limit(wanted).toArrow()["vector"].to_pandas()
+
+
 def _listed(rows: DataFrame, graph: CentroidGraph, group: int, ratio: float, most: int, least: int = 1) -> DataFrame:
     """Each (id, vector) row once for every group of lists it belongs to or searches, with those lists."""
     lists, parts = graph.centroids.shape
@@ -201,15 +222,16 @@ def nearest_neighbours(
     once. Fewer than ``k`` candidates give fewer rows.
     """
     rows = vectors.where(usable(vector_col) & F.col(id_col).isNotNull())
-    rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("is_query"))
-    total = rows.count()
+    rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    total, others = rows.agg(F.count("*"), F.count_if(~F.col("is_query"))).first()
     if not total:
         return rows.selectExpr("id AS query_id", "1 AS `rank`", "id", "0D AS score").limit(0)
     lists = int(np.ceil(density * total**0.5))
     # Queries come last: one that helped to place a centroid lies so close to it that the ratio keeps other lists out.
-    drawn = rows.orderBy("is_query", F.xxhash64("id"), "id").select("vector").limit(sample_per_list * lists).toPandas()
-    usual = int(drawn["vector"].map(len).mode()[0])
-    graph = fit_centroids(_matrix(drawn["vector"][drawn["vector"].map(len) == usual]), lists)
+    drawn = draw_vectors(rows, sample_per_list * lists, others)
+    parts = drawn.map(len)
+    graph = fit_centroids(_matrix(drawn[parts == parts.mode()[0]]), lists)
+    del drawn
 
     # Lists are grouped until a group holds about a block of vectors; a query is sent once to each group.
     group = int(np.ceil(BLOCK * lists / (replicas[1] * total)))

@@ -2,6 +2,7 @@
 
 import collections
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -160,3 +161,22 @@ def test_recall_holds_with_many_lists(spark):
     best = np.argsort(-cosine, axis=1)[:, :5]
     recall = np.mean([r.id in best[r.query_id // 100] for r in got])
     assert len(got) == 600 and recall >= 0.9
+
+
+def test_centroids_are_fitted_in_bounded_memory():
+    sample = np.random.default_rng(4).standard_normal((30_000, 8))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    tracemalloc.start()
+    graph = vector_search.fit_centroids(sample, 2_000, rounds=1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 150e6  # all cosines at once would take 480 MB
+    cosine = graph.centroids[:5] @ graph.centroids.T
+    assert [set(row) for row in graph.neighbours[:5]] == [set(row) for row in np.argsort(-cosine, axis=1)[:, 1:17]]
+
+
+def test_drawn_vectors_are_the_first_by_hash(spark):
+    rows = spark.range(20_000).selectExpr("id", "array(double(id)) AS vector", "id % 50 = 0 AS is_query")
+    first = rows.where("NOT is_query").orderBy(F.xxhash64("id")).limit(500).collect()
+    assert [v[0] for v in vector_search.draw_vectors(rows, 500, 19_600)] == [r.id for r in first]
+    assert len(vector_search.draw_vectors(rows, 30_000, 19_600)) == 20_000
