@@ -11,6 +11,13 @@ from fundlake.operators.reports import INVESTMENT_TYPES
 
 REDEMPTION = "Redemption"
 UNKNOWN = "Unknown"
+# Rows that meet in one task, so that a task's memory does not grow with the tables.
+TASK_ROWS = 500_000
+
+
+def task_count(*tables: DataFrame) -> int:
+    """Tasks over which to spread the rows of ``tables``."""
+    return 1 + sum(table.count() for table in tables) // TASK_ROWS
 
 
 def priced_transactions(tx: DataFrame, nav: DataFrame) -> DataFrame:
@@ -20,15 +27,17 @@ def priced_transactions(tx: DataFrame, nav: DataFrame) -> DataFrame:
     calendar-filled. A transaction is priced at its fund's NAV of that day, or
     at the last one if it is later; before the first one it stays unpriced, and
     its money still counts. Prices are joined on fund and day, so a fund with
-    much of all transactions is spread over its days.
+    much of all transactions is spread over its days. Larger tables are joined
+    in more tasks.
     """
+    tasks = task_count(tx, nav)
     kept = tx.where(F.col("transaction_type").isin(*INVESTMENT_TYPES, REDEMPTION) & F.col("amfi_code").isNotNull())
     kept = kept.select("txn_ref", "investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr")
     last = nav.groupBy("amfi_code").agg(F.max(F.struct("nav_date", "nav")).alias("last"))
-    dated = join_small(kept.dropDuplicates(["txn_ref"]), last, "amfi_code", "left").withColumn(
-        "nav_date", F.least("transaction_date", "last.nav_date")
-    )
-    return dated.join(nav, ["amfi_code", "nav_date"], "left")
+    once = kept.repartition(tasks, "txn_ref").dropDuplicates(["txn_ref"])
+    dated = join_small(once, last, "amfi_code", "left").withColumn("nav_date", F.least("transaction_date", "last.nav_date"))
+    day = ["amfi_code", "nav_date"]
+    return dated.repartition(tasks, *day).join(nav.repartition(tasks, *day), day, "left")
 
 
 def investor_holdings(tx: DataFrame, nav: DataFrame) -> DataFrame:
@@ -40,7 +49,8 @@ def investor_holdings(tx: DataFrame, nav: DataFrame) -> DataFrame:
     def money(when: Column) -> Column:
         return F.sum(F.when(when, F.col("amount_inr")).otherwise(0)).cast("decimal(28,2)")
 
-    held = priced.groupBy("investor_id", "amfi_code").agg(
+    position = ["investor_id", "amfi_code"]
+    held = priced.repartition(task_count(tx), *position).groupBy(*position).agg(
         F.coalesce(F.sum(F.when(redeemed, -bought).otherwise(bought).cast("double")), F.lit(0.0)).alias("units"),
         money(~redeemed).alias("invested_inr"),
         money(redeemed).alias("redeemed_inr"),
@@ -73,7 +83,7 @@ def capital_gains(tx: DataFrame, nav: DataFrame, long_term_days: int = 365) -> D
     rows = priced_transactions(tx, nav).where(F.col("nav").isNotNull()).select(
         *position, "txn_ref", F.col("transaction_date").alias("day"), "nav", sold.alias("sold"),
         (F.col("amount_inr") / F.col("nav")).cast("decimal(24,10)").alias("units"),
-    )
+    ).repartition(task_count(tx), *position)
     in_time = Window.partitionBy(*position).orderBy("day", "sold", "txn_ref").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumns({
         "bought_so_far": F.sum(F.when(~F.col("sold"), F.col("units")).otherwise(0)).over(in_time),
@@ -116,12 +126,14 @@ def capital_gains(tx: DataFrame, nav: DataFrame, long_term_days: int = 365) -> D
     )
 
 
-def sector_exposure(positions: DataFrame, holdings: DataFrame) -> DataFrame:
+def sector_exposure(positions: DataFrame, holdings: DataFrame, tasks: int | None = None) -> DataFrame:
     """What each investor's money is in by sector, looking through funds to their stocks.
 
     ``positions`` are rows of ``investor_holdings``. A position's value is
     divided over its fund's latest portfolio by weight. Stocks without a
-    sector, and funds without a weighted portfolio, count as 'Unknown'.
+    sector, and funds without a weighted portfolio, count as 'Unknown'. An
+    investor's positions are brought together before they are divided, in
+    ``tasks`` tasks or as many as the session shuffles into.
     """
     day = parse_iso_date("portfolio_date", trim=False)
     rows = holdings.distinct().select("amfi_code", "sector", day.alias("day"), parse_plain_number("weight_pct").alias("weight"))
@@ -132,10 +144,14 @@ def sector_exposure(positions: DataFrame, holdings: DataFrame) -> DataFrame:
     fund = Window.partitionBy("amfi_code")
     latest = by_sector.withColumn("latest", F.max("day").over(fund)).where("day = latest AND weight IS NOT NULL")
     parts = latest.select("amfi_code", "sector", (F.col("weight") / F.sum("weight").over(fund)).alias("part"))
+    portfolios = parts.groupBy("amfi_code").agg(F.collect_list(F.struct("sector", "part")).alias("parts"))
     held = positions.where("current_value_inr > 0").select("investor_id", "amfi_code", "current_value_inr")
-    value = F.col("current_value_inr") * F.coalesce("part", F.lit(1.0))
-    spread = join_small(held, parts, "amfi_code", "left").groupBy("investor_id", F.coalesce("sector", F.lit(UNKNOWN)).alias("sector"))
-    valued = spread.agg(F.sum(value).alias("value_inr"))
+    held = held.repartition(*([tasks] if tasks else []), "investor_id")
+    whole = F.array(F.struct(F.lit(UNKNOWN).alias("sector"), F.lit(1.0).alias("part")))
+    spread = join_small(held, portfolios, "amfi_code", "left").select(
+        "investor_id", "current_value_inr", F.inline(F.coalesce("parts", whole))
+    )
+    valued = spread.groupBy("investor_id", "sector").agg(F.sum(F.col("current_value_inr") * F.col("part")).alias("value_inr"))
     total = F.sum("value_inr").over(Window.partitionBy("investor_id"))
     return valued.withColumn("share_pct", F.col("value_inr") * 100 / total)
 

@@ -20,7 +20,9 @@ def capital_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investor_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sectors that each investor's money is in, through the stocks their funds hold."""
-    return holdings.sector_exposure(investor_holdings(spark, data_dir), common.raw(spark, data_dir, "portfolio_holdings"))
+    # A position is divided into a row for each of its fund's sectors.
+    tasks = 4 * holdings.task_count(common.raw(spark, data_dir, "fund_txns"))
+    return holdings.sector_exposure(investor_holdings(spark, data_dir), common.raw(spark, data_dir, "portfolio_holdings"), tasks)
 
 
 def portfolio_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,23 @@ def test_gains_match_a_loop_over_purchases(spark):
         r = got[ref]
         found = (r.units, r.unmatched_units, r.cost_inr, r.short_term_gain_inr, r.long_term_gain_inr)
         assert found == pytest.approx(figures, abs=0.006), ref
+
+
+def test_larger_tables_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(holdings, "TASK_ROWS", 50)
+    tx = spark.range(2_000).selectExpr(
+        "id AS txn_ref", "id % 500 AS investor_id", "id % 2 AS amfi_code", "DATE'2022-01-01' AS transaction_date",
+        "'SIP' AS transaction_type", "CAST(10 AS DECIMAL(18,2)) AS amount_inr",
+    )
+    nav = spark.range(2).selectExpr("id AS amfi_code", "DATE'2022-01-01' AS nav_date", "5D AS nav")
+    stocks = spark.createDataFrame(
+        [(0, "A", "Energy", "30", "2022-01-01"), (0, "B", "Banks", "10", "2022-01-01")],
+        "amfi_code long, stock_symbol string, sector string, weight_pct string, portfolio_date string",
+    )
+    positions = holdings.investor_holdings(tx, nav)
+    exposure = holdings.sector_exposure(positions, stocks, holdings.task_count(tx))
+    for spread in (positions, holdings.capital_gains(tx, nav), exposure):
+        assert spread.rdd.getNumPartitions() == 41
+    found = {(r.investor_id, r.sector): (r.value_inr, r.share_pct) for r in exposure.collect()}
+    assert len(found) == 750
+    assert found[0, "Energy"] == (30, 75) and found[0, "Banks"] == (10, 25) and found[1, "Unknown"] == (40, 100)
