@@ -25,7 +25,7 @@ SIZE = 8
 NGRAMS = (4, 5, 6)
 # Most texts to train on, by label: 2,000 in all.
 SAMPLE = {1: 500, 0: 1500}
-# Bytes of the sample hashed at once, which takes about a hundred times as much memory.
+# Bytes of text hashed at once, which takes about a hundred times as much memory.
 SAMPLE_RUN = 1 << 18
 _LETTERS = (~SPACES).astype(np.uint8)
 _LETTERS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0
@@ -250,6 +250,20 @@ def _window_logits(network, owner, bucket, index, n_words) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
 
+def text_scores(texts: pd.Series, network: WindowNetwork) -> pd.Series:
+    """Score of each text; the texts are read in short runs to save memory."""
+    out = np.zeros(len(texts))
+    for first, run in chunks(texts, SAMPLE_RUN):
+        doc, number, owner, bucket = word_inputs(run)
+        text_of, position = windows(doc, len(run))
+        if len(text_of) == 0:
+            continue
+        index = np.where(position >= 0, number[position], -1)
+        logit = _window_logits(network, owner, bucket, index, number.max() + 1)
+        np.maximum.at(out, first + text_of, _sigmoid(logit.astype(np.float64)))
+    return pd.Series(out)
+
+
 def toxicity_score(text: str | Column, network: WindowNetwork) -> Column:
     """Toxicity of a whole text, from 0 to 1: that of its most toxic window.
 
@@ -259,15 +273,6 @@ def toxicity_score(text: str | Column, network: WindowNetwork) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            out = np.zeros(len(texts))
-            for first, run in chunks(texts):
-                doc, number, owner, bucket = word_inputs(run)
-                text_of, position = windows(doc, len(run))
-                if len(text_of) == 0:
-                    continue
-                index = np.where(position >= 0, number[position], -1)
-                logit = _window_logits(network, owner, bucket, index, number.max() + 1)
-                np.maximum.at(out, first + text_of, _sigmoid(logit.astype(np.float64)))
-            yield pd.Series(out)
+            yield text_scores(texts, network)
 
     return score(text)

@@ -1,9 +1,11 @@
 """Very long and repeated texts: secret scans and training samples keep their bounds."""
 
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fundlake.llm import queries, secrets, tables, toxicity
@@ -69,3 +71,16 @@ def test_scores_of_no_documents_and_null_ids(spark, tmp_path):
         assert {r.doc_id: r.held_out for r in rows} == {None: False, 1: False}
         assert all(0 <= r.score <= 1 and r.predicted in (0, 1) for r in rows)
         assert job(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_toxicity_is_scored_in_bounded_memory():
+    rng = np.random.default_rng(2)
+    words = np.array([f"word{n}" for n in range(20_000)])
+    many = pd.Series([" ".join(words[rng.integers(0, len(words), 300)]) for _ in range(500)])
+    network = toxicity.WindowNetwork()
+    tracemalloc.start()
+    scores = toxicity.text_scores(many, network)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 500 and (scores > 0).all()
+    assert most < 30e6  # runs of 1 MB take 40 MB
