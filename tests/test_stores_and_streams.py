@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import cleaning
 from fundlake.plans import cleaning_jobs, common, feed_jobs
-from fundlake.sources import feeds, profile, read_table
+from fundlake.sources import export, feeds, profile, read_table
 from fundlake.streaming import ingest
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_root
@@ -96,6 +96,21 @@ def test_export_round_trip(spark, small):
         assert fh.readline().strip() == "nav_date,nav"
 
 
+def test_export_of_many_keys_adds_no_files_and_few_tasks(spark, tmp_path):
+    path = str(tmp_path / "by_key")
+    rows = spark.range(120).selectExpr("id % 40 AS k", "id AS v")
+    export.export_by_key(rows, path, "k")
+    assert all(len(os.listdir(folder)) == 1 for folder in glob.glob(f"{path}/k=*"))
+    context, setting = spark.sparkContext, spark.conf.get(export.LISTING_TASKS)
+    context.setJobGroup("list export", "")
+    back = export.read_export(spark, path, "v bigint, k bigint")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup("list export")]
+    assert [context.statusTracker().getStageInfo(s).numTasks for j in jobs for s in j.stageIds] == [8]
+    assert spark.conf.get(export.LISTING_TASKS) == setting
+    assert_same_rows(spark_rows(back.select("k", "v")), spark_rows(rows))
+
+
 def test_profile_reports_unreadable_table(spark, small):
     rows = profile.profile_tables(spark, small, ("sip_monthly", "no_such_table")).collect()
     missing = [r for r in rows if r.table_name == "no_such_table"]
