@@ -37,6 +37,8 @@ MANTISSA_BITS, REGISTER_BITS = 7, 12
 COLLISION = 1 / 3 / 2**MANTISSA_BITS
 # Standard errors below the threshold at which an estimate rules a pair out.
 MARGIN = 6.0
+# Text hashed at once, which takes about forty times as much memory in each Python worker.
+RUN = 1 << 18
 
 # Order in which an empty register looks for a filled one to borrow from.
 _BORROW = np.argsort(np.random.default_rng(17).random((REGISTERS, REGISTERS)), axis=1)
@@ -82,7 +84,7 @@ def sketches(shingle_words: int):
         shift = np.arange(ROWS) * REGISTER_BITS
         for texts in batches:
             parts = []
-            for _, run in chunks(texts):
+            for _, run in chunks(texts, RUN):
                 doc, shingle = word_shingles(run, shingle_words)
                 size = np.bincount(doc, minlength=len(run))
                 ends = np.concatenate(([0], np.cumsum(size)))
@@ -122,19 +124,20 @@ def _similar(shingle_words: int, percent: int):
 
     @F.pandas_udf(T.BooleanType())
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = np.zeros(len(a), bool)
-        both = np.empty(2 * len(a), object)
-        both[0::2], both[1::2] = a, b
-        # Both texts of a pair must fall into one run.
-        for first in range(0, len(both), 256):
-            doc, shingle = word_shingles([t.encode("utf-8", "surrogatepass") for t in both[first : first + 256]], shingle_words)
+        out, first = np.zeros(len(a), bool), 0
+        size = np.concatenate(([0], np.cumsum([len(x) + len(y) for x, y in zip(a, b)], dtype=np.int64)))
+        while first < len(a):
+            # Both texts of a pair must fall into one run.
+            last = max(first + 1, int(np.searchsorted(size, size[first] + RUN, side="right")) - 1)
+            both = [t.encode("utf-8", "surrogatepass") for pair in zip(a[first:last], b[first:last]) for t in pair]
+            doc, shingle = word_shingles(both, shingle_words)
             pair = doc // 2
-            total = np.bincount(pair, minlength=128)
+            total = np.bincount(pair, minlength=last - first)
             order = np.lexsort((shingle, pair))
             same = (np.diff(shingle[order]) == 0) & (np.diff(pair[order]) == 0)
-            common = np.bincount(pair[order][1:][same], minlength=128)
-            last = min(first // 2 + 128, len(a))
-            out[first // 2 : last] = (100 * common >= percent * (total - common))[: last - first // 2]
+            common = np.bincount(pair[order][1:][same], minlength=last - first)
+            out[first:last] = 100 * common >= percent * (total - common)
+            first = last
         return pd.Series(out)
 
     return similar
@@ -258,7 +261,7 @@ def _rarest_shingles(known: DataFrame, shingle_words: int, percent: int) -> Data
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def shingles(texts: pd.Series) -> pd.Series:
         out = []
-        for _, run in chunks(texts):
+        for _, run in chunks(texts, RUN):
             doc, shingle = word_shingles(run, shingle_words)
             out += np.split(shingle.view(np.int64), np.searchsorted(doc, np.arange(1, len(run))))
         return pd.Series(out)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fundlake.llm import queries, secrets, tables, toxicity
+from fundlake.llm import near_duplicates, queries, secrets, tables, toxicity
 
 
 def texts(spark, values):
@@ -84,3 +84,18 @@ def test_toxicity_is_scored_in_bounded_memory():
     tracemalloc.stop()
     assert len(scores) == 500 and (scores > 0).all()
     assert most < 30e6  # runs of 1 MB take 40 MB
+
+
+def test_near_duplicates_are_compared_in_bounded_memory(spark):
+    rng = np.random.default_rng(2)
+    words = np.array([f"word{n}" for n in range(20_000)])
+    long = [" ".join(words[rng.integers(0, len(words), 5_000)]) for _ in range(60)]
+    # Every third text is compared with itself plus a word, the others with another text.
+    other = [t + " more" if i % 3 == 0 else long[i - 1] for i, t in enumerate(long)]
+    tracemalloc.start()
+    sketched = pd.concat(near_duplicates.sketches(5).func(iter([pd.Series(long)])))
+    similar = near_duplicates._similar(5, 80).func(pd.Series(long), pd.Series(other))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sketched) == 60 and similar.tolist() == [i % 3 == 0 for i in range(60)]
+    assert most < 30e6  # all at once take over 200 MB
