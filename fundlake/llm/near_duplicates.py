@@ -21,13 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlake.llm.components import connected_components
 from fundlake.llm.text_hashing import chunks, mix, word_shingles
-from fundlake.runtime import materialize
+from fundlake.runtime import arrow_batches, materialize
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
@@ -39,6 +39,8 @@ COLLISION = 1 / 3 / 2**MANTISSA_BITS
 MARGIN = 6.0
 # Text hashed at once, which takes about forty times as much memory in each Python worker.
 RUN = 1 << 18
+# Text handed to a Python worker at once; Spark and the worker each hold several copies of it.
+BATCH_BYTES = 4 << 20
 
 # Order in which an empty register looks for a filled one to borrow from.
 _BORROW = np.argsort(np.random.default_rng(17).random((REGISTERS, REGISTERS)), axis=1)
@@ -98,25 +100,29 @@ def sketches(shingle_words: int):
                 )
             yield pd.concat(parts) if parts else pd.DataFrame(columns=_SKETCH.names)
 
-    return sketch
+    # Otherwise a join on the identity filters by a second sketch of each text, in a worker of its own.
+    return sketch.asNondeterministic()
 
 
-def _may_match(threshold: float):
-    """A function of two sketches: whether the estimated similarity leaves the pair possible."""
+def _may_match(a: str, b: str, smaller: Column, threshold: float) -> Column:
+    """Whether the estimated similarity of two sketches leaves the pair possible.
 
-    @F.pandas_udf(T.BooleanType())
-    def may_match(a: pd.Series, b: pd.Series, smaller: pd.Series) -> pd.Series:
-        if len(a) == 0:
-            return pd.Series([], dtype=bool)
-        shift = np.arange(ROWS) * REGISTER_BITS
-        unpack = lambda x: (np.stack(x.to_numpy())[:, :, None] >> shift) & (2**REGISTER_BITS - 1)
-        equal = (unpack(a) == unpack(b)).mean(axis=(1, 2))
-        estimate = (equal - COLLISION) / (1 - COLLISION)
-        # A set with fewer shingles than registers gives fewer independent ones.
-        samples = np.minimum(smaller.to_numpy(), REGISTERS)
-        return pd.Series(estimate >= threshold - MARGIN * np.sqrt(threshold * (1 - threshold) / samples))
+    This runs in Spark's own expressions: a Python function here would take a
+    second worker in each task that compares texts.
+    """
+    top = sum(1 << REGISTER_BITS * (i + 1) - 1 for i in range(ROWS))
+    below = sum((1 << REGISTER_BITS - 1) - 1 << REGISTER_BITS * i for i in range(ROWS))
 
-    return may_match
+    def unequal(x: Column, y: Column) -> Column:
+        """How many registers of a band differ: adding carries any differing bit to its register's top bit."""
+        bits = x.bitwiseXOR(y)
+        return F.bit_count((bits.bitwiseAND(F.lit(below)) + F.lit(below)).bitwiseOR(bits).bitwiseAND(F.lit(top)))
+
+    differing = F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda total, n: total + n)
+    estimate = ((REGISTERS - differing) / REGISTERS - COLLISION) / (1 - COLLISION)
+    # A set with fewer shingles than registers gives fewer independent ones.
+    samples = F.least(smaller, F.lit(REGISTERS))
+    return estimate >= threshold - MARGIN * F.sqrt(threshold * (1 - threshold) / samples)
 
 
 def _similar(shingle_words: int, percent: int):
@@ -154,6 +160,11 @@ def near_duplicate_groups(
     for documents without links. Null texts and texts without words have no
     shingles and no links; rows without an id have no links either.
     """
+    with arrow_batches(docs.sparkSession, BATCH_BYTES):
+        return _groups(docs, id_col, text_col, shingle_words, percent)
+
+
+def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketched = rows.select("id", sketches(shingle_words)("text").alias("s")).select("id", "s.*")
     sketched = materialize(sketched)
@@ -179,7 +190,7 @@ def near_duplicate_groups(
             pairs = pairs.join(sketch, side)
         smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
         pairs = pairs.where(100 * smaller >= percent * larger)
-        pairs = pairs.where(_may_match(percent / 100)("bands_a", "bands_b", smaller)).select("a", "b")
+        pairs = pairs.where(_may_match("bands_a", "bands_b", smaller, percent / 100)).select("a", "b")
         for side in ("a", "b"):
             pairs = pairs.join(known.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
         return materialize(pairs.where(_similar(shingle_words, percent)("text_a", "text_b")).select("a", "b"))

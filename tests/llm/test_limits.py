@@ -7,8 +7,10 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fundlake.llm import near_duplicates, queries, secrets, tables, toxicity
+from fundlake.runtime import BATCH_CONF
 
 
 def texts(spark, values):
@@ -99,3 +101,38 @@ def test_near_duplicates_are_compared_in_bounded_memory(spark):
     tracemalloc.stop()
     assert len(sketched) == 60 and similar.tolist() == [i % 3 == 0 for i in range(60)]
     assert most < 30e6  # all at once take over 200 MB
+
+
+def test_near_duplicates_hand_few_texts_to_one_worker_a_task(spark, monkeypatch, capsys):
+    seen, write = [], near_duplicates.materialize
+
+    def watched(df):
+        df.explain()
+        plan = capsys.readouterr().out
+        seen.append((plan.count("ArrowEvalPython"), spark.conf.get(BATCH_CONF)))
+        return write(df)
+
+    monkeypatch.setattr(near_duplicates, "materialize", watched)
+    before = spark.conf.get(BATCH_CONF)
+    words = [f"word{n}" for n in range(100)]
+    docs = texts(spark, [" ".join(words), " ".join(words[1:]), " ".join(words[50:]), ""])
+    groups = near_duplicates.near_duplicate_groups(docs)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
+    assert max(n for n, _ in seen) == 1
+    assert {size for _, size in seen} == {str(near_duplicates.BATCH_BYTES)}
+    assert spark.conf.get(BATCH_CONF) == before
+
+
+def test_sketches_are_compared_register_by_register(spark):
+    rng = np.random.default_rng(4)
+    a = rng.integers(0, 1 << 12, (300, near_duplicates.REGISTERS))
+    b = np.where(rng.random(a.shape) < rng.random((300, 1)), a, a ^ (1 << rng.integers(0, 12, a.shape)))
+    n = rng.integers(1, 400, 300)
+    shift = np.arange(near_duplicates.ROWS) * near_duplicates.REGISTER_BITS
+    packed = [(x.reshape(300, near_duplicates.BANDS, -1) << shift).sum(axis=2).tolist() for x in (a, b)]
+    rows = spark.createDataFrame(list(zip(*packed, n.tolist())), "a array<long>, b array<long>, n long")
+    found = [r[0] for r in rows.select(near_duplicates._may_match("a", "b", F.col("n"), 0.8)).collect()]
+    estimate = ((a == b).mean(axis=1) - near_duplicates.COLLISION) / (1 - near_duplicates.COLLISION)
+    error = np.sqrt(0.8 * (1 - 0.8) / np.minimum(n, near_duplicates.REGISTERS))
+    assert found == (estimate >= 0.8 - near_duplicates.MARGIN * error).tolist()
+    assert 0 < sum(found) < 300
