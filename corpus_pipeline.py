@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, toxicity
 from fundlake.llm.tables import read, training_sample
-from fundlake.runtime import materialize
+from fundlake.runtime import materialize, materialize_in_batches
 
 TOXIC_FROM = 0.7
 
@@ -21,7 +21,8 @@ TOXIC_FROM = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents whose most toxic window scores 0.7 or more."""
     sample = training_sample(docs, read(spark, data_dir, "labels"), "toxic", toxicity.SAMPLE)
-    return docs.where(toxicity.toxicity_score("text", toxicity.train(sample)) < TOXIC_FROM)
+    score = toxicity.toxicity_score("text", toxicity.train(sample))
+    return materialize_in_batches(docs.where(score < TOXIC_FROM))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     vocabulary = byte_bpe.default_vocabulary()
     tokens = docs.select("doc_id", "source", "text", byte_bpe.round_trip("text", vocabulary).alias("t"))
     intact = F.col("t.content") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", "source", F.size("t.ids").alias("n_tokens"), "t.ids", intact.alias("intact"))
+    tokens = tokens.select("doc_id", "source", F.size("t.ids").alias("n_tokens"), "t.ids", intact.alias("intact"))
+    return materialize_in_batches(tokens)
 
 
 STAGES = [

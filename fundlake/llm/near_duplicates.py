@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from fundlake.llm.components import connected_components
 from fundlake.llm.text_hashing import chunks, mix, word_shingles
-from fundlake.runtime import arrow_batches, materialize
+from fundlake.runtime import BATCH_BYTES, arrow_batches, materialize
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
@@ -39,8 +39,6 @@ COLLISION = 1 / 3 / 2**MANTISSA_BITS
 MARGIN = 6.0
 # Text hashed at once, which takes about forty times as much memory in each Python worker.
 RUN = 1 << 18
-# Text handed to a Python worker at once; Spark and the worker each hold several copies of it.
-BATCH_BYTES = 4 << 20
 
 # Order in which an empty register looks for a filled one to borrow from.
 _BORROW = np.argsort(np.random.default_rng(17).random((REGISTERS, REGISTERS)), axis=1)

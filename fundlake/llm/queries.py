@@ -27,6 +27,7 @@ from fundlake.llm import (
     vector_search,
 )
 from fundlake.llm.tables import held_out, read, training_sample
+from fundlake.runtime import materialize_in_batches
 
 PROCESS_KEY = token_hex(32)
 
@@ -46,9 +47,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     sample = training_sample(docs, read(spark, data_dir, "labels"), "toxic", toxicity.SAMPLE)
     score = toxicity.toxicity_score("text", toxicity.train(sample))
-    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.7).cast("int")
-    )
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return materialize_in_batches(scored).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +80,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary and decode it again."""
     vocabulary = byte_bpe.default_vocabulary()
     docs = read(spark, data_dir, "documents").select("doc_id", byte_bpe.round_trip("text", vocabulary).alias("t"))
-    return docs.select(
+    digests = docs.select(
         "doc_id",
         F.size("t.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("t.ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("t.content", 256).alias("decoded_sha256"),
     )
+    return materialize_in_batches(digests)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from fundlake import runtime
 from fundlake.llm import near_duplicates, queries, secrets, tables, toxicity
 from fundlake.runtime import BATCH_CONF
 
@@ -123,6 +125,25 @@ def test_near_duplicates_hand_few_texts_to_one_worker_a_task(spark, monkeypatch,
     assert spark.conf.get(BATCH_CONF) == before
 
 
+def test_scores_and_tokens_are_made_of_few_texts_at_once(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(1, "a", "some plain text"), (2, "b", None)], "doc_id long, source string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    seen, write = [], runtime.materialize
+    monkeypatch.setattr(runtime, "materialize", lambda df: seen.append((df.columns, spark.conf.get(BATCH_CONF))) or write(df))
+    before = spark.conf.get(BATCH_CONF)
+    jobs = [
+        corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)),
+        corpus_pipeline.tokenize(spark, docs, str(tmp_path)),
+        queries.toxicity_scores(spark, str(tmp_path)),
+        queries.token_round_trip(spark, str(tmp_path)),
+    ]
+    assert [sorted(r.doc_id for r in job.collect()) for job in jobs] == [[1, 2]] * 4
+    assert [columns[0] for columns, _ in seen] == ["doc_id"] * 4
+    assert {size for _, size in seen} == {str(runtime.BATCH_BYTES)} != {before}
+    assert spark.conf.get(BATCH_CONF) == before
+
+
 def test_sketches_are_compared_register_by_register(spark):
     rng = np.random.default_rng(4)
     a = rng.integers(0, 1 << 12, (300, near_duplicates.REGISTERS))
